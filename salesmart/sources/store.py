@@ -97,13 +97,38 @@ class BatchPartitionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.col = partition_col
+        self._sources: dict[str, str] | None = None
+        self._done: list[int] | None = None
 
     def _bpath(self, n: int) -> str:
         return f"{self.path}/b={n:06d}"
 
+    def _scan(self) -> None:
+        """List the committed batches once; later writes keep the map current."""
+        sources: dict[str, str] = {}
+        done: list[tuple[int, str]] = [
+            (n, self._bpath(n)) for n in _numbered(list_dirs(self.spark, self.path), "b=")
+            if _committed(self.spark, self._bpath(n))
+        ]
+        for retry in sorted(d for d in list_dirs(self.spark, self.path) if d.startswith("retry")):
+            for n in _numbered(list_dirs(self.spark, f"{self.path}/{retry}"), "b="):
+                p = f"{self.path}/{retry}/b={n:06d}"
+                if _committed(self.spark, p):
+                    done.append((n, p))
+        for _, bpath in sorted(done):
+            self._add_partitions(sources, bpath)
+        self._sources = sources
+        self._done = sorted({n for n, _ in done})
+
+    def _add_partitions(self, sources: dict[str, str], bpath: str) -> None:
+        for part in list_dirs(self.spark, bpath):
+            if part.startswith(f"{self.col}="):
+                sources[part.split("=", 1)[1]] = f"{bpath}/{part}"
+
     def committed_batches(self) -> list[int]:
-        nums = _numbered(list_dirs(self.spark, self.path), "b=")
-        return [n for n in nums if _committed(self.spark, self._bpath(n))]
+        if self._done is None:
+            self._scan()
+        return list(self._done)
 
     def last_batch(self) -> int | None:
         done = self.committed_batches()
@@ -115,52 +140,40 @@ class BatchPartitionedTable:
         A batch folder left without ``_SUCCESS`` by a failed attempt is never
         read; retrying the same batch number writes a fresh attempt folder.
         """
+        if self._done is None:
+            self._scan()
+        if batch in self._done:
+            return
         target = self._bpath(batch)
         attempt = 0
         while exists(self.spark, target):
-            if _committed(self.spark, target):
-                return
             attempt += 1
             target = f"{self.path}/retry{attempt}/b={batch:06d}"
-            if exists(self.spark, f"{target}/_SUCCESS"):
-                return
         df.write.mode("errorifexists").partitionBy(self.col).parquet(target)
-
-    def _partition_sources(self) -> dict[str, str]:
-        """Map each partition folder name to the batch folder holding its newest copy."""
-        latest: dict[str, str] = {}
-        batches = [(n, self._bpath(n)) for n in self.committed_batches()]
-        for retry in sorted(d for d in list_dirs(self.spark, self.path) if d.startswith("retry")):
-            for n in _numbered(list_dirs(self.spark, f"{self.path}/{retry}"), "b="):
-                p = f"{self.path}/{retry}/b={n:06d}"
-                if _committed(self.spark, p):
-                    batches.append((n, p))
-        for _, bpath in sorted(batches):
-            for part in list_dirs(self.spark, bpath):
-                if part.startswith(f"{self.col}="):
-                    latest[part] = f"{bpath}/{part}"
-        return latest
+        self._add_partitions(self._sources, target)
+        self._done = sorted(self._done + [batch])
 
     def touched_values(self) -> list[str]:
-        return sorted(p.split("=", 1)[1] for p in self._partition_sources())
+        if self._sources is None:
+            self._scan()
+        return sorted(self._sources)
+
+    def read(self, schema: T.StructType, values: list | None = None) -> DataFrame:
+        """Current table (or only the given partition values), in one scan.
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """Current table: newest copy of every partition, with the partition column."""
+        The newest copy of each partition may sit in a different batch folder,
+        so the partition value is taken from each file's path.
+        """
         from pyspark.sql import functions as F
 
-        sources = self._partition_sources()
-        data_schema = T.StructType([f for f in schema.fields if f.name != self.col])
-        col_type = schema[self.col].dataType
-        if not sources:
+        if self._sources is None:
+            self._scan()
+        wanted = None if values is None else {str(v) for v in values}
+        paths = [p for v, p in sorted(self._sources.items()) if wanted is None or v in wanted]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        parts = []
-        for part, path in sorted(sources.items()):
-            value = part.split("=", 1)[1]
-            parts.append(
-                self.spark.read.schema(data_schema).parquet(path)
-                .withColumn(self.col, F.lit(value).cast(col_type))
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
+        data_schema = T.StructType([f for f in schema.fields if f.name != self.col])
+        raw = self.spark.read.schema(data_schema).parquet(*paths)
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.col}=([^/]+)/", 1)
+        out = raw.withColumn(self.col, value.cast(schema[self.col].dataType))
         return out.select(*[f.name for f in schema.fields])

@@ -20,19 +20,26 @@ from pyspark.sql import types as T
 from salesmart.plans.feed import CURATED_COLUMNS, CURATED_SCHEMA, curate, merge_into, split_feed
 from salesmart.plans.revenue import attach, with_measures
 from salesmart.sources.schemas import SCHEMAS
-from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, exists
-from salesmart.sources.tables import Warehouse
+from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, exists, is_dir
+from salesmart.sources.tables import Warehouse, table_path
 
 DAY_MICROS = 86_400_000_000
 
 
 def read_feed_stream(spark: SparkSession, folder: str, table: str = "fact_sales_monthly",
                      files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table's files under ``folder`` as a stream, with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}.parquet")
+    """The feed table under ``folder`` as a stream, with the declared schema.
+
+    The table may be a folder of part files (``<table>.parquet/part-*``) or a
+    single file ``<table>.parquet`` next to other tables.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, table)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):

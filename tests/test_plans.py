@@ -27,7 +27,11 @@ def test_no_python_no_cartesian(spark, root, job):
 
 
 def test_fiscal_year_filter_pushed_to_scan(spark, root):
-    p = plan(sales.top_markets_net_sales(spark, root))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        p = plan(sales.top_markets_net_sales(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [ln for ln in p.splitlines() if "FileScan parquet" in ln and "sold_quantity" in ln]
     assert scans
     pushed = scans[0].split("PushedFilters: [", 1)[1].split("]", 1)[0]

@@ -71,8 +71,7 @@ def expected_curated() -> set[tuple]:
         k = (d, c, p)
         if k not in best or (t, q) > (best[k][4], best[k][3]):
             best[k] = (d, p, c, q, t)
-    fy = lambda d: d.year + (1 if d.month >= 9 else 0)
-    return {(d, p, c, q, t, fy(d)) for (d, p, c, q, t) in best.values()}
+    return {(d, p, c, q, t, d.year + (1 if d.month >= 9 else 0)) for (d, p, c, q, t) in best.values()}
 
 
 def write_tables(spark: SparkSession, root: str, feed_rows=None) -> str:

@@ -161,3 +161,11 @@ def actual_vs_forecast_full(spark: SparkSession, root: str, out_dir: str | None
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_accuracy(Warehouse(spark, root))
+
+
+def forecast_bias_by_division(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_bias_by_division(Warehouse(spark, root))
+
+
+def net_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.net_sales_by_channel(Warehouse(spark, root))

@@ -62,15 +62,41 @@ def actual_vs_forecast_full(w: Warehouse) -> DataFrame:
 
 def forecast_accuracy(w: Warehouse) -> DataFrame:
     """Forecast error and accuracy per customer and fiscal year (missing quantities count as 0)."""
-    full = actual_vs_forecast_full(w)
+    return _accuracy(actual_vs_forecast_full(w), ["customer_code", "fiscal_year"])
+
+
+def forecast_bias_by_division(w: Warehouse) -> DataFrame:
+    """Forecast error and accuracy per product division and fiscal year.
+
+    Keys whose product is not in dim_product drop.  Divisions compare
+    ignoring case and accents; the per-key errors are summed per stored
+    spelling first and folded afterwards.
+    """
+    from salesmart.functions.text import fold_groups
+
+    full = actual_vs_forecast_full(w).join(w.dim_product.select("product_code", "division"), "product_code")
+    by_spelling = _sums(full, ["division", "fiscal_year"])
+    folded = fold_groups(by_spelling, ["division"], ["fiscal_year"],
+                         {c: F.sum(c) for c in ("sold_quantity", "forecast_quantity", "net_error", "abs_error")})
+    return _with_accuracy(folded)
+
+
+def _accuracy(full: DataFrame, keys: list[str]) -> DataFrame:
+    return _with_accuracy(_sums(full, keys))
+
+
+def _sums(full: DataFrame, keys: list[str]) -> DataFrame:
     sold = F.coalesce(F.col("sold_quantity"), F.lit(0)).cast("bigint")
     fc = F.coalesce(F.col("forecast_quantity"), F.lit(0)).cast("bigint")
-    g = full.groupBy("customer_code", "fiscal_year").agg(
+    return full.groupBy(*keys).agg(
         F.sum(sold).alias("sold_quantity"),
         F.sum(fc).alias("forecast_quantity"),
         F.sum(fc - sold).alias("net_error"),
         F.sum(F.abs(fc - sold)).alias("abs_error"),
     )
+
+
+def _with_accuracy(g: DataFrame) -> DataFrame:
     acc = F.when(
         F.col("forecast_quantity") != 0,
         F.greatest(F.lit(0.0), F.lit(100.0) - F.col("abs_error").cast("double") * 100 / F.col("forecast_quantity").cast("double")),

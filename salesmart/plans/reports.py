@@ -164,6 +164,14 @@ def net_sales_growth_by_market(w: Warehouse) -> DataFrame:
     return out.select("market", "fiscal_year", "net_sales", "prev_net_sales", growth.alias("growth_pct"))
 
 
+def net_sales_by_channel(w: Warehouse) -> DataFrame:
+    """Net sales per channel, platform and fiscal year, rounded to cents."""
+    s = net_sales_lines(w, None, customer=["channel", "platform"])
+    by_spelling = s.groupBy("channel", "platform", "fiscal_year").agg(F.sum("net_sales").alias("n"))
+    folded = fold_groups(by_spelling, ["channel", "platform"], ["fiscal_year"], {"n": F.sum("n")})
+    return folded.select("channel", "platform", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
+
+
 # ------------------------------------------------------------ gross and volume reports
 def top_products_per_division(w: Warehouse, fy: int, n: int = 3) -> DataFrame:
     s = attach(sales_lines(w, fy), w, product=["division", "product"])

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.plans.feed import CURATED_COLUMNS, CURATED_SCHEMA, curate, merge_into, split_feed
+from salesmart.plans.feed import CURATED_COLUMNS, CURATED_SCHEMA, FEED_COLUMNS, curate, merge_into, split_feed
 from salesmart.plans.revenue import attach, with_measures
-from salesmart.sources.schemas import SCHEMAS
-from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, exists, is_dir
+from salesmart.sources.schemas import SALES_KEY, SCHEMAS
+from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, exists, is_dir, list_dirs
 from salesmart.sources.tables import Warehouse, table_path
 
 DAY_MICROS = 86_400_000_000
@@ -80,14 +80,27 @@ MARKET_TOTALS_SCHEMA = T.StructType([
 ])
 
 
+def _net_by_market(w: Warehouse, rows: DataFrame, sign: int) -> DataFrame:
+    lines = attach(rows.select(*SALES_KEY, "sold_quantity", "fiscal_year"), w, customer=["market"], product=[],
+                   price=True, pre=True, post=True)
+    lines = with_measures(lines, "net_sales")
+    return lines.select("market", "fiscal_year", (F.col("net_sales") * F.lit(sign)).alias("net_sales"))
+
+
 def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None = None,
                             available_now: bool = True) -> DataFrame:
     """Net sales per market and fiscal year, kept current as the feed streams in.
 
-    Each micro-batch merges its rows into the curated sales (so a correction
-    replaces the earlier version), then re-totals only the fiscal years the
-    batch touched and publishes them as that batch's partitions.  Totals are
-    kept per stored market spelling; spellings are folded when read.
+    Each micro-batch changes the totals by a delta: for every key the batch
+    carries, the net sales of the key's new winning row minus those of the
+    row it replaces (a correction therefore replaces the earlier row's
+    contribution).  The work is proportional to the batch, not to the years
+    it touches.  Totals are kept per stored market spelling, one committed
+    version per batch id, and spellings are folded when read.
+
+    Replays are safe: the totals version of a batch is written before the
+    batch is merged into the curated sales, and each step is skipped when its
+    batch id is already committed.
     """
     from salesmart.functions.money import round_2dp
     from salesmart.functions.text import fold_groups
@@ -96,27 +109,51 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
     stream = stream if stream is not None else read_feed_stream(spark, w.root)
     customers, products = w.dim_customer, w.dim_product
     curated = BatchPartitionedTable(spark, f"{out_dir}/curated", "fiscal_year")
-    totals = BatchPartitionedTable(spark, f"{out_dir}/totals", "fiscal_year")
+    totals_dir = f"{out_dir}/totals"
+
+    def totals_before(batch_id: int) -> DataFrame | None:
+        done = [n for n in _committed_totals(spark, totals_dir) if n < batch_id]
+        if not done:
+            return None
+        return spark.read.schema(MARKET_TOTALS_SCHEMA).parquet(f"{totals_dir}/b={done[-1]:06d}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, quarantine = split_feed(batch, customers, products)
         _quarantine(quarantine, out_dir, batch_id)
-        merge_into(curated, curate(valid), batch_id)
-        if totals.last_batch() is not None and batch_id <= totals.last_batch():
-            return
-        years = sorted(r[0] for r in curate(valid).select("fiscal_year").distinct().collect())
-        sales = curated.read(CURATED_SCHEMA).where(F.col("fiscal_year").isin(years))
-        lines = attach(sales.drop("loaded_at"), w, customer=["market"], product=[], price=True, pre=True, post=True)
-        lines = with_measures(lines, "net_sales")
-        t = lines.groupBy("market", "fiscal_year").agg(F.sum("net_sales").cast("decimal(38,10)").alias("net_sales"))
-        totals.write_batch(t.select("market", "fiscal_year", "net_sales"), batch_id)
+        winners = curate(valid).checkpoint(eager=True)
+        touched = [r[0] for r in winners.select("fiscal_year").distinct().collect()]
+        if batch_id not in _committed_totals(spark, totals_dir):
+            keys = winners.select(*SALES_KEY)
+            old = curated.read(CURATED_SCHEMA, touched).join(keys, SALES_KEY, "left_semi") if touched else None
+            new = winners if old is None else curate(old.select(*FEED_COLUMNS).unionByName(winners.select(*FEED_COLUMNS)))
+            delta = _net_by_market(w, new, 1)
+            if old is not None:
+                delta = delta.unionByName(_net_by_market(w, old, -1))
+            prev = totals_before(batch_id)
+            if prev is not None:
+                delta = delta.unionByName(prev)
+            updated = delta.groupBy("market", "fiscal_year").agg(
+                F.sum("net_sales").cast("decimal(38,10)").alias("net_sales"))
+            updated.write.mode("errorifexists").parquet(f"{totals_dir}/b={batch_id:06d}")
+        merge_into(curated, winners, batch_id, touched)
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint", available_now)
-    current = totals.read(MARKET_TOTALS_SCHEMA)
+    last = _committed_totals(spark, totals_dir)
+    if not last:
+        return spark.createDataFrame([], "market string, fiscal_year int, net_sales decimal(38,2)")
+    current = spark.read.schema(MARKET_TOTALS_SCHEMA).parquet(f"{totals_dir}/b={last[-1]:06d}")
     folded = fold_groups(current, ["market"], ["fiscal_year"], {"net_sales": F.sum("net_sales")})
     return folded.select("market", "fiscal_year", round_2dp(F.col("net_sales")).alias("net_sales"))
 
 
+def _committed_totals(spark: SparkSession, totals_dir: str) -> list[int]:
+    out = []
+    for name in list_dirs(spark, totals_dir):
+        if name.startswith("b=") and name[2:].isdigit() and exists(spark, f"{totals_dir}/{name}/_SUCCESS"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
 def lateness_metrics(feed: DataFrame) -> DataFrame:
     """Per sales month: rows, rows more than 30 days late, longest delay in whole days.
 

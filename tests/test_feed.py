@@ -105,3 +105,23 @@ def test_incremental_refresh_equals_rebuild(spark, scratch):
     want = revenue.net_sales_lines(w).select(*refresh.REFRESH_COLUMNS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert got.where(F.col("fiscal_year") == 2021).count() > 0
+
+
+def test_stream_totals_ignore_stale_versions_arriving_later(spark, scratch):
+    root = write_tables(spark, f"{scratch}/in")
+    w = Warehouse(spark, root)
+    stream_dir = f"{scratch}/stream"
+    newer = [r for r in FEED if r[4].month == 2 and r[4].year == 2021]
+    older = [r for r in FEED if r[4].month == 1 and r[4].day == 30]
+    rest = [r for r in FEED if r not in newer and r not in older]
+    for i, chunk in enumerate([rest, newer, older]):
+        spark.createDataFrame(chunk, SCHEMAS["fact_sales_monthly"]).coalesce(1).write.parquet(f"{stream_dir}/p{i}")
+    s = spark.readStream.schema(SCHEMAS["fact_sales_monthly"]).option("maxFilesPerTrigger", 1) \
+        .parquet(f"{stream_dir}/*")
+    got = {(r.market.upper(), r.fiscal_year): r.net_sales
+           for r in feed_stream.stream_market_net_sales(w, f"{scratch}/o", s).collect()}
+    want = {}
+    for r in revenue.net_sales_lines(w, None, customer=["market"]).collect():
+        k = (r.market.upper(), r.fiscal_year)
+        want[k] = want.get(k, 0) + r.net_sales
+    assert got == {k: round(v, 2) for k, v in want.items()}

@@ -31,14 +31,17 @@ def actual_vs_forecast(w: Warehouse) -> DataFrame:
 
     Every column except sold_quantity comes from the forecast side, so a sale
     without a forecast becomes a row of NULL keys, and such rows collapse to one
-    per distinct quantity.  Forecast keys are unique, so rows carrying a
-    forecast are already distinct; only the NULL-key remainder (a handful of
-    distinct quantities) needs a distinct - no shuffle of the whole result.
+    per distinct quantity.  Written as: every forecast with its sale (a left
+    join; forecast keys are unique, so these rows are already distinct), plus
+    the distinct quantities of sales without a forecast (an anti join).  Both
+    branches shuffle the same two inputs on the same key, so the exchanges are
+    shared, and the distinct only touches the small sales-only remainder.
     """
-    j = _joined(w)
-    forecast_rows = j.where(F.col("date").isNotNull()).select(*ACT_EST_COLUMNS)
+    sales = sales_lines(w).select(*SALES_KEY, "sold_quantity")
+    f = w.fact_forecast_monthly.select(*SALES_KEY, "fiscal_year", "forecast_quantity")
+    forecast_rows = f.join(sales, SALES_KEY, "left").select(*ACT_EST_COLUMNS)
     sales_only = (
-        j.where(F.col("date").isNull())
+        sales.join(f.select(*SALES_KEY), SALES_KEY, "left_anti")
         .select("sold_quantity").distinct()
         .select(
             F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("fiscal_year"),

@@ -17,11 +17,12 @@ Every sale goes through the same chain:
 Plan shape: the feed is cleaned with one hash aggregate keyed by
 (date, customer_code, product_code).  The post-invoice table has the same key,
 so it is joined first - the sort-merge join reuses the aggregate's
-partitioning and the large side is shuffled once.  Dimension and yearly
-lookups follow; adaptive execution broadcasts them when their runtime size is
-under the broadcast threshold and falls back to a shuffle join (with skew
-splitting) when it is not.  Filters on fiscal year are written as date ranges
-so they reach the parquet scan.
+partitioning.  Dimensions are joined into their yearly lookups before they
+meet the fact, so with no broadcast at all the fact is shuffled three times
+(sales key, product-year, customer-year); adaptive execution broadcasts any
+lookup whose runtime size is under the threshold and splits skewed partitions
+otherwise.  Filters on fiscal year are written as date ranges so they reach
+the parquet scan.
 """
 
 from __future__ import annotations
@@ -73,7 +74,20 @@ def attach(
 
     ``customer`` / ``product``: None skips the dimension; a list of columns
     joins it and carries those columns (an empty list only checks that the
-    key exists, as a semi join).  ``fy`` narrows the yearly lookups.
+    key exists).  ``fy`` narrows the yearly lookups.
+
+    Join order keeps the fact's shuffles to one per key family:
+
+    1. post-invoice deductions on (date, customer_code, product_code) - the
+       cleaned sales are already partitioned on exactly that key;
+    2. the product dimension joined *into* the yearly gross price first
+       (lookup to lookup), then once onto the fact on
+       (product_code, fiscal_year);
+    3. the customer dimension joined into the yearly pre-invoice discount,
+       then once onto the fact on (customer_code, fiscal_year) - a key that
+       also spreads the largest customer over its fiscal years.
+
+    When a lookup is small, adaptive execution broadcasts it instead.
     """
     out = sales
     if post:
@@ -81,20 +95,26 @@ def attach(
         if fy is not None:
             p = p.where(in_fiscal_year("date", fy))
         out = out.join(p, SALES_KEY, "inner")
-    if product is not None:
-        d = w.dim_product.select("product_code", *product)
-        out = out.join(d, "product_code", "inner" if product else "left_semi")
+
     if price:
         g = w.fact_gross_price.select("product_code", "fiscal_year", "gross_price")
         if fy is not None:
             g = g.where(F.col("fiscal_year") == fy)
+        if product is not None:
+            g = g.join(w.dim_product.select("product_code", *product), "product_code", "inner")
         out = out.join(g, ["product_code", "fiscal_year"], "inner")
+    elif product is not None:
+        d = w.dim_product.select("product_code", *product)
+        out = out.join(d, "product_code", "inner" if product else "left_semi")
+
     if pre:
         r = w.fact_pre_invoice_deductions.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
         if fy is not None:
             r = r.where(F.col("fiscal_year") == fy)
+        if customer is not None:
+            r = r.join(w.dim_customer.select("customer_code", *customer), "customer_code", "inner")
         out = out.join(r, ["customer_code", "fiscal_year"], "inner")
-    if customer is not None:
+    elif customer is not None:
         c = w.dim_customer.select("customer_code", *customer)
         out = out.join(c, "customer_code", "inner" if customer else "left_semi")
     return out

@@ -55,3 +55,25 @@ def test_scan_prunes_columns(spark, root):
     p = plan(sales.top_markets_net_sales(spark, root))
     assert "ReadSchema: struct<date:date,product_code:string,customer_code:bigint,sold_quantity:int,loaded_at:timestamp>" in p
     assert "ReadSchema: struct<customer_code:bigint,market:string>" in p
+
+
+def test_fact_shuffles_once_per_key_family_without_broadcasts(spark, root):
+    from salesmart.plans import revenue
+    from salesmart.sources.tables import Warehouse
+
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        p = plan(revenue.net_sales(Warehouse(spark, root)))
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    import re
+
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", p)
+    families = [tuple(re.sub(r"#\d+L?", "", k).strip() for k in e.split(",")[:-1]) for e in exchanges]
+    # Each count is two exchanges: the fact side and the lookup side.  Sales key (dedup, shared with the post-invoice join), product-year, customer-year
+    assert families.count(("date", "customer_code", "product_code")) == 2
+    assert families.count(("product_code", "fiscal_year")) == 2
+    assert families.count(("customer_code", "fiscal_year")) == 2

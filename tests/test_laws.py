@@ -100,10 +100,20 @@ def test_rating_model_beats_mean(spark, root, con):
 
 
 def test_segments_cover_each_customer_once(spark, root):
-    seg = models.customer_segments(spark, root).collect()
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    segments = models.customer_segments(spark, root)
+    seg = segments.collect()
     codes = [r.customer_code for r in seg]
     assert len(codes) == len(set(codes)) > 0
     assert {r.segment for r in seg} <= set(range(4))
+    # Segments separate customers better than chance on the buying features.
+    cols = ["units", "net_sales", "pre_discount", "post_discount", "products", "top_division_share"]
+    x = VectorAssembler(inputCols=cols, outputCol="raw").transform(segments.na.fill(0))
+    x = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(x).transform(x)
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(x)
+    assert silhouette > 0
 
 
 def test_costar_distance_matches_brute_force(spark, root, con):

@@ -17,10 +17,20 @@ def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, p
     return table.read().select(*df.columns)
 
 
+def _stored(spark: SparkSession, net_sales_dir: str | None) -> DataFrame | None:
+    """The stored net sales table written by ``net_sales`` (its out_dir), if given."""
+    return SnapshotTable(spark, net_sales_dir).read() if net_sales_dir else None
+
+
 # ---------------------------------------------------------------- flagship
-def top_markets_net_sales(spark: SparkSession, root: str, fiscal_year: int = 2021, n: int = 5) -> DataFrame:
-    """The n markets with the highest net sales in a fiscal year, in millions."""
-    return reports.top_markets_net_sales(Warehouse(spark, root), fiscal_year, n)
+def top_markets_net_sales(spark: SparkSession, root: str, fiscal_year: int = 2021, n: int = 5,
+                          net_sales_dir: str | None = None) -> DataFrame:
+    """The n markets with the highest net sales in a fiscal year, in millions.
+
+    With ``net_sales_dir`` (the out_dir of a ``net_sales`` run) the report
+    reads the stored table, pruned to the fiscal year, instead of the raw facts.
+    """
+    return reports.top_markets_net_sales(Warehouse(spark, root), fiscal_year, n, _stored(spark, net_sales_dir))
 
 
 # ---------------------------------------------------------------- wide tables
@@ -92,40 +102,43 @@ def market_quantity(spark: SparkSession, root: str, market: str = "india", fisca
 
 # ---------------------------------------------------------------- net sales reports
 def top_customers_in_market(spark: SparkSession, root: str, market: str = "india", fiscal_year: int = 2021,
-                            n: int = 3) -> DataFrame:
-    return reports.top_customers_in_market(Warehouse(spark, root), market, fiscal_year, n)
+                            n: int = 3, net_sales_dir: str | None = None) -> DataFrame:
+    return reports.top_customers_in_market(Warehouse(spark, root), market, fiscal_year, n,
+                                           _stored(spark, net_sales_dir))
 
 
-def customer_net_sales_share(spark: SparkSession, root: str, fiscal_year: int = 2021) -> DataFrame:
-    return reports.customer_net_sales_share(Warehouse(spark, root), fiscal_year)
+def customer_net_sales_share(spark: SparkSession, root: str, fiscal_year: int = 2021,
+                             net_sales_dir: str | None = None) -> DataFrame:
+    return reports.customer_net_sales_share(Warehouse(spark, root), fiscal_year, _stored(spark, net_sales_dir))
 
 
-def regional_customer_share(spark: SparkSession, root: str, fiscal_year: int | None = None) -> DataFrame:
-    return reports.regional_customer_share(Warehouse(spark, root), fiscal_year)
+def regional_customer_share(spark: SparkSession, root: str, fiscal_year: int | None = None,
+                            net_sales_dir: str | None = None) -> DataFrame:
+    return reports.regional_customer_share(Warehouse(spark, root), fiscal_year, _stored(spark, net_sales_dir))
 
 
-def market_net_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.market_net_sales_by_year(Warehouse(spark, root))
+def market_net_sales_by_year(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    return reports.market_net_sales_by_year(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
-def customer_gross_to_net(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_gross_to_net(Warehouse(spark, root))
+def customer_gross_to_net(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    return reports.customer_gross_to_net(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
-def net_sales_by_fiscal_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return reports.net_sales_by_fiscal_quarter(Warehouse(spark, root))
+def net_sales_by_fiscal_quarter(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    return reports.net_sales_by_fiscal_quarter(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
-def net_sales_growth_by_market(spark: SparkSession, root: str) -> DataFrame:
-    return reports.net_sales_growth_by_market(Warehouse(spark, root))
+def net_sales_growth_by_market(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    return reports.net_sales_growth_by_market(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 def market_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.market_active_customers_approx(Warehouse(spark, root))
 
 
-def customer_net_sales_percentiles(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_net_sales_percentiles(Warehouse(spark, root))
+def customer_net_sales_percentiles(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    return reports.customer_net_sales_percentiles(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 # ---------------------------------------------------------------- gross and volume

@@ -78,47 +78,65 @@ def market_quantity(w: Warehouse, market: str, fy: int) -> DataFrame:
 
 
 # ------------------------------------------------------------ net sales reports
-def _market_net(w: Warehouse, fy: int | None) -> DataFrame:
-    s = net_sales_lines(w, fy, customer=["market"])
+def _net(w: Warehouse, fy: int | None, customer: list[str], stored: DataFrame | None) -> DataFrame:
+    """Net sales lines with the given customer columns.
+
+    ``stored`` is the written net sales table (``revenue.net_sales``,
+    partitioned by fiscal_year); reading it prunes to the requested year and
+    skips the whole gross-to-net chain.  Customer columns it lacks come from
+    dim_customer.  Without it, the chain is computed from the raw tables.
+    """
+    if stored is None:
+        return net_sales_lines(w, fy, customer=customer)
+    s = stored if fy is None else stored.where(F.col("fiscal_year") == fy)
+    missing = [c for c in customer if c not in s.columns]
+    if missing:
+        s = s.join(w.dim_customer.select("customer_code", *missing), "customer_code", "inner")
+    return s
+
+
+def _market_net(w: Warehouse, fy: int | None, stored: DataFrame | None = None) -> DataFrame:
+    s = _net(w, fy, ["market"], stored)
     return s.groupBy("market", "fiscal_year").agg(F.sum("net_sales").alias("net_sales"))
 
 
-def top_markets_net_sales(w: Warehouse, fy: int, n: int = 5) -> DataFrame:
+def top_markets_net_sales(w: Warehouse, fy: int, n: int = 5, stored: DataFrame | None = None) -> DataFrame:
     """The n markets with the highest net sales in a fiscal year, in millions."""
-    folded = fold_groups(_market_net(w, fy), ["market"], [], {"net_sales": F.sum("net_sales")})
+    folded = fold_groups(_market_net(w, fy, stored), ["market"], [], {"net_sales": F.sum("net_sales")})
     out = folded.select("market", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
     return top_k(out, [F.col("net_sales_mill").desc(), F.col("market").asc()], n)
 
 
-def top_customers_in_market(w: Warehouse, market: str, fy: int, n: int = 3) -> DataFrame:
-    s = net_sales_lines(w, fy, customer=["customer", "market"]).where(text_equals("market", market))
+def top_customers_in_market(w: Warehouse, market: str, fy: int, n: int = 3,
+                            stored: DataFrame | None = None) -> DataFrame:
+    s = _net(w, fy, ["customer", "market"], stored).where(text_equals("market", market))
     by_spelling = s.groupBy("customer").agg(F.sum("net_sales").alias("net_sales"))
     folded = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
     out = folded.select("customer", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
     return top_k(out, [F.col("net_sales_mill").desc(), F.col("customer").asc()], n)
 
 
-def customer_net_sales_share(w: Warehouse, fy: int) -> DataFrame:
+def customer_net_sales_share(w: Warehouse, fy: int, stored: DataFrame | None = None) -> DataFrame:
     """Each customer name's net sales in millions and its share of the rounded total."""
-    s = net_sales_lines(w, fy, customer=["customer"])
+    s = _net(w, fy, ["customer"], stored)
     by_spelling = s.groupBy("customer").agg(F.sum("net_sales").alias("net_sales"))
     folded = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
     out = folded.select("customer", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
     return share_of_total(out, "net_sales_mill", "pct").orderBy(F.col("net_sales_mill").desc())
 
 
-def regional_customer_share(w: Warehouse, fy: int | None = None) -> DataFrame:
+def regional_customer_share(w: Warehouse, fy: int | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Each customer name's net sales within its region (all years by default) and its regional share."""
-    s = net_sales_lines(w, fy, customer=["customer", "region"])
+    s = _net(w, fy, ["customer", "region"], stored)
     by_spelling = s.groupBy("region", "customer").agg(F.sum("net_sales").alias("net_sales"))
     folded = fold_groups(by_spelling, ["region", "customer"], [], {"net_sales": F.sum("net_sales")})
     out = folded.select("region", "customer", millions_2dp(F.col("net_sales")).alias("ns_mill"))
     return share_of_group(out, "ns_mill", ["region"], "pct_share").orderBy("region", F.col("ns_mill").desc())
 
 
-def market_net_sales_by_year(w: Warehouse) -> DataFrame:
+def market_net_sales_by_year(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
     """Per market and fiscal year: gross, net invoice and net sales."""
-    s = net_sales_lines(w, None, customer=["market"])
+    s = _net(w, None, ["market"], stored)
     by_spelling = s.groupBy("market", "fiscal_year").agg(
         F.sum("gross_price_total").alias("g"), F.sum("net_invoice_sales").alias("i"), F.sum("net_sales").alias("n")
     )
@@ -128,9 +146,9 @@ def market_net_sales_by_year(w: Warehouse) -> DataFrame:
                          round_2dp(F.col("i")).alias("net_invoice_sales"), round_2dp(F.col("n")).alias("net_sales"))
 
 
-def customer_gross_to_net(w: Warehouse) -> DataFrame:
+def customer_gross_to_net(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
     """Per customer code and fiscal year: gross, both deduction steps and net."""
-    s = net_sales_lines(w, None)
+    s = _net(w, None, [], stored)
     g = s.groupBy("customer_code", "fiscal_year").agg(
         F.sum("gross_price_total").alias("g"), F.sum("net_invoice_sales").alias("i"), F.sum("net_sales").alias("n")
     )
@@ -143,20 +161,20 @@ def customer_gross_to_net(w: Warehouse) -> DataFrame:
     )
 
 
-def net_sales_by_fiscal_quarter(w: Warehouse) -> DataFrame:
-    s = net_sales_lines(w, None, customer=["market"]).withColumn("fiscal_quarter", fiscal_quarter("date"))
+def net_sales_by_fiscal_quarter(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
+    s = _net(w, None, ["market"], stored).withColumn("fiscal_quarter", fiscal_quarter("date"))
     by_spelling = s.groupBy("market", "fiscal_year", "fiscal_quarter").agg(F.sum("net_sales").alias("n"))
     folded = fold_groups(by_spelling, ["market"], ["fiscal_year", "fiscal_quarter"], {"n": F.sum("n")})
     return folded.select("market", "fiscal_year", "fiscal_quarter", millions_2dp(F.col("n")).alias("net_sales_mill"))
 
 
-def net_sales_growth_by_market(w: Warehouse) -> DataFrame:
+def net_sales_growth_by_market(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
     """Market net sales per fiscal year next to the previous year's, with growth in percent.
 
     The previous year is found with a self join on (market, fiscal_year - 1)
     over the small per-market-year result, not with a window over the facts.
     """
-    folded = fold_groups(_market_net(w, None), ["market"], ["fiscal_year"], {"n": F.sum("net_sales")})
+    folded = fold_groups(_market_net(w, None, stored), ["market"], ["fiscal_year"], {"n": F.sum("net_sales")})
     cur = folded.select("market", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
     prev = cur.select("market", (F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("net_sales").alias("prev_net_sales"))
     out = cur.join(prev, ["market", "fiscal_year"], "left")
@@ -239,9 +257,9 @@ def market_active_customers_approx(w: Warehouse, lg_config_k: int = 14) -> DataF
                          F.hll_sketch_estimate("sketch").cast("double").alias("active_customers"))
 
 
-def customer_net_sales_percentiles(w: Warehouse, accuracy: int = 10000) -> DataFrame:
+def customer_net_sales_percentiles(w: Warehouse, accuracy: int = 10000, stored: DataFrame | None = None) -> DataFrame:
     """Approximate median and 90th percentile of per-customer net sales per market and year."""
-    s = net_sales_lines(w, None, customer=["market"])
+    s = _net(w, None, ["market"], stored)
     per_cust = s.groupBy("market", "fiscal_year", "customer_code").agg(F.sum("net_sales").alias("t"))
     # Fold spellings per customer first; a customer code has one stored market.
     folded = fold_groups(per_cust, ["market"], ["fiscal_year", "customer_code"], {"t": F.sum("t")})

@@ -18,7 +18,7 @@ def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, p
 
 
 def _stored(spark: SparkSession, net_sales_dir: str | None) -> DataFrame | None:
-    """The stored net sales table written by ``net_sales`` (its out_dir), if given."""
+    """A table stored by ``net_sales`` or ``gross_sales`` (their out_dir), if given."""
     return SnapshotTable(spark, net_sales_dir).read() if net_sales_dir else None
 
 
@@ -154,8 +154,10 @@ def product_gross_ranking(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_gross_ranking(Warehouse(spark, root))
 
 
-def top_markets_per_region(spark: SparkSession, root: str, fiscal_year: int = 2021, n: int = 2) -> DataFrame:
-    return reports.top_markets_per_region(Warehouse(spark, root), fiscal_year, n)
+def top_markets_per_region(spark: SparkSession, root: str, fiscal_year: int = 2021, n: int = 2,
+                           gross_sales_dir: str | None = None) -> DataFrame:
+    """Top markets per region by gross sales; ``gross_sales_dir`` reads a stored gross_sales run."""
+    return reports.top_markets_per_region(Warehouse(spark, root), fiscal_year, n, _stored(spark, gross_sales_dir))
 
 
 # ---------------------------------------------------------------- forecasts

@@ -230,9 +230,17 @@ def product_gross_ranking(w: Warehouse) -> DataFrame:
     return out.orderBy(F.col("gross_sales").desc())
 
 
-def top_markets_per_region(w: Warehouse, fy: int, n: int = 2) -> DataFrame:
-    s = attach(sales_lines(w, fy), w, customer=["market", "region"], product=[], price=True, fy=fy)
-    s = with_measures(s, "gross_price_total")
+def top_markets_per_region(w: Warehouse, fy: int, n: int = 2, stored: DataFrame | None = None) -> DataFrame:
+    """Markets ranked by rounded gross millions within each region.
+
+    ``stored`` is the written gross sales table (``revenue.gross_sales``,
+    partitioned by fiscal_year); reading it prunes to the year.
+    """
+    if stored is not None:
+        s = stored.where(F.col("fiscal_year") == fy)
+    else:
+        s = attach(sales_lines(w, fy), w, customer=["market", "region"], product=[], price=True, fy=fy)
+        s = with_measures(s, "gross_price_total")
     by_spelling = s.groupBy("market", "region", "fiscal_year").agg(F.sum("gross_price_total").alias("g"))
     folded = fold_groups(by_spelling, ["market", "region"], ["fiscal_year"], {"g": F.sum("g")})
     out = folded.select("market", "region", "fiscal_year", millions_2dp(F.col("g")).alias("total_gross_price"))

@@ -49,3 +49,12 @@ def test_jobs_accept_a_stored_table(spark, scratch):
     a = sales.top_markets_net_sales(spark, root, net_sales_dir=f"{scratch}/ns").collect()
     b = sales.top_markets_net_sales(spark, root).collect()
     assert normalized(a) == normalized(b)
+
+
+def test_region_ranking_from_stored_gross_sales(spark, scratch):
+    from salesmart.jobs import sales
+
+    root = data_root("sf0.01")
+    sales.gross_sales(spark, root, out_dir=f"{scratch}/gs")
+    a = sales.top_markets_per_region(spark, root, gross_sales_dir=f"{scratch}/gs").collect()
+    assert normalized(a) == normalized(sales.top_markets_per_region(spark, root).collect())

@@ -20,7 +20,8 @@ def _c(c: Column | str) -> Column:
 
 
 # ---------------------------------------------------------------- ranking
-def dense_rank_top_n(df: DataFrame, by: list[str], order: Column | str, n: int, rank_col: str = "d_rank") -> DataFrame:
+def dense_rank_top_n(df: DataFrame, by: list[str | Column], order: Column | str, n: int,
+                     rank_col: str = "d_rank") -> DataFrame:
     """Rows whose dense rank (largest ``order`` first) within ``by`` is at most n.
 
     Ties share a rank, so a group may return more than n rows.  Spark plans a

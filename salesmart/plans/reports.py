@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fiscal import fiscal_quarter, in_fiscal_quarter, in_fiscal_year
 from salesmart.functions.money import millions_2dp, ratio, round_2dp
-from salesmart.functions.text import fold_groups, text_equals
+from salesmart.functions.text import fold_groups, folded, text_equals
 from salesmart.operators.relational import (
     dense_rank_top_n,
     in_csv,
@@ -102,8 +102,8 @@ def _market_net(w: Warehouse, fy: int | None, stored: DataFrame | None = None) -
 
 def top_markets_net_sales(w: Warehouse, fy: int, n: int = 5, stored: DataFrame | None = None) -> DataFrame:
     """The n markets with the highest net sales in a fiscal year, in millions."""
-    folded = fold_groups(_market_net(w, fy, stored), ["market"], [], {"net_sales": F.sum("net_sales")})
-    out = folded.select("market", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
+    grouped = fold_groups(_market_net(w, fy, stored), ["market"], [], {"net_sales": F.sum("net_sales")})
+    out = grouped.select("market", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
     return top_k(out, [F.col("net_sales_mill").desc(), F.col("market").asc()], n)
 
 
@@ -111,8 +111,8 @@ def top_customers_in_market(w: Warehouse, market: str, fy: int, n: int = 3,
                             stored: DataFrame | None = None) -> DataFrame:
     s = _net(w, fy, ["customer", "market"], stored).where(text_equals("market", market))
     by_spelling = s.groupBy("customer").agg(F.sum("net_sales").alias("net_sales"))
-    folded = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
-    out = folded.select("customer", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
+    grouped = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
+    out = grouped.select("customer", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
     return top_k(out, [F.col("net_sales_mill").desc(), F.col("customer").asc()], n)
 
 
@@ -120,8 +120,8 @@ def customer_net_sales_share(w: Warehouse, fy: int, stored: DataFrame | None = N
     """Each customer name's net sales in millions and its share of the rounded total."""
     s = _net(w, fy, ["customer"], stored)
     by_spelling = s.groupBy("customer").agg(F.sum("net_sales").alias("net_sales"))
-    folded = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
-    out = folded.select("customer", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
+    grouped = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
+    out = grouped.select("customer", millions_2dp(F.col("net_sales")).alias("net_sales_mill"))
     return share_of_total(out, "net_sales_mill", "pct").orderBy(F.col("net_sales_mill").desc())
 
 
@@ -129,9 +129,11 @@ def regional_customer_share(w: Warehouse, fy: int | None = None, stored: DataFra
     """Each customer name's net sales within its region (all years by default) and its regional share."""
     s = _net(w, fy, ["customer", "region"], stored)
     by_spelling = s.groupBy("region", "customer").agg(F.sum("net_sales").alias("net_sales"))
-    folded = fold_groups(by_spelling, ["region", "customer"], [], {"net_sales": F.sum("net_sales")})
-    out = folded.select("region", "customer", millions_2dp(F.col("net_sales")).alias("ns_mill"))
-    return share_of_group(out, "ns_mill", ["region"], "pct_share").orderBy("region", F.col("ns_mill").desc())
+    grouped = fold_groups(by_spelling, ["region", "customer"], [], {"net_sales": F.sum("net_sales")})
+    out = grouped.select("region", "customer", millions_2dp(F.col("net_sales")).alias("ns_mill"),
+                        folded("region").alias("__region"))
+    shared = share_of_group(out, "ns_mill", ["__region"], "pct_share").drop("__region")
+    return shared.orderBy("region", F.col("ns_mill").desc())
 
 
 def market_net_sales_by_year(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
@@ -140,9 +142,9 @@ def market_net_sales_by_year(w: Warehouse, stored: DataFrame | None = None) -> D
     by_spelling = s.groupBy("market", "fiscal_year").agg(
         F.sum("gross_price_total").alias("g"), F.sum("net_invoice_sales").alias("i"), F.sum("net_sales").alias("n")
     )
-    folded = fold_groups(by_spelling, ["market"], ["fiscal_year"],
+    grouped = fold_groups(by_spelling, ["market"], ["fiscal_year"],
                          {"g": F.sum("g"), "i": F.sum("i"), "n": F.sum("n")})
-    return folded.select("market", "fiscal_year", round_2dp(F.col("g")).alias("gross_sales"),
+    return grouped.select("market", "fiscal_year", round_2dp(F.col("g")).alias("gross_sales"),
                          round_2dp(F.col("i")).alias("net_invoice_sales"), round_2dp(F.col("n")).alias("net_sales"))
 
 
@@ -164,8 +166,8 @@ def customer_gross_to_net(w: Warehouse, stored: DataFrame | None = None) -> Data
 def net_sales_by_fiscal_quarter(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
     s = _net(w, None, ["market"], stored).withColumn("fiscal_quarter", fiscal_quarter("date"))
     by_spelling = s.groupBy("market", "fiscal_year", "fiscal_quarter").agg(F.sum("net_sales").alias("n"))
-    folded = fold_groups(by_spelling, ["market"], ["fiscal_year", "fiscal_quarter"], {"n": F.sum("n")})
-    return folded.select("market", "fiscal_year", "fiscal_quarter", millions_2dp(F.col("n")).alias("net_sales_mill"))
+    grouped = fold_groups(by_spelling, ["market"], ["fiscal_year", "fiscal_quarter"], {"n": F.sum("n")})
+    return grouped.select("market", "fiscal_year", "fiscal_quarter", millions_2dp(F.col("n")).alias("net_sales_mill"))
 
 
 def net_sales_growth_by_market(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
@@ -174,8 +176,8 @@ def net_sales_growth_by_market(w: Warehouse, stored: DataFrame | None = None) ->
     The previous year is found with a self join on (market, fiscal_year - 1)
     over the small per-market-year result, not with a window over the facts.
     """
-    folded = fold_groups(_market_net(w, None, stored), ["market"], ["fiscal_year"], {"n": F.sum("net_sales")})
-    cur = folded.select("market", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
+    grouped = fold_groups(_market_net(w, None, stored), ["market"], ["fiscal_year"], {"n": F.sum("net_sales")})
+    cur = grouped.select("market", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
     prev = cur.select("market", (F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("net_sales").alias("prev_net_sales"))
     out = cur.join(prev, ["market", "fiscal_year"], "left")
     growth = ratio((F.col("net_sales") - F.col("prev_net_sales")) * 100, F.col("prev_net_sales"))
@@ -186,16 +188,17 @@ def net_sales_by_channel(w: Warehouse) -> DataFrame:
     """Net sales per channel, platform and fiscal year, rounded to cents."""
     s = net_sales_lines(w, None, customer=["channel", "platform"])
     by_spelling = s.groupBy("channel", "platform", "fiscal_year").agg(F.sum("net_sales").alias("n"))
-    folded = fold_groups(by_spelling, ["channel", "platform"], ["fiscal_year"], {"n": F.sum("n")})
-    return folded.select("channel", "platform", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
+    grouped = fold_groups(by_spelling, ["channel", "platform"], ["fiscal_year"], {"n": F.sum("n")})
+    return grouped.select("channel", "platform", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
 
 
 # ------------------------------------------------------------ gross and volume reports
 def top_products_per_division(w: Warehouse, fy: int, n: int = 3) -> DataFrame:
     s = attach(sales_lines(w, fy), w, product=["division", "product"])
     by_spelling = s.groupBy("division", "product").agg(F.sum("sold_quantity").alias("total_qty"))
-    folded = fold_groups(by_spelling, ["division", "product"], [], {"total_qty": F.sum("total_qty").cast("bigint")})
-    return dense_rank_top_n(folded, ["division"], "total_qty", n).withColumn("d_rank", F.col("d_rank").cast("int"))
+    folded_rows = fold_groups(by_spelling, ["division", "product"], [], {"total_qty": F.sum("total_qty").cast("bigint")})
+    ranked = dense_rank_top_n(folded_rows, [folded("division")], "total_qty", n)
+    return ranked.withColumn("d_rank", F.col("d_rank").cast("int"))
 
 
 def _product_year_qty(w: Warehouse) -> DataFrame:
@@ -242,9 +245,11 @@ def top_markets_per_region(w: Warehouse, fy: int, n: int = 2, stored: DataFrame
         s = attach(sales_lines(w, fy), w, customer=["market", "region"], product=[], price=True, fy=fy)
         s = with_measures(s, "gross_price_total")
     by_spelling = s.groupBy("market", "region", "fiscal_year").agg(F.sum("gross_price_total").alias("g"))
-    folded = fold_groups(by_spelling, ["market", "region"], ["fiscal_year"], {"g": F.sum("g")})
-    out = folded.select("market", "region", "fiscal_year", millions_2dp(F.col("g")).alias("total_gross_price"))
-    return dense_rank_top_n(out, ["region"], "total_gross_price", n).withColumn("d_rank", F.col("d_rank").cast("int"))
+    grouped = fold_groups(by_spelling, ["market", "region"], ["fiscal_year"], {"g": F.sum("g")})
+    out = grouped.select("market", "region", "fiscal_year", millions_2dp(F.col("g")).alias("total_gross_price"))
+    # Ranks run within the grouped region, whatever spelling each row's label has.
+    ranked = dense_rank_top_n(out, [folded("region")], "total_gross_price", n)
+    return ranked.withColumn("d_rank", F.col("d_rank").cast("int"))
 
 
 # ------------------------------------------------------------ approximate reports
@@ -260,19 +265,28 @@ def market_active_customers_approx(w: Warehouse, lg_config_k: int = 14) -> DataF
     by_spelling = s.groupBy("market", "fiscal_year").agg(
         F.hll_sketch_agg("customer_code", lg_config_k).alias("sketch")
     )
-    folded = fold_groups(by_spelling, ["market"], ["fiscal_year"], {"sketch": F.hll_union_agg("sketch")})
-    return folded.select("market", "fiscal_year",
+    grouped = fold_groups(by_spelling, ["market"], ["fiscal_year"], {"sketch": F.hll_union_agg("sketch")})
+    return grouped.select("market", "fiscal_year",
                          F.hll_sketch_estimate("sketch").cast("double").alias("active_customers"))
 
 
 def customer_net_sales_percentiles(w: Warehouse, accuracy: int = 10000, stored: DataFrame | None = None) -> DataFrame:
-    """Approximate median and 90th percentile of per-customer net sales per market and year."""
+    """Approximate median and 90th percentile of per-customer net sales per market and year.
+
+    Per-customer totals are summed per stored market spelling first, then per
+    grouped market: a customer whose rows use two spellings of one market is
+    one customer of that market, and the market label is the smallest
+    spelling over all of its customers.
+    """
     s = _net(w, None, ["market"], stored)
-    per_cust = s.groupBy("market", "fiscal_year", "customer_code").agg(F.sum("net_sales").alias("t"))
-    # Fold spellings per customer first; a customer code has one stored market.
-    folded = fold_groups(per_cust, ["market"], ["fiscal_year", "customer_code"], {"t": F.sum("t")})
-    return folded.groupBy("market", "fiscal_year").agg(
+    per_spelling = s.groupBy("market", "fiscal_year", "customer_code").agg(F.sum("net_sales").alias("t"))
+    per_cust = per_spelling.groupBy(folded("market").alias("__k"), "fiscal_year", "customer_code").agg(
+        F.sum("t").alias("t"), F.min("market").alias("market")
+    )
+    out = per_cust.groupBy("__k", "fiscal_year").agg(
+        F.min("market").alias("market"),
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col("t").cast("double"), 0.5, accuracy).alias("p50"),
         F.percentile_approx(F.col("t").cast("double"), 0.9, accuracy).alias("p90"),
     )
+    return out.select("market", "fiscal_year", "n", "p50", "p90")

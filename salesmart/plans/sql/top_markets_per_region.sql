@@ -23,5 +23,5 @@ g AS (
            CAST(round(sum(gross_price_total) / 1000000, 2) AS DECIMAL(38,2)) AS total_gross_price
     FROM lines GROUP BY lower(strip_accents(market)), lower(strip_accents(region)), fiscal_year
 ),
-r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY region ORDER BY total_gross_price DESC) AS INTEGER) AS d_rank FROM g)
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY lower(strip_accents(region)) ORDER BY total_gross_price DESC) AS INTEGER) AS d_rank FROM g)
 SELECT * FROM r WHERE d_rank <= 2

@@ -15,5 +15,5 @@ g AS (
     WHERE s.fiscal_year = 2021
     GROUP BY lower(strip_accents(p.division)), lower(strip_accents(p.product))
 ),
-r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY division ORDER BY total_qty DESC) AS INTEGER) AS d_rank FROM g)
+r AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY lower(strip_accents(division)) ORDER BY total_qty DESC) AS INTEGER) AS d_rank FROM g)
 SELECT * FROM r WHERE d_rank <= 3

@@ -22,7 +22,7 @@ CUSTOMERS = [
     (1, "Acme", "E-Commerce", "Retailer", "India", "India", "APAC"),
     (2, "acme", "Brick & Mortar", "Direct", "INDIA", "India", "APAC"),
     (3, "Électra", "E-Commerce", "Retailer", "France", "SE", "EU"),
-    (4, "Electra", "E-Commerce", "Distributor", "france", "SE", "EU"),
+    (4, "Electra", "E-Commerce", "Distributor", "france", "SE", "Eu"),
 ]
 PRODUCTS = [
     ("P1", "Peripherals", "S", "C", "Mouse", "Std"),
@@ -46,8 +46,9 @@ FEED = [
     (dt.date(2021, 1, 1), "P2", 2, 8, ts(2021, 2, 1)),
     (dt.date(2021, 1, 1), "P2", 2, 2, ts(2021, 1, 30)),          # older version arrives first
 ]
-PRICES = [("P1", 2020, Decimal("10.0050")), ("P1", 2021, Decimal("11.0000")), ("P2", 2021, Decimal("20.1250")),
-          ("P3", 2021, Decimal("55.5000"))]
+# Prices large enough that market and region totals reach whole millions.
+PRICES = [("P1", 2020, Decimal("100050.0050")), ("P1", 2021, Decimal("110000.0000")),
+          ("P2", 2021, Decimal("201250.0000")), ("P3", 2021, Decimal("555000.0000"))]
 PRE = [(1, 2021, Decimal("0.1000")), (2, 2021, Decimal("0.2000")), (3, 2021, Decimal("0.0500")),
        (4, 2021, Decimal("0.0000")), (3, 2020, Decimal("0.1000"))]
 POST = [

@@ -177,9 +177,11 @@ def net_sales_growth_by_market(w: Warehouse, stored: DataFrame | None = None) ->
     over the small per-market-year result, not with a window over the facts.
     """
     grouped = fold_groups(_market_net(w, None, stored), ["market"], ["fiscal_year"], {"n": F.sum("net_sales")})
-    cur = grouped.select("market", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
-    prev = cur.select("market", (F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("net_sales").alias("prev_net_sales"))
-    out = cur.join(prev, ["market", "fiscal_year"], "left")
+    cur = grouped.select("market", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"),
+                         folded("market").alias("__k"))
+    # Matched on the folded market: a year's label may be another spelling.
+    prev = cur.select("__k", (F.col("fiscal_year") + 1).alias("fiscal_year"), F.col("net_sales").alias("prev_net_sales"))
+    out = cur.join(prev, ["__k", "fiscal_year"], "left")
     growth = ratio((F.col("net_sales") - F.col("prev_net_sales")) * 100, F.col("prev_net_sales"))
     return out.select("market", "fiscal_year", "net_sales", "prev_net_sales", growth.alias("growth_pct"))
 

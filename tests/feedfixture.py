@@ -75,7 +75,7 @@ def expected_curated() -> set[tuple]:
     return {(d, p, c, q, t, d.year + (1 if d.month >= 9 else 0)) for (d, p, c, q, t) in best.values()}
 
 
-def write_tables(spark: SparkSession, root: str, feed_rows=None) -> str:
+def write_tables(spark: SparkSession, root: str, feed_rows=None, extra: dict | None = None) -> str:
     os.makedirs(root, exist_ok=True)
     tables = {
         "dim_customer": CUSTOMERS, "dim_product": PRODUCTS,
@@ -83,6 +83,8 @@ def write_tables(spark: SparkSession, root: str, feed_rows=None) -> str:
         "fact_gross_price": PRICES, "fact_pre_invoice_deductions": PRE, "fact_post_invoice_deductions": POST,
         "fact_forecast_monthly": [],
     }
+    for name, more in (extra or {}).items():
+        tables[name] = list(tables[name]) + list(more)
     for name, rows in tables.items():
         spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{root}/{name}.parquet")
     return root

@@ -35,3 +35,25 @@ def test_product_ranks_fold_divisions(spark, scratch):
     w = Warehouse(spark, write_tables(spark, f"{scratch}/in"))
     got = reports.top_products_per_division(w, 2021, 1)
     assert got.groupBy(F.lower("division")).agg(F.max("d_rank")).collect()
+
+
+
+def test_growth_matches_previous_year_across_spellings(spark, scratch):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tests.feedfixture import FEED
+
+    # Made-up rows: fiscal 2021 sales reach the market only as 'India'
+    # (customer 1), fiscal 2022 only as 'INDIA' (customer 2).
+    feed = [r for r in FEED if r[2] == 1] + [(dt.date(2021, 9, 1), "P1", 2, 4, dt.datetime(2021, 10, 1))]
+    extra = {
+        "fact_gross_price": [("P1", 2022, Decimal("120000.0000"))],
+        "fact_pre_invoice_deductions": [(2, 2022, Decimal("0.1000"))],
+        "fact_post_invoice_deductions": [(dt.date(2021, 9, 1), "P1", 2, Decimal("0.0500"), Decimal("0.0500"))],
+    }
+    w = Warehouse(spark, write_tables(spark, f"{scratch}/in", feed, extra))
+    rows = {(r.market, r.fiscal_year): r for r in reports.net_sales_growth_by_market(w).collect()}
+    assert set(rows) == {("India", 2021), ("INDIA", 2022)}
+    assert rows[("INDIA", 2022)].prev_net_sales == rows[("India", 2021)].net_sales
+    assert rows[("INDIA", 2022)].growth_pct is not None

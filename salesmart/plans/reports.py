@@ -25,7 +25,7 @@ from salesmart.operators.relational import (
     share_of_total,
     top_k,
 )
-from salesmart.plans.revenue import attach, clean_sales, net_sales_lines, sales_lines, with_measures
+from salesmart.plans.revenue import attach, clean_sales, customer_year_totals, sales_lines, with_measures
 from salesmart.sources.tables import Warehouse
 
 
@@ -71,24 +71,30 @@ def monthly_gross_sales(w: Warehouse, customer_codes: str) -> DataFrame:
 
 def market_quantity(w: Warehouse, market: str, fy: int) -> DataFrame:
     """Units sold in one market in one fiscal year; no row when nothing was sold."""
-    s = attach(sales_lines(w, fy), w, customer=["market"])
+    per_customer = sales_lines(w, fy).groupBy("customer_code").agg(F.sum("sold_quantity").alias("q"))
+    s = per_customer.join(w.dim_customer.select("customer_code", "market"), "customer_code", "inner")
     s = s.where(text_equals("market", market))
-    by_spelling = s.groupBy("market").agg(F.sum("sold_quantity").alias("total_qty"))
+    by_spelling = s.groupBy("market").agg(F.sum("q").alias("total_qty"))
     return fold_groups(by_spelling, ["market"], [], {"total_qty": F.sum("total_qty").cast("bigint")})
 
 
 # ------------------------------------------------------------ net sales reports
-def _net(w: Warehouse, fy: int | None, customer: list[str], stored: DataFrame | None) -> DataFrame:
-    """Net sales lines with the given customer columns.
+def _net(w: Warehouse, fy: int | None, customer: list[str], stored: DataFrame | None,
+         quarter: bool = False) -> DataFrame:
+    """Net sales rows carrying customer columns, ready to be summed.
 
+    From the raw tables: one row per customer-year (``customer_year_totals``),
+    so the customer-side joins and the later shuffle see aggregated rows.
     ``stored`` is the written net sales table (``revenue.net_sales``,
-    partitioned by fiscal_year); reading it prunes to the requested year and
-    skips the whole gross-to-net chain.  Customer columns it lacks come from
-    dim_customer.  Without it, the chain is computed from the raw tables.
+    partitioned by fiscal_year): reading it prunes to the requested year and
+    skips the chain; customer columns it lacks come from dim_customer.
+    Either way the measures add up to the same group sums.
     """
     if stored is None:
-        return net_sales_lines(w, fy, customer=customer)
+        return customer_year_totals(w, fy, customer, quarter)
     s = stored if fy is None else stored.where(F.col("fiscal_year") == fy)
+    if quarter:
+        s = s.withColumn("fiscal_quarter", fiscal_quarter("date"))
     missing = [c for c in customer if c not in s.columns]
     if missing:
         s = s.join(w.dim_customer.select("customer_code", *missing), "customer_code", "inner")
@@ -164,7 +170,7 @@ def customer_gross_to_net(w: Warehouse, stored: DataFrame | None = None) -> Data
 
 
 def net_sales_by_fiscal_quarter(w: Warehouse, stored: DataFrame | None = None) -> DataFrame:
-    s = _net(w, None, ["market"], stored).withColumn("fiscal_quarter", fiscal_quarter("date"))
+    s = _net(w, None, ["market"], stored, quarter=True)
     by_spelling = s.groupBy("market", "fiscal_year", "fiscal_quarter").agg(F.sum("net_sales").alias("n"))
     grouped = fold_groups(by_spelling, ["market"], ["fiscal_year", "fiscal_quarter"], {"n": F.sum("n")})
     return grouped.select("market", "fiscal_year", "fiscal_quarter", millions_2dp(F.col("n")).alias("net_sales_mill"))
@@ -188,7 +194,7 @@ def net_sales_growth_by_market(w: Warehouse, stored: DataFrame | None = None) ->
 
 def net_sales_by_channel(w: Warehouse) -> DataFrame:
     """Net sales per channel, platform and fiscal year, rounded to cents."""
-    s = net_sales_lines(w, None, customer=["channel", "platform"])
+    s = _net(w, None, ["channel", "platform"], None)
     by_spelling = s.groupBy("channel", "platform", "fiscal_year").agg(F.sum("net_sales").alias("n"))
     grouped = fold_groups(by_spelling, ["channel", "platform"], ["fiscal_year"], {"n": F.sum("n")})
     return grouped.select("channel", "platform", "fiscal_year", round_2dp(F.col("n")).alias("net_sales"))
@@ -244,8 +250,11 @@ def top_markets_per_region(w: Warehouse, fy: int, n: int = 2, stored: DataFrame
     if stored is not None:
         s = stored.where(F.col("fiscal_year") == fy)
     else:
-        s = attach(sales_lines(w, fy), w, customer=["market", "region"], product=[], price=True, fy=fy)
-        s = with_measures(s, "gross_price_total")
+        # Line totals summed per customer-year before the customer join.
+        lines = with_measures(attach(sales_lines(w, fy), w, product=[], price=True, fy=fy), "gross_price_total")
+        per_customer = lines.groupBy("customer_code", "fiscal_year").agg(
+            F.sum("gross_price_total").alias("gross_price_total"))
+        s = per_customer.join(w.dim_customer.select("customer_code", "market", "region"), "customer_code", "inner")
     by_spelling = s.groupBy("market", "region", "fiscal_year").agg(F.sum("gross_price_total").alias("g"))
     grouped = fold_groups(by_spelling, ["market", "region"], ["fiscal_year"], {"g": F.sum("g")})
     out = grouped.select("market", "region", "fiscal_year", millions_2dp(F.col("g")).alias("total_gross_price"))
@@ -263,7 +272,8 @@ def market_active_customers_approx(w: Warehouse, lg_config_k: int = 14) -> DataF
     customers is ever materialised.  lg_config_k=14 gives about 0.8% relative
     standard error.
     """
-    s = attach(sales_lines(w).select("customer_code", "fiscal_year"), w, customer=["market"])
+    buyers = sales_lines(w).select("customer_code", "fiscal_year").distinct()
+    s = buyers.join(w.dim_customer.select("customer_code", "market"), "customer_code", "inner")
     by_spelling = s.groupBy("market", "fiscal_year").agg(
         F.hll_sketch_agg("customer_code", lg_config_k).alias("sketch")
     )

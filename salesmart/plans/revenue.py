@@ -145,6 +145,47 @@ def net_sales_lines(w: Warehouse, fy: int | None = None, customer: list[str] | N
     return with_measures(s, "net_sales")
 
 
+def customer_year_totals(w: Warehouse, fy: int | None = None, customer: list[str] | None = None,
+                         quarter: bool = False) -> DataFrame:
+    """Gross, net invoice and net sales summed per (customer_code, fiscal_year[, fiscal_quarter]).
+
+    The pre-invoice discount is one rate per customer and fiscal year, so it
+    factors out of the sum exactly:
+
+        sum(G * (1 - pre) * (1 - post)) = (1 - pre) * sum(G * (1 - post))
+
+    The facts are therefore priced and joined to the post-invoice deductions
+    line by line, summed per customer-year (with map-side combine), and only
+    then joined to the discount and the customer dimension - a join on one
+    row per customer-year instead of one per sale, which also takes the
+    largest customer's skew out of the shuffle.  Decimal widths are chosen so
+    every step stays exact.
+    """
+    from salesmart.functions.fiscal import fiscal_quarter
+
+    s = attach(sales_lines(w, fy), w, product=[], price=True, post=True, fy=fy)
+    g = line_total("gross_price", "sold_quantity")
+    after_post = g * (F.lit(1) - (F.col("discounts_pct") + F.col("other_deductions_pct")))
+    keys = [F.col("customer_code"), F.col("fiscal_year")]
+    if quarter:
+        keys.append(fiscal_quarter("date").alias("fiscal_quarter"))
+    agg = s.groupBy(*keys).agg(
+        F.sum(g).cast("decimal(28,2)").alias("gross_price_total"),
+        F.sum(after_post).cast("decimal(28,6)").alias("__after_post"),
+    )
+    r = w.fact_pre_invoice_deductions.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
+    if fy is not None:
+        r = r.where(F.col("fiscal_year") == fy)
+    r = r.join(w.dim_customer.select("customer_code", *(customer or [])), "customer_code", "inner")
+    out = agg.join(r, ["customer_code", "fiscal_year"], "inner")
+    keep = (1 - F.col("pre_invoice_discount_pct"))
+    return out.select(
+        *[c for c in out.columns if c not in ("__after_post", "pre_invoice_discount_pct")],
+        (F.col("gross_price_total") * keep).alias("net_invoice_sales"),
+        (F.col("__after_post") * keep).alias("net_sales"),
+    )
+
+
 # ------------------------------------------------------------------ table forms
 def gross_sales(w: Warehouse) -> DataFrame:
     """Wide priced fact: each sale with customer, market, region, product, variant and line total."""

@@ -77,3 +77,18 @@ def test_fact_shuffles_once_per_key_family_without_broadcasts(spark, root):
     assert families.count(("date", "customer_code", "product_code")) == 2
     assert families.count(("product_code", "fiscal_year")) == 2
     assert families.count(("customer_code", "fiscal_year")) == 2
+
+
+def test_reports_join_customers_after_pre_aggregation(spark, root):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        lines = plan(sales.top_markets_net_sales(spark, root)).splitlines()
+    finally:
+        for k in keys:
+            spark.conf.unset(k)
+    # The fact's customer-year exchange sits on a partial aggregate: only
+    # per-customer-year partial sums cross the network toward the customer joins.
+    hits = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning(customer_code" in ln and "fiscal_year" in ln]
+    assert any("HashAggregate(keys=[customer_code" in lines[i + 1] and "partial_sum" in lines[i + 1] for i in hits)

@@ -35,22 +35,27 @@ def top_markets_net_sales(spark: SparkSession, root: str, fiscal_year: int = 202
 
 # ---------------------------------------------------------------- wide tables
 def gross_sales(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Wide priced sales table (customer, market, region, product, variant, unit price, line total), stored partitioned by fiscal_year."""
     return _store(spark, revenue.gross_sales(Warehouse(spark, root)), "gross_sales", out_dir, ["fiscal_year"])
 
 
 def net_sales(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Full gross-to-net calculation per sale, stored partitioned by fiscal_year for the reports to read."""
     return _store(spark, revenue.net_sales(Warehouse(spark, root)), "net_sales", out_dir, ["fiscal_year"])
 
 
 def pre_invoice_sales(spark: SparkSession, root: str, fiscal_year: int = 2021) -> DataFrame:
+    """One fiscal year's priced sales with the customer's pre-invoice discount."""
     return revenue.pre_invoice_sales(Warehouse(spark, root), fiscal_year)
 
 
 def net_invoice_sales(spark: SparkSession, root: str, fiscal_year: int = 2021) -> DataFrame:
+    """One fiscal year's sales with the invoice value after the pre-invoice discount."""
     return revenue.net_invoice_sales(Warehouse(spark, root), fiscal_year)
 
 
 def post_invoice_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Priced, discounted sales of all years with both post-invoice rates and their sum."""
     return revenue.post_invoice_sales(Warehouse(spark, root))
 
 
@@ -60,97 +65,118 @@ def pre_invoice_capped(spark: SparkSession, root: str, fiscal_year: int = 2021,
 
 
 def pre_invoice_via_date_dimension(spark: SparkSession, root: str, fiscal_year: int = 2021) -> DataFrame:
+    """The pre-invoice report taking each sale's fiscal year from the month calendar (no cap)."""
     w = Warehouse(spark, root)
     return revenue.pre_invoice_report(w, fiscal_year, via_calendar=_date_dimension(w.fact_sales_monthly))
 
 
 def date_dimension(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Month calendar with fiscal year and quarter over the span of the sales feed, stored as a table."""
     return _store(spark, _date_dimension(Warehouse(spark, root).fact_sales_monthly), "date_dimension", out_dir)
 
 
 # ---------------------------------------------------------------- lookups
 def customer_lookup(spark: SparkSession, root: str, name: str = "orbit megastore") -> DataFrame:
+    """Customer rows whose account name matches, ignoring case and accents."""
     return reports.customer_lookup(Warehouse(spark, root), name)
 
 
 def customer_fiscal_year_sales(spark: SparkSession, root: str, customer_code: int = 70000008,
                                fiscal_year: int = 2021) -> DataFrame:
+    """One customer's cleaned monthly sales rows in one fiscal year, by date."""
     return reports.customer_sales(Warehouse(spark, root), customer_code, fiscal_year)
 
 
 def customer_fiscal_quarter_sales(spark: SparkSession, root: str, customer_code: int = 70000008,
                                   fiscal_year: int = 2021, quarter: str = "Q1") -> DataFrame:
+    """One customer's cleaned monthly sales rows in one fiscal quarter, by date."""
     return reports.customer_sales(Warehouse(spark, root), customer_code, fiscal_year, quarter)
 
 
 def customer_product_sales(spark: SparkSession, root: str, customer_code: int = 70000008,
                            fiscal_year: int = 2021) -> DataFrame:
+    """One customer's priced sales lines in a fiscal year with product, variant and line total."""
     return reports.customer_product_sales(Warehouse(spark, root), customer_code, fiscal_year)
 
 
 def yearly_gross_sales(spark: SparkSession, root: str, customer_code: int = 70000008) -> DataFrame:
+    """One customer's unrounded gross sales per fiscal year."""
     return reports.yearly_gross_sales(Warehouse(spark, root), customer_code)
 
 
 def monthly_gross_sales(spark: SparkSession, root: str, customer_codes: str = "70000008,70000011") -> DataFrame:
+    """Unrounded gross sales per month over a comma-separated list of customer codes."""
     return reports.monthly_gross_sales(Warehouse(spark, root), customer_codes)
 
 
 def market_quantity(spark: SparkSession, root: str, market: str = "india", fiscal_year: int = 2021) -> DataFrame:
+    """Units sold in one market in one fiscal year (no row when none)."""
     return reports.market_quantity(Warehouse(spark, root), market, fiscal_year)
 
 
 # ---------------------------------------------------------------- net sales reports
 def top_customers_in_market(spark: SparkSession, root: str, market: str = "india", fiscal_year: int = 2021,
                             n: int = 3, net_sales_dir: str | None = None) -> DataFrame:
+    """The n customer names with the highest net sales in one market and year, in millions."""
     return reports.top_customers_in_market(Warehouse(spark, root), market, fiscal_year, n,
                                            _stored(spark, net_sales_dir))
 
 
 def customer_net_sales_share(spark: SparkSession, root: str, fiscal_year: int = 2021,
                              net_sales_dir: str | None = None) -> DataFrame:
+    """Each customer name's net sales in millions and its share of the year's total."""
     return reports.customer_net_sales_share(Warehouse(spark, root), fiscal_year, _stored(spark, net_sales_dir))
 
 
 def regional_customer_share(spark: SparkSession, root: str, fiscal_year: int | None = None,
                             net_sales_dir: str | None = None) -> DataFrame:
+    """Each customer name's net sales within its region and its share of the region."""
     return reports.regional_customer_share(Warehouse(spark, root), fiscal_year, _stored(spark, net_sales_dir))
 
 
 def market_net_sales_by_year(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    """Gross, net invoice and net sales per market and fiscal year."""
     return reports.market_net_sales_by_year(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 def customer_gross_to_net(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    """Gross sales, both deduction steps and net sales per customer code and fiscal year."""
     return reports.customer_gross_to_net(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 def net_sales_by_fiscal_quarter(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    """Net sales in rounded millions per market, fiscal year and quarter."""
     return reports.net_sales_by_fiscal_quarter(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 def net_sales_growth_by_market(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    """Market net sales per year next to the previous year's, with growth in percent."""
     return reports.net_sales_growth_by_market(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 def market_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct buying customers per market and fiscal year."""
     return reports.market_active_customers_approx(Warehouse(spark, root))
 
 
 def customer_net_sales_percentiles(spark: SparkSession, root: str, net_sales_dir: str | None = None) -> DataFrame:
+    """Approximate median and 90th percentile of per-customer net sales per market and year."""
     return reports.customer_net_sales_percentiles(Warehouse(spark, root), stored=_stored(spark, net_sales_dir))
 
 
 # ---------------------------------------------------------------- gross and volume
 def top_products_per_division(spark: SparkSession, root: str, fiscal_year: int = 2021, n: int = 3) -> DataFrame:
+    """Product names with the top-n unit sales in each division for a fiscal year, ties sharing a rank."""
     return reports.top_products_per_division(Warehouse(spark, root), fiscal_year, n)
 
 
 def product_year_gross(spark: SparkSession, root: str) -> DataFrame:
+    """Units per product and fiscal year with that year's price, total value and price per item."""
     return reports.product_year_gross(Warehouse(spark, root))
 
 
 def product_gross_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All product-years by gross sales in millions, largest first."""
     return reports.product_gross_ranking(Warehouse(spark, root))
 
 
@@ -170,17 +196,21 @@ def actual_vs_forecast(spark: SparkSession, root: str, out_dir: str | None = Non
 
 
 def actual_vs_forecast_full(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Every sale lined up with its forecast and every forecast with its sale, stored partitioned by fiscal_year."""
     df = forecast.actual_vs_forecast_full(Warehouse(spark, root))
     return _store(spark, df, "actual_vs_forecast_full", out_dir, ["fiscal_year"])
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors and accuracy per customer code and fiscal year."""
     return forecast.forecast_accuracy(Warehouse(spark, root))
 
 
 def forecast_bias_by_division(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors and accuracy per product division and fiscal year."""
     return forecast.forecast_bias_by_division(Warehouse(spark, root))
 
 
 def net_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales per sales channel, platform and fiscal year."""
     return reports.net_sales_by_channel(Warehouse(spark, root))

@@ -27,29 +27,18 @@ def _joined(w: Warehouse) -> DataFrame:
 
 
 def actual_vs_forecast(w: Warehouse) -> DataFrame:
-    """The table as the two-outer-joins-and-UNION form builds it.
-
-    Every column except sold_quantity comes from the forecast side, so a sale
-    without a forecast becomes a row of NULL keys, and such rows collapse to one
-    per distinct quantity.  Written as: every forecast with its sale (a left
-    join; forecast keys are unique, so these rows are already distinct), plus
-    the distinct quantities of sales without a forecast (an anti join).  Both
-    branches shuffle the same two inputs on the same key, so the exchanges are
-    shared, and the distinct only touches the small sales-only remainder.
+    """The stored actuals-against-forecast table, keys taken from the forecast side.
+
+    Every column except sold_quantity comes from the forecast, so a sale
+    without a forecast becomes a row of NULL keys; identical rows then
+    collapse (NULLs equal), leaving one such row per distinct quantity.
+    Written as one full outer join and one distinct over its output: the
+    feed and the forecast are each shuffled once (the cleaned feed already
+    on the join key), and the NULL-key rows shrink map-side before the
+    distinct's shuffle.  Measured faster than a left join plus an anti join,
+    which shuffles the feed twice.
     """
-    sales = sales_lines(w).select(*SALES_KEY, "sold_quantity")
-    f = w.fact_forecast_monthly.select(*SALES_KEY, "fiscal_year", "forecast_quantity")
-    forecast_rows = f.join(sales, SALES_KEY, "left").select(*ACT_EST_COLUMNS)
-    sales_only = (
-        sales.join(f.select(*SALES_KEY), SALES_KEY, "left_anti")
-        .select("sold_quantity").distinct()
-        .select(
-            F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("fiscal_year"),
-            F.lit(None).cast("string").alias("product_code"), F.lit(None).cast("bigint").alias("customer_code"),
-            "sold_quantity", F.lit(None).cast("int").alias("forecast_quantity"),
-        )
-    )
-    return forecast_rows.unionByName(sales_only)
+    return _joined(w).select(*ACT_EST_COLUMNS).distinct()
 
 
 def actual_vs_forecast_full(w: Warehouse) -> DataFrame:

@@ -23,7 +23,6 @@ from salesmart.operators.relational import (
     rows_at_extremes,
     rows_at_max,
     rows_vs_aggregate,
-    sorted_string_agg,
     top_k,
 )
 
@@ -98,31 +97,47 @@ def rating_stats(movies: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------ cast lists
+def _sorted_list_by_folded(credits: DataFrame, key: str, value: str, sep: str, key_out: str,
+                           value_out: str, count_out: str | None = None) -> DataFrame:
+    """Per ``key`` folded for case and accents: the sorted ``value`` list joined by ``sep``.
+
+    Two stages keep the large step on the hash path: the credits are grouped
+    by the stored spelling into sorted arrays (map-side partial collection),
+    and only those per-spelling rows are folded, concatenated and re-sorted.
+    NULL values are skipped; a group of only NULLs gives NULL.
+    """
+    aggs = [F.collect_list(value).alias("__vals")]
+    if count_out:
+        aggs.append(F.count(value).alias("__n"))
+    by_spelling = credits.groupBy(key).agg(*aggs)
+    folded_aggs = [F.min(key).alias(key_out), F.flatten(F.collect_list("__vals")).alias("__all")]
+    if count_out:
+        folded_aggs.append(F.sum("__n").cast("bigint").alias(count_out))
+    g = by_spelling.groupBy(folded(key).alias("__k")).agg(*folded_aggs)
+    joined = F.when(F.size("__all") > 0, F.array_join(F.array_sort("__all"), sep))
+    cols = [key_out, joined.alias(value_out)] + ([count_out] if count_out else [])
+    return g.select(*cols)
+
+
 def movie_cast_list(movies: DataFrame, movie_actor: DataFrame, actors: DataFrame, sep: str = " | ") -> DataFrame:
     """Per title (folded), the sorted names of all its credited actors."""
     credits = movie_actor.join(movies.select("movie_id", "title"), "movie_id").join(
         actors.select("actor_id", "name"), "actor_id"
     )
-    g = credits.groupBy(folded("title").alias("__k")).agg(
-        F.min("title").alias("title"), sorted_string_agg("name", sep).alias("actors_name")
-    )
-    return g.select("title", "actors_name")
+    return _sorted_list_by_folded(credits, "title", "name", sep, "title", "actors_name")
 
 
 def actor_filmography(actors: DataFrame, movie_actor: DataFrame, movies: DataFrame, sep: str = " | ") -> DataFrame:
     credits = movie_actor.join(actors.select("actor_id", "name"), "actor_id").join(
         movies.select("movie_id", "title"), "movie_id"
     )
-    g = credits.groupBy(folded("name").alias("__k")).agg(
-        F.min("name").alias("name"), sorted_string_agg("title", sep).alias("movies_name"),
-        F.count("title").alias("movies_count"),
-    )
-    return g.select("name", "movies_name", "movies_count").orderBy(F.col("movies_count").desc())
+    out = _sorted_list_by_folded(credits, "name", "title", sep, "name", "movies_name", "movies_count")
+    return out.orderBy(F.col("movies_count").desc())
 
 
 # ------------------------------------------------------------ filters
 def top_rated_titles(movies: DataFrame, min_rating: float | Decimal = 9) -> DataFrame:
-    hits = movies.where(F.col("imdb_rating") >= F.lit(Decimal(str(min_rating))))
+    hits = movies.where(F.col("imdb_rating") >= F.lit(Decimal(str(min_rating)))).select("title").distinct()
     return hits.groupBy(folded("title").alias("__k")).agg(F.min("title").alias("title")).select("title")
 
 

@@ -59,6 +59,38 @@ def sales_lines(w: Warehouse, fy: int | None = None, where: Column | None = None
     return clean_sales(w.fact_sales_monthly, cond)
 
 
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (file sizes for scans), as used for its own broadcast choice."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
+def dimension_into_lookup(lookup: DataFrame, dim: DataFrame, key: str, fy: int | None) -> DataFrame:
+    """Join a unique-key dimension into a yearly lookup, broadcast only when its size is proven small.
+
+    The dimension key is unique, so the result has at most one row per lookup
+    row, and it holds each dimension row at most once per fiscal year.  Its
+    size is bounded by size(lookup) + years * size(dimension).  When that
+    bound is under the session's broadcast threshold the result is marked for
+    broadcast.  Otherwise (the large-data case) it is left to a shuffle join:
+    Catalyst would otherwise size the join as the product of its inputs and
+    could pick the fact side to broadcast.
+    """
+    combined = lookup.join(dim, key, "inner")
+    threshold = _broadcast_threshold(lookup)
+    if threshold <= 0:
+        return combined
+    base = _estimated_bytes(lookup)
+    if base > threshold:
+        return combined
+    years = 1 if fy is not None else lookup.select("fiscal_year").distinct().count()
+    bound = base + years * _estimated_bytes(dim)
+    return F.broadcast(combined) if bound <= threshold else combined
+
+
 def attach(
     sales: DataFrame,
     w: Warehouse,
@@ -101,7 +133,7 @@ def attach(
         if fy is not None:
             g = g.where(F.col("fiscal_year") == fy)
         if product is not None:
-            g = g.join(w.dim_product.select("product_code", *product), "product_code", "inner")
+            g = dimension_into_lookup(g, w.dim_product.select("product_code", *product), "product_code", fy)
         out = out.join(g, ["product_code", "fiscal_year"], "inner")
     elif product is not None:
         d = w.dim_product.select("product_code", *product)
@@ -112,7 +144,7 @@ def attach(
         if fy is not None:
             r = r.where(F.col("fiscal_year") == fy)
         if customer is not None:
-            r = r.join(w.dim_customer.select("customer_code", *customer), "customer_code", "inner")
+            r = dimension_into_lookup(r, w.dim_customer.select("customer_code", *customer), "customer_code", fy)
         out = out.join(r, ["customer_code", "fiscal_year"], "inner")
     elif customer is not None:
         c = w.dim_customer.select("customer_code", *customer)

@@ -92,3 +92,20 @@ def test_reports_join_customers_after_pre_aggregation(spark, root):
     # per-customer-year partial sums cross the network toward the customer joins.
     hits = [i for i, ln in enumerate(lines) if "Exchange hashpartitioning(customer_code" in ln and "fiscal_year" in ln]
     assert any("HashAggregate(keys=[customer_code" in lines[i + 1] and "partial_sum" in lines[i + 1] for i in hits)
+
+
+def test_combined_lookup_broadcast_only_when_bounded(spark, root):
+    from salesmart.plans.revenue import dimension_into_lookup
+    from salesmart.sources.tables import Warehouse
+
+    w = Warehouse(spark, root)
+    pre = w.fact_pre_invoice_deductions
+    dim = w.dim_customer.select("customer_code", "market")
+    small = dimension_into_lookup(pre, dim, "customer_code", None)
+    assert "ResolvedHint (strategy=broadcast)" in small._jdf.queryExecution().analyzed().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        big = dimension_into_lookup(pre, dim, "customer_code", None)
+        assert "strategy=broadcast" not in big._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

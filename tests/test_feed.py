@@ -44,6 +44,9 @@ def test_upsert_equals_one_pass_and_resumes(spark, scratch):
     assert rows(resumed) == expected_curated()
     # Applying everything again changes nothing.
     assert rows(feed.upsert_feed(full, out)) == expected_curated()
+    # Each invalid row is quarantined exactly once across the stop and resume.
+    quarantined = spark.read.option("basePath", f"{out}/quarantine").parquet(f"{out}/quarantine/b=*")
+    assert quarantined.count() == 4
 
 
 def test_stream_load_survives_restart(spark, scratch):

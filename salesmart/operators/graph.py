@@ -1,13 +1,15 @@
-"""Graph traversal over a bipartite credit table (actor - film).
+"""Graph operators: connected components of an edge list, and distances and
+groups over a bipartite credit table (actor - film).
 
-Both operators expand through films rather than through actor pairs: an
-actor reaches the films it is credited in, a film reaches its actors.  No
-step ever emits all co-star pairs of a film, so a film with a huge cast costs
-one row per credit, not its square.
+The credit operators expand through films rather than through actor pairs: an
+actor reaches the films it is credited in, a film reaches its actors.  No step
+ever emits all co-star pairs of a film, so a film with a huge cast costs one
+row per credit, not its square.
 
-Every iteration is a few joins and aggregates; the state is checkpointed each
-round to cut the lineage (required for long iteration chains, and it makes an
-iteration restartable after an executor loss).
+Iterations are joins and aggregates over tables; the state is checkpointed
+each round, which cuts the lineage and lets a round restart after an executor
+is lost.  Every loop ends when its result no longer changes, not after a fixed
+number of rounds.
 """
 
 from __future__ import annotations
@@ -20,63 +22,77 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bfs_distance(credits: DataFrame, start, node: str = "actor_id", via: str = "movie_id",
-                 max_rounds: int = 10_000) -> DataFrame:
+def component_labels(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Label every node of an edge list with the smallest node of its component.
+
+    ``edges`` holds undirected edges between long ids; nulls and self-loops
+    link nothing.  Returns (node, component) for every node with an edge to
+    another node.
+
+    Alternates two linking steps until the edges form stars around each
+    component's smallest node: every node hands its larger neighbours to its
+    smallest one, then its smaller neighbours.  The rounds grow with the
+    logarithm of the component's size, also for long chains.
+    """
+    u, v = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
+    links = _checkpoint(edges.where(F.col(a) != F.col(b)).select(u, v).distinct())
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        links = both.where("v > u").join(nearest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        nearest = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = _checkpoint(
+            links.join(nearest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(nearest.select("u", F.col("m").alias("v"))).distinct())
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first()
+        if state == seen:
+            break
+        seen = state
+    stars = links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return stars.unionByName(centres)
+
+
+def bfs_distance(credits: DataFrame, start, node: str = "actor_id", via: str = "movie_id") -> DataFrame:
     """Fewest steps from ``start`` to every reachable node (start included, distance 0).
 
-    One step joins the frontier to its films and the films to their nodes;
-    nodes already seen are removed with an anti join.  Stops when the
-    frontier is empty.
+    One step joins the frontier to its films and the films to their nodes.  A
+    film reached in one step has had all its nodes reached by the next, so
+    only the previous step's films and the last two steps' nodes can come up
+    again: a step removes just those and writes just its new nodes.  Stops
+    when a step finds none.
     """
     spark = credits.sparkSession
-    edges = credits.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    edges = _checkpoint(edges)
-    visited = _checkpoint(spark.createDataFrame([(start, 0)], f"{node} bigint, distance int"))
-    frontier = visited.select(node)
-    used_films = spark.createDataFrame([], f"{via} bigint")
-    dist = 0
-    while dist < max_rounds:
-        dist += 1
-        films = frontier.join(edges, node).select(via).distinct().join(used_films, via, "left_anti")
-        films = _checkpoint(films)
-        reached = films.join(edges, via).select(node).distinct()
-        new = _checkpoint(reached.join(visited.select(node), node, "left_anti"))
+    edges = _checkpoint(
+        credits.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct())
+    frontier = spark.createDataFrame([(start,)], f"{node} bigint")
+    before, films = frontier.limit(0), spark.createDataFrame([], f"{via} bigint")
+    levels = [frontier.withColumn("distance", F.lit(0))]
+    while True:
+        films = _checkpoint(edges.join(frontier, node, "left_semi").select(via).distinct().join(films, via, "left_anti"))
+        new = _checkpoint(edges.join(films, via, "left_semi").select(node).distinct()
+                          .join(frontier, node, "left_anti").join(before, node, "left_anti"))
         if new.isEmpty():
             break
-        visited = _checkpoint(visited.unionByName(new.withColumn("distance", F.lit(dist))))
-        used_films = _checkpoint(used_films.unionByName(films))
-        frontier = new
-    return visited
+        levels.append(new.withColumn("distance", F.lit(len(levels))))
+        before, frontier = frontier, new
+    while len(levels) > 1:  # a balanced tree of unions keeps the plan shallow after many steps
+        levels = [x[0].unionByName(x[1]) if len(x) == 2 else x[0]
+                  for x in (levels[i:i + 2] for i in range(0, len(levels), 2))]
+    return levels[0]
 
 
 def connected_components(nodes: DataFrame, credits: DataFrame, node: str = "actor_id",
-                         via: str = "movie_id", max_rounds: int = 10_000) -> DataFrame:
+                         via: str = "movie_id") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Min-label propagation through the films: each film takes the smallest
-    label of its nodes, each node the smallest label of its films (and its
-    own).  Repeats until no label changes.  Nodes without edges keep their
-    own id.
+    Each film links its nodes to its smallest one, so a film adds one edge
+    per credit.  Nodes without links keep their own id.
     """
-    edges = _checkpoint(
-        credits.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    )
-    labels = _checkpoint(
-        nodes.select(node).unionByName(edges.select(node)).distinct().withColumn("group_id", F.col(node))
-    )
-    rounds = 0
-    while rounds < max_rounds:
-        rounds += 1
-        film_label = edges.join(labels, node).groupBy(via).agg(F.min("group_id").alias("film_label"))
-        node_best = edges.join(film_label, via).groupBy(node).agg(F.min("film_label").alias("best"))
-        updated = labels.join(node_best, node, "left").select(
-            node,
-            F.least(F.col("group_id"), F.coalesce(F.col("best"), F.col("group_id"))).alias("group_id"),
-            (F.col("best") < F.col("group_id")).alias("__changed"),
-        )
-        updated = _checkpoint(updated)
-        changed = not updated.where(F.col("__changed")).isEmpty()
-        labels = updated.drop("__changed")
-        if not changed:
-            break
-    return labels
+    known = credits.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull())
+    first = known.groupBy(via).agg(F.min(node).alias("b"))
+    labels = component_labels(known.join(first, via).select(F.col(node).alias("a"), "b"))
+    every = nodes.select(node).unionByName(known.select(node)).distinct()
+    return every.join(labels.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("group_id"))

@@ -91,7 +91,7 @@ class PieceEncoder:
     reach ``most`` pieces.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, slots: int = 1 << 22, most: int = 3_000_000):
+    def __init__(self, tokenizer_file: str, end_id: int, slots: int = 1 << 21, most: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.llm.keyfilter import key_bitmap, may_hold
 from salesmart.llm.staging import staged
 from salesmart.llm.textbatch import mix, sliced, span_hashes, windows
 
 WINDOW = 10
-FILTER_BITS = 24  # the bitmap of looked-for pairs takes 2 MB, however many items there are
 WORD_BYTES = np.array([48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123 or b >= 128 for b in range(256)])
 _U = np.uint64
 
@@ -65,22 +65,6 @@ def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     names=["item_id", "window", "length", "offset", "key"])
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """A bitmap of the keys' low bits, of fixed size."""
-    place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1) + 1
-    parts = (keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect())
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for p in parts:
-        bits[(p.bucket - 1) * 4096:p.bucket * 4096] = np.frombuffer(p.bits, np.uint8)
-    return bits
-
-
-def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    low = keys & _U((1 << FILTER_BITS) - 1)
-    return (bits[(low >> _U(3)).astype(np.int64)] >> (low & _U(7)).astype(np.uint8)) & 1 == 1
-
-
 def _frequencies(bits: np.ndarray, lengths: list[int]) -> Callable:
     """Counts of the looked-for pairs, summed over each task's documents before they are sent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +74,7 @@ def _frequencies(bits: np.ndarray, lengths: list[int]) -> Callable:
                 words, ranges = _words(texts)
                 for length in lengths:
                     found, _ = _marks(words, ranges, length)
-                    own, n = np.unique(found[_passes(bits, found)], return_counts=True)
+                    own, n = np.unique(found[may_hold(bits, found)], return_counts=True)
                     keys, back = np.unique(np.concatenate((keys, own)), return_inverse=True)
                     counts = np.bincount(back, np.concatenate((counts, n)), len(keys)).astype(np.int64)
                 if len(keys) > 1_000_000:
@@ -114,7 +98,7 @@ def _places(bits: np.ndarray, lengths: list[int]) -> Callable:
                 parts = []
                 for length in lengths:
                     keys, at = _marks(words, ranges, length)
-                    chosen = _passes(bits, keys)
+                    chosen = may_hold(bits, keys)
                     keys, at = keys[chosen], at[chosen]
                     stretch, first = windows(words, ranges, length)
                     every = np.zeros(len(words) + 1, _U)
@@ -157,7 +141,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                        F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    counted = (rows.select("text").mapInArrow(_frequencies(_bitmap(pairs), lengths), "key long, n long")
+    counted = (rows.select("text").mapInArrow(_frequencies(key_bitmap(pairs, "key"), lengths), "key long, n long")
                .groupBy("key").agg(F.sum("n").alias("n")))
     rarest = staged(
         pairs.select("window", "length", "offset", "key").distinct().join(counted, "key", "left")
@@ -167,7 +151,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_
     place = T.StructType([T.StructField("key", T.LongType()), T.StructField("at", T.LongType()),
                           T.StructField("around", T.ArrayType(T.LongType()))])
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField("n_words", T.LongType()), T.StructField("places", T.ArrayType(place))])
-    found = staged(rows.mapInArrow(_places(_bitmap(rarest), lengths), schema), "document-places")
+    found = staged(rows.mapInArrow(_places(key_bitmap(rarest, "key"), lengths), schema), "document-places")
 
     hits = staged(
         found.select("row", F.explode("places").alias("place")).select("row", "place.*").join(rarest, "key")

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.llm.keyfilter import key_bitmap, may_hold
 from salesmart.llm.staging import staged
-from salesmart.llm.textbatch import ASCII_SPACE, mix, shingles, sliced, span_hashes
+from salesmart.llm.textbatch import ASCII_SPACE, Texts, mix, shingles, sliced, span_hashes
 from salesmart.operators.graph import component_labels
 
 BANDS, ROWS = 40, 6  # a pair of similarity 0.8 misses every band once in 190,000 times
@@ -61,12 +62,16 @@ def _signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return bands, sketch
 
 
+def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    starts, ends, ranges = texts.spans(~ASCII_SPACE)
+    return shingles(span_hashes(texts.prefix(fold_case=True), starts, ends), ranges, width)
+
+
 def _features(text: str, width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in sliced(batch, text):
-                starts, ends, ranges = texts.spans(~ASCII_SPACE)
-                values, offsets = shingles(span_hashes(texts.prefix(fold_case=True), starts, ends), ranges, width)
+                values, offsets = _shingle_sets(texts, width)
                 size = np.diff(offsets)
                 full = np.flatnonzero(size)
                 bands = np.zeros((len(size), BANDS), _U)
@@ -76,14 +81,12 @@ def _features(text: str, width: int) -> Callable:
                     bands[full], sketch[full] = _signatures(values, np.append(offsets[:-1][full], len(values)))
                     for i in range(2):
                         sums[i][full] = np.add.reduceat(mix(values + _U(i * 77_777 + 1)), offsets[:-1][full])
-                raw = values.tobytes()
                 kept = [c for c in rows.schema.names if c != text]
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(rows.schema.get_field_index(c)) for c in kept),
                      pa.array(size, pa.int64()), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                     _lists(bands, size > 0), _lists(sketch, size > 0),
-                     pa.array([raw[8 * a:8 * b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                    names=[*kept, "n_shingles", "set_a", "set_b", "bands", "sketch", "shingles"])
+                     _lists(bands, size > 0), _lists(sketch, size > 0)],
+                    names=[*kept, "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
     return run
 
@@ -94,12 +97,33 @@ def _lists(values: np.ndarray, some: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values[some].ravel().view(np.int64)))
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size of the intersection of two sorted sets in each row."""
-    for batch in batches:
-        left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-        n = [len(np.intersect1d(np.frombuffer(x, _U), np.frombuffer(y, _U), assume_unique=True)) for x, y in zip(left, right)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(n, pa.int64())], names=["a", "b", "shared"])
+def _sets(bits: np.ndarray, width: int) -> Callable:
+    """The shingle sets of rows whose key a bitmap may hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(batch.schema.get_field_index("key")).to_numpy()
+            for rows, texts in sliced(batch.filter(pa.array(may_hold(bits, keys))), "text"):
+                values, offsets = _shingle_sets(texts, width)
+                raw = values.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), rows.column(1), pa.array([raw[8 * a:8 * b] for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
+                    names=["doc_id", "text_hash", "shingles"])
+
+    return run
+
+
+def _similar(percent: int) -> Callable:
+    """Pass only pairs (a, b) whose full sets reach the similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ok = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                ok.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
+
+    return run
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -119,13 +143,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                        F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     schema = T.StructType([*rows.schema.fields[:-1], *(T.StructField(c, T.LongType()) for c in ("n_shingles", "set_a", "set_b")),
-                           *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("bands", "sketch")),
-                           T.StructField("shingles", T.BinaryType())])
-    found = staged(rows.mapInArrow(_features("text", shingle_words), schema), "shingle-sets")
+                           *(T.StructField(c, T.ArrayType(T.LongType())) for c in ("bands", "sketch"))])
+    found = staged(rows.mapInArrow(_features("text", shingle_words), schema), "signatures")
 
     equal = found.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("row").alias("node"))
     same = found.select("row", "set_a", "set_b", "n_shingles").join(equal, ["set_a", "set_b", "n_shingles"]).select("row", "node")
-    links = _similar_sets(found.join(equal.select(F.col("node").alias("row")), "row", "left_semi"), percent)
+    nodes = staged(found.drop("set_a", "set_b").join(equal.select(F.col("node").alias("row")), "row", "left_semi"), "distinct-sets")
+
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        """Full sets of the chosen nodes, taken from the texts again: most documents never need theirs."""
+        key = F.xxhash64("doc_id", "text_hash").alias("key")
+        wanted = staged(nodes.join(chosen, "row", "left_semi").select("row", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), key), "candidates")
+        texts = rows.select("doc_id", "text_hash", key, "text")
+        schema = T.StructType([*texts.schema.fields[:2], T.StructField("shingles", T.BinaryType())])
+        return staged(texts.mapInArrow(_sets(key_bitmap(wanted, "key"), shingle_words), schema)
+                      .join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+                      .select("row", "shingles"), "candidate-sets")
+
+    links = _similar_sets(nodes, sets_of, percent)
     labels = component_labels(links)
     groups = same.join(labels, "node", "left").select("row", F.coalesce("component", "node").alias("component"))
 
@@ -137,10 +172,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         (F.col("row") == F.col("first.row")).alias("kept"))
 
 
-def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between rows of distinct sets that join all similar ones into groups."""
+def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) between rows of distinct sets that join all similar ones into groups.
+
+    ``nodes`` has bands and sketches; ``sets_of`` gives the full sets of some
+    of them, and is asked for those that share a bucket with another.
+    """
     limit = _sketch_limit(percent)
-    sketches = sets.select("row", "n_shingles", "sketch")
+    sketches = nodes.select("row", "n_shingles", "sketch")
 
     def likely(pairs: DataFrame) -> DataFrame:
         """Drop pairs that sizes or sketches rule out."""
@@ -149,26 +188,23 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
         return pairs.join(a, "a").join(b, "b").where(_alike(limit, percent)).select("a", "b")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        a = sets.select(F.col("row").alias("a"), F.col("n_shingles").alias("n_a"), F.col("shingles").alias("set_a"))
-        b = sets.select(F.col("row").alias("b"), F.col("n_shingles").alias("n_b"), F.col("shingles").alias("set_b"))
-        shared = (pairs.join(a.drop("n_a"), "a").join(b.drop("n_b"), "b").select("a", "b", "set_a", "set_b")
-                  .mapInArrow(_shared, "a long, b long, shared long"))
-        return (shared.join(sketches.select(F.col("row").alias("a"), F.col("n_shingles").alias("n_a")), "a")
-                .join(sketches.select(F.col("row").alias("b"), F.col("n_shingles").alias("n_b")), "b")
-                .where(F.col("shared") * 100 >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
-
-    members = sets.select("row", F.explode("bands").alias("bucket"))
+        pairs = staged(pairs, "likely-pairs")  # its true size lets Spark choose how to join
+        return (pairs.join(candidates.toDF("a", "set_a"), "a").join(candidates.toDF("b", "set_b"), "b")
+                .select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a long, b long"))
+
+    members = nodes.select("row", F.explode("bands").alias("bucket"))
     # each bucket draws its own hub: the row whose bits come first after XOR with the bucket's key
     hubs = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.col("row").bitwiseXOR(F.col("bucket"))).alias("hub"))
             .where("n > 1").select("bucket", F.col("hub").bitwiseXOR(F.col("bucket")).alias("hub")))
     shared = staged(members.join(hubs, "bucket"), "shared-buckets")
+    candidates = sets_of(shared.select("row"))
     spokes = staged(likely(shared.where("row != hub").select(F.least("row", "hub").alias("a"), F.greatest("row", "hub").alias("b")).distinct()), "hub-pairs")
 
     # One pair for each document at first: that joins most of a group, and pairs within a group need no check.
     links = staged(confirmed(spokes.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), "links")
     for among in (lambda label: spokes.join(label.toDF("a", "group_a"), "a").join(label.toDF("b", "group_b"), "b")
                   .where("group_a != group_b").select("a", "b"),
-                  lambda label: likely_outside(shared, label, sketches, limit, percent)):
+                  lambda label: _likely_outside(shared, label, sketches, limit, percent)):
         label = sketches.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
             "row", F.coalesce("component", "row").alias("component"))
         links = staged(links.unionByName(confirmed(among(label))), "links")
@@ -182,7 +218,7 @@ def _alike(limit: int, percent: int) -> F.Column:
     return sizes & (differing <= limit)
 
 
-def likely_outside(shared: DataFrame, label: DataFrame, sketches: DataFrame, limit: int, percent: int) -> DataFrame:
+def _likely_outside(shared: DataFrame, label: DataFrame, sketches: DataFrame, limit: int, percent: int) -> DataFrame:
     """Candidates that share a bucket but not a group, where hubs didn't decide it.
 
     Members of the hub's group are already joined; each other member is held

@@ -8,9 +8,10 @@ false candidates are dropped without reading their sets.  The rest are
 confirmed on the full sets, and confirmed links are closed into groups.
 
 Large groups never become all their pairs.  Documents with equal sets count
-once.  In every bucket of a band, members are first compared with one hub;
-once most have joined one group, only members still outside it are compared
-with the others.  No candidate between different groups is left out.
+once.  Each document is first compared with the leading one of its buckets,
+that which shares most buckets with others; once most have joined one group,
+only members still outside it are compared with the rest of their buckets.
+No candidate between different groups is left out.
 """
 
 from __future__ import annotations
@@ -37,11 +38,11 @@ def _sketch_limit(percent: int) -> int:
     """Most differing sketch bits for which a pair may still reach the similarity.
 
     The samples of two sets of similarity J differ in 2k(1-J) values on
-    average, which flip n/2 (1 - exp(-2d/n)) of n bits.  Five standard
-    deviations of the samples are allowed for.
+    average, which flip n/2 (1 - exp(-2d/n)) of n bits.  Four and a half
+    standard deviations of the samples are allowed for.
     """
     k, n, j = BANDS * ROWS, 64 * SKETCH_WORDS, percent / 100
-    low = max(0.0, j - 5 * (j * (1 - j) / k) ** 0.5 - 0.02)
+    low = max(0.0, j - 4.5 * (j * (1 - j) / k) ** 0.5)
     return int(n / 2 * (1 - np.exp(-4 * k * (1 - low) / n))) + 1
 
 
@@ -193,22 +194,27 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
                 .select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a long, b long"))
 
     members = nodes.select("row", F.explode("bands").alias("bucket"))
-    # each bucket draws its own hub: the row whose bits come first after XOR with the bucket's key
-    hubs = (members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.col("row").bitwiseXOR(F.col("bucket"))).alias("hub"))
-            .where("n > 1").select("bucket", F.col("hub").bitwiseXOR(F.col("bucket")).alias("hub")))
-    shared = staged(members.join(hubs, "bucket"), "shared-buckets")
+    shared = staged(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"), "shared-buckets")
     candidates = sets_of(shared.select("row"))
-    spokes = staged(likely(shared.where("row != hub").select(F.least("row", "hub").alias("a"), F.greatest("row", "hub").alias("b")).distinct()), "hub-pairs")
-
-    # One pair for each document at first: that joins most of a group, and pairs within a group need no check.
-    links = staged(confirmed(spokes.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")), "links")
-    for among in (lambda label: spokes.join(label.toDF("a", "group_a"), "a").join(label.toDF("b", "group_b"), "b")
-                  .where("group_a != group_b").select("a", "b"),
-                  lambda label: _likely_outside(shared, label, sketches, limit, percent)):
-        label = sketches.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
-            "row", F.coalesce("component", "row").alias("component"))
-        links = staged(links.unionByName(confirmed(among(label))), "links")
-    return links
+    # Copies of one text are often closer to it than to each other.  It shares more buckets than they do, so it leads them.
+    central = shared.groupBy("row").agg(F.sum("n").alias("weight"))
+    hubs = shared.join(central, "row").groupBy("bucket").agg(F.max(F.struct("weight", F.col("row").alias("hub"))).alias("first"))
+    spokes = staged(shared.select("bucket", "row").join(hubs, "bucket").where("row != first.hub").select("row", "first").distinct(), "hubs")
+
+    links = spokes.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
+    for _ in range(2):  # each document with the leading one of those outside its group
+        label = _labelled(nodes, links)
+        pairs = (spokes.withColumn("b", F.col("first.hub")).join(label.toDF("row", "group_a"), "row").join(label.toDF("b", "group_b"), "b")
+                 .where("group_a != group_b").groupBy("row").agg(F.max("first").alias("first")))
+        links = staged(links.unionByName(confirmed(likely(pairs.select(F.col("row").alias("a"), F.col("first.hub").alias("b"))))), "links")
+    outside = _likely_outside(shared.join(hubs.select("bucket", F.col("first.hub").alias("hub")), "bucket"), _labelled(nodes, links), sketches, limit, percent)
+    return links.unionByName(confirmed(outside))
+
+
+def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Every node with its group under the links so far."""
+    return nodes.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
+        "row", F.coalesce("component", "row").alias("component"))
 
 
 def _alike(limit: int, percent: int) -> F.Column:

@@ -4,8 +4,8 @@
     python -m salesmart run top_markets_net_sales --root /data/warehouse \\
         --param fiscal_year=2021 --param n=5 [--output /data/out/top_markets]
 
-Parameters are passed as name=value; values are read as JSON when they
-parse (numbers, lists, null), otherwise as text.  Without --output the first
+Parameters are passed as name=value and read as the type that the job
+declares: text, a date (2024-06-30), or else JSON; null where it may be None.  Without --output the first
 rows are printed; with it the result is written as parquet to a new folder
 (the run fails if the folder exists).
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+from datetime import date
 
 from salesmart.jobs import catalogue, feed, models, sales
 
@@ -30,11 +31,16 @@ def jobs() -> dict:
     return out
 
 
-def _value(text: str):
-    try:
-        return json.loads(text)
-    except ValueError:
+def _value(text: str, kind: str):
+    """Convert a parameter's text by the job's annotation for it."""
+    kinds = [k.strip() for k in kind.split("|")]
+    if "None" in kinds and text == "null":
+        return None
+    if "str" in kinds:
         return text
+    if "date" in kinds:
+        return date.fromisoformat(text)
+    return json.loads(text)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -61,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     params = {}
     for item in args.param:
         key, _, text = item.partition("=")
-        params[key] = _value(text)
+        params[key] = _value(text, str(inspect.signature(registry[args.job]).parameters[key].annotation))
     spark = SparkSession.builder.appName(f"salesmart-{args.job}").getOrCreate()
     df = registry[args.job](spark, args.root, **params)
     if args.output:

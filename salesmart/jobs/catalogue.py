@@ -218,7 +218,8 @@ def _new_version(spark: SparkSession, df: DataFrame, name: str, out_dir: str | N
 def movie_insert(spark: SparkSession, root: str, rows: tuple[dict, ...] | None = None,
                  out_dir: str | None = None) -> DataFrame:
     """Adds films given title, industry and language, generating ids; writes a new catalogue version."""
-    rows = rows or ({"title": "Northern Tide 2", "industry": "Westcoast", "language_id": 2},)
+    if rows is None:
+        rows = ({"title": "Northern Tide 2", "industry": "Westcoast", "language_id": 2},)
     df = changes.insert_rows(_w(spark, root).movies, list(rows), "movie_id")
     return _new_version(spark, df, "movies", out_dir)
 

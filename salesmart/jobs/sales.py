@@ -14,7 +14,7 @@ from salesmart.sources.tables import Warehouse
 def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, partition_by=None) -> DataFrame:
     table = SnapshotTable(spark, out_dir or new_output_dir(spark, name))
     table.write(df, partition_by=partition_by)
-    return table.read().select(*df.columns)
+    return table.read(df.schema).select(*df.columns)
 
 
 def _stored(spark: SparkSession, net_sales_dir: str | None) -> DataFrame | None:
@@ -211,6 +211,16 @@ def forecast_bias_by_division(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_bias_by_division(Warehouse(spark, root))
 
 
+def return_rate_by_division(spark: SparkSession, root: str) -> DataFrame:
+    """Units returned against units sold per product division and fiscal year."""
+    return reports.return_rate_by_division(Warehouse(spark, root))
+
+
+def sales_correction_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much later corrections changed each sales month's units from what was first reported."""
+    return reports.sales_correction_impact(Warehouse(spark, root))
+
+
 def net_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Net sales per sales channel, platform and fiscal year."""
     return reports.net_sales_by_channel(Warehouse(spark, root))

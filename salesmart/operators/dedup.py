@@ -26,6 +26,12 @@ def _recency(ts: str, qty: str) -> Column:
     return micros * F.lit(_QTY_SPAN) + shifted
 
 
+def first_version(ts: str, qty: str) -> Column:
+    """Orders a key's versions from the earliest; at the same instant the largest quantity comes first."""
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    return micros * F.lit(_QTY_SPAN) - F.col(qty).cast("decimal(38,0)")
+
+
 def latest_per_key(
     df: DataFrame,
     key: list[str],

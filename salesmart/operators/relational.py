@@ -9,6 +9,7 @@ partition).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -158,26 +159,10 @@ def count_per_parent(parent: DataFrame, child: DataFrame, key: str, name: str =
 
 # ---------------------------------------------------------------- predicates
 def in_csv(c: Column | str, csv: str) -> Column:
-    """``c`` (as decimal text) equals one of the comma-separated tokens exactly.
+    """A whole-number column equals one of the comma-separated tokens, written exactly as it prints.
 
-    Tokens are not trimmed; empty tokens match nothing.  For a literal list the
-    test is rewritten as ``isin`` so it reaches the parquet scan.
+    Tokens are not trimmed; those that aren't plain whole numbers match
+    nothing.  The column is compared as a number, so the filter reaches the
+    parquet scan.
     """
-    tokens = [t for t in csv.split(",") if t != ""]
-    return _c(c).cast("string").isin(tokens)
-
-
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Positional union without duplicates; NULLs compare equal."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.union(d)
-    return out.distinct()
-
-
-def nonnull(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        x = F.col(c).isNotNull()
-        cond = x if cond is None else cond & x
-    return df.where(cond) if cond is not None else df
+    return _c(c).isin([int(t) for t in csv.split(",") if re.fullmatch(r"0|-?[1-9][0-9]{0,17}", t)])

@@ -132,7 +132,7 @@ def actor_filmography(actors: DataFrame, movie_actor: DataFrame, movies: DataFra
         movies.select("movie_id", "title"), "movie_id"
     )
     out = _sorted_list_by_folded(credits, "name", "title", sep, "name", "movies_name", "movies_count")
-    return out.orderBy(F.col("movies_count").desc())
+    return out.orderBy(F.col("movies_count").desc(), "name")
 
 
 # ------------------------------------------------------------ filters
@@ -176,7 +176,7 @@ def movies_at_rating_extremes(movies: DataFrame) -> DataFrame:
 
 def movies_first_last_year(movies: DataFrame) -> DataFrame:
     return rows_at_extremes(movies, "release_year").select("movie_id", "title", "release_year").orderBy(
-        F.col("release_year").desc()
+        F.col("release_year").desc(), "movie_id"
     )
 
 
@@ -227,12 +227,13 @@ def movies_in_language(movies: DataFrame, languages: DataFrame, language: str) -
 def actor_credits(movie_actor: DataFrame, actors: DataFrame) -> DataFrame:
     counts = movie_actor.groupBy("actor_id").agg(F.count(F.lit(1)).alias("cnt"))
     return counts.join(actors.select("actor_id", "name"), "actor_id").select("actor_id", "name", "cnt").orderBy(
-        F.col("cnt").desc()
+        F.col("cnt").desc(), "actor_id"
     )
 
 
 def actor_credit_counts(actors: DataFrame, movie_actor: DataFrame) -> DataFrame:
-    return count_per_parent(actors.select("actor_id", "name"), movie_actor, "actor_id").orderBy(F.col("cnt").desc())
+    return count_per_parent(actors.select("actor_id", "name"), movie_actor, "actor_id").orderBy(
+        F.col("cnt").desc(), "actor_id")
 
 
 def actor_credit_count(movie_actor: DataFrame, actor_id: int) -> DataFrame:
@@ -294,7 +295,7 @@ def with_age(actors: DataFrame, as_of: date) -> DataFrame:
 
 
 def actor_ages(actors: DataFrame, as_of: date) -> DataFrame:
-    return with_age(actors, as_of).orderBy(F.col("age").desc())
+    return with_age(actors, as_of).orderBy(F.col("age").desc(), "actor_id")
 
 
 def actor_age_band(actors: DataFrame, as_of: date, lo: int = 65, hi: int = 85) -> DataFrame:

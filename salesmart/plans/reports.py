@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.fiscal import fiscal_quarter, in_fiscal_quarter, in_fiscal_year
 from salesmart.functions.money import millions_2dp, ratio, round_2dp
 from salesmart.functions.text import fold_groups, folded, text_equals
+from salesmart.operators.dedup import first_version, latest_per_key
 from salesmart.operators.relational import (
     dense_rank_top_n,
     in_csv,
@@ -26,6 +27,7 @@ from salesmart.operators.relational import (
     top_k,
 )
 from salesmart.plans.revenue import attach, clean_sales, customer_year_totals, sales_lines, with_measures
+from salesmart.sources.schemas import SALES_KEY
 from salesmart.sources.tables import Warehouse
 
 
@@ -40,7 +42,7 @@ def customer_sales(w: Warehouse, customer_code: int, fy: int, quarter: str | Non
     cond = F.col("customer_code") == F.lit(customer_code).cast("bigint")
     cond = cond & (in_fiscal_quarter("date", fy, quarter) if quarter else in_fiscal_year("date", fy))
     s = clean_sales(w.fact_sales_monthly, cond)
-    return s.select("date", "product_code", "customer_code", "sold_quantity", "loaded_at").orderBy("date")
+    return s.select("date", "product_code", "customer_code", "sold_quantity", "loaded_at").orderBy("date", "product_code")
 
 
 def customer_product_sales(w: Warehouse, customer_code: int, fy: int) -> DataFrame:
@@ -48,7 +50,7 @@ def customer_product_sales(w: Warehouse, customer_code: int, fy: int) -> DataFra
     s = attach(sales_lines(w, fy, cond), w, product=["product", "variant"], price=True, fy=fy)
     s = with_measures(s, "gross_price_total")
     return s.select("date", "product_code", "product", "variant", "sold_quantity", "gross_price",
-                    "gross_price_total").orderBy("date")
+                    "gross_price_total").orderBy("date", "product_code")
 
 
 def yearly_gross_sales(w: Warehouse, customer_code: int) -> DataFrame:
@@ -71,9 +73,9 @@ def monthly_gross_sales(w: Warehouse, customer_codes: str) -> DataFrame:
 
 def market_quantity(w: Warehouse, market: str, fy: int) -> DataFrame:
     """Units sold in one market in one fiscal year; no row when nothing was sold."""
-    per_customer = sales_lines(w, fy).groupBy("customer_code").agg(F.sum("sold_quantity").alias("q"))
-    s = per_customer.join(w.dim_customer.select("customer_code", "market"), "customer_code", "inner")
-    s = s.where(text_equals("market", market))
+    there = w.dim_customer.select("customer_code", "market").where(text_equals("market", market))
+    per_customer = sales_lines(w.of_customers(there), fy).groupBy("customer_code").agg(F.sum("sold_quantity").alias("q"))
+    s = per_customer.join(there, "customer_code", "inner")
     by_spelling = s.groupBy("market").agg(F.sum("q").alias("total_qty"))
     return fold_groups(by_spelling, ["market"], [], {"total_qty": F.sum("total_qty").cast("bigint")})
 
@@ -115,6 +117,7 @@ def top_markets_net_sales(w: Warehouse, fy: int, n: int = 5, stored: DataFrame |
 
 def top_customers_in_market(w: Warehouse, market: str, fy: int, n: int = 3,
                             stored: DataFrame | None = None) -> DataFrame:
+    w = w.of_customers(w.dim_customer.where(text_equals("market", market)))
     s = _net(w, fy, ["customer", "market"], stored).where(text_equals("market", market))
     by_spelling = s.groupBy("customer").agg(F.sum("net_sales").alias("net_sales"))
     grouped = fold_groups(by_spelling, ["customer"], [], {"net_sales": F.sum("net_sales")})
@@ -202,13 +205,41 @@ def net_sales_by_channel(w: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------ gross and volume reports
 def top_products_per_division(w: Warehouse, fy: int, n: int = 3) -> DataFrame:
-    s = attach(sales_lines(w, fy), w, product=["division", "product"])
-    by_spelling = s.groupBy("division", "product").agg(F.sum("sold_quantity").alias("total_qty"))
+    per_code = sales_lines(w, fy).groupBy("product_code").agg(F.sum("sold_quantity").alias("sold"))
+    s = per_code.join(w.dim_product.select("product_code", "division", "product"), "product_code")
+    by_spelling = s.groupBy("division", "product").agg(F.sum("sold").alias("total_qty"))
     folded_rows = fold_groups(by_spelling, ["division", "product"], [], {"total_qty": F.sum("total_qty").cast("bigint")})
     ranked = dense_rank_top_n(folded_rows, [folded("division")], "total_qty", n)
     return ranked.withColumn("d_rank", F.col("d_rank").cast("int"))
 
 
+def return_rate_by_division(w: Warehouse) -> DataFrame:
+    """Units returned (negative quantities) against units sold, per division and fiscal year.
+
+    Returns count in the year of their own date; the rate is NULL if nothing was sold.
+    """
+    q = F.col("sold_quantity").cast("bigint")
+    per_code = sales_lines(w).groupBy("product_code", "fiscal_year").agg(
+        F.sum(F.greatest(q, F.lit(0))).alias("sold"), F.sum(F.greatest(-q, F.lit(0))).alias("returned"))
+    by_spelling = (per_code.join(w.dim_product.select("product_code", "division"), "product_code")
+                   .groupBy("division", "fiscal_year").agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned")))
+    out = fold_groups(by_spelling, ["division"], ["fiscal_year"], {"sold_quantity": F.sum("sold"), "returned_quantity": F.sum("returned")})
+    return out.select("division", "fiscal_year", "sold_quantity", "returned_quantity",
+                      F.try_divide(F.col("returned_quantity") * 100.0, F.col("sold_quantity")).alias("return_rate_pct"))
+
+
+def sales_correction_impact(w: Warehouse) -> DataFrame:
+    """Per sales month, units as first reported against units after all corrections."""
+    rows = w.fact_sales_monthly.where(F.col("sold_quantity").isNotNull())
+    final = latest_per_key(rows, SALES_KEY).select(*SALES_KEY, F.col("sold_quantity").alias("final"))
+    earliest = rows.groupBy(*SALES_KEY).agg(F.min_by("sold_quantity", first_version("loaded_at", "sold_quantity")).alias("first"))
+    both = final.join(earliest, SALES_KEY)
+    return both.groupBy("date").agg(
+        F.count("*").alias("sales_count"), F.count_if(F.col("final") != F.col("first")).alias("corrected_count"),
+        F.sum("first").alias("first_quantity"), F.sum("final").alias("final_quantity"),
+    ).withColumn("quantity_change", F.col("final_quantity") - F.col("first_quantity"))
+
+
 def _product_year_qty(w: Warehouse) -> DataFrame:
     """Units per (product_code, fiscal_year), aggregated before the price join."""
     return sales_lines(w).groupBy("product_code", "fiscal_year").agg(F.sum("sold_quantity").cast("bigint").alias("total_qty"))

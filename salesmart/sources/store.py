@@ -10,6 +10,8 @@ no job ever writes over the version it reads:
   touched, into ``b=<n>/<col>=<value>``.  The current table takes, per
   partition value, the newest committed batch that wrote it.  The newest
   committed batch number doubles as the resume point of a stopped run.
+  Replaced copies stay on disk, so read such a table through ``read``, not
+  by its folder.
 
 Listing uses the Hadoop FileSystem of the path, so the same code works on
 local disk, HDFS or an object store.
@@ -17,6 +19,8 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -57,6 +61,28 @@ def _numbered(names: list[str], prefix: str) -> list[int]:
     return sorted(out)
 
 
+def committed_runs(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Folders of numbered writes that finished, by number."""
+    out = {}
+    for name in sorted(list_dirs(spark, folder)):
+        number = name[2:].split("-")[0]
+        if name.startswith("b=") and number.isdigit() and _committed(spark, f"{folder}/{name}"):
+            out[int(number)] = f"{folder}/{name}"
+    return out
+
+
+def write_run(df: DataFrame, folder: str, number: int) -> None:
+    """Write ``df`` once under a number.
+
+    Does nothing if a write with that number finished; what a killed attempt
+    left behind stays unread, and the next attempt takes a new folder.
+    """
+    spark = df.sparkSession
+    if number in committed_runs(spark, folder):
+        return
+    df.write.mode("errorifexists").parquet(f"{folder}/b={number:06d}-{uuid.uuid4().hex[:8]}")
+
+
 class SnapshotTable:
     """A table whose every write is a full new version."""
 
@@ -154,15 +180,11 @@ class BatchPartitionedTable:
         while exists(self.spark, target):
             attempt += 1
             target = f"{self.path}/retry{attempt}/b={batch:06d}"
-        df.write.mode("errorifexists").partitionBy(self.col).parquet(target)
+        # each partition's rows come together first, or every task would write a file for every partition
+        df.hint("rebalance", self.col).write.mode("errorifexists").partitionBy(self.col).parquet(target)
         self._add_partitions(self._sources, target)
         self._done = sorted(self._done + [batch])
 
-    def touched_values(self) -> list[str]:
-        if self._sources is None:
-            self._scan()
-        return sorted(self._sources)
-
     def read(self, schema: T.StructType, values: list | None = None) -> DataFrame:
         """Current table (or only the given partition values), in one scan.
 

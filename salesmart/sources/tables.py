@@ -37,5 +37,15 @@ class Warehouse:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
+    def of_customers(self, codes: DataFrame) -> Warehouse:
+        """The same warehouse with the sales of some customers only.
+
+        The customer is part of a sale's key, so the filter can come before
+        corrections are resolved.
+        """
+        other = Warehouse(self.spark, self.root)
+        other.fact_sales_monthly = self.fact_sales_monthly.join(codes.select("customer_code"), "customer_code", "left_semi")
+        return other
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

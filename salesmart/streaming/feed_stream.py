@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from salesmart.plans.feed import CURATED_COLUMNS, CURATED_SCHEMA, FEED_COLUMNS, curate, merge_into, split_feed
 from salesmart.plans.revenue import attach, with_measures
 from salesmart.sources.schemas import SALES_KEY, SCHEMAS
-from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, exists, is_dir, list_dirs
+from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, committed_runs, is_dir, write_run
 from salesmart.sources.tables import Warehouse, table_path
 
 DAY_MICROS = 86_400_000_000
@@ -51,23 +51,17 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
     return q
 
 
-def _quarantine(batch_quarantine: DataFrame, out_dir: str, batch_id: int) -> None:
-    path = f"{out_dir}/quarantine/b={batch_id:06d}"
-    if not exists(batch_quarantine.sparkSession, f"{path}/_SUCCESS"):
-        batch_quarantine.write.mode("errorifexists").parquet(path)
-
-
 def stream_load(w: Warehouse, out_dir: str, stream: DataFrame | None = None,
                 available_now: bool = True) -> DataFrame:
-    """Stream the feed into the curated table (partitioned by fiscal_year); returns the table."""
+    """Stream the feed into the curated table (partitioned by sales month); returns the table."""
     spark = w.spark
     stream = stream if stream is not None else read_feed_stream(spark, w.root)
     customers, products = w.dim_customer, w.dim_product
-    table = BatchPartitionedTable(spark, f"{out_dir}/curated", "fiscal_year")
+    table = BatchPartitionedTable(spark, f"{out_dir}/curated", "date")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, quarantine = split_feed(batch, customers, products)
-        _quarantine(quarantine, out_dir, batch_id)
+        write_run(quarantine, f"{out_dir}/quarantine", batch_id)
         merge_into(table, curate(valid), batch_id)
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint", available_now)
@@ -94,8 +88,7 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
     Each micro-batch changes the totals by a delta: for every key the batch
     carries, the net sales of the key's new winning row minus those of the
     row it replaces (a correction therefore replaces the earlier row's
-    contribution).  The work is proportional to the batch, not to the years
-    it touches.  Totals are kept per stored market spelling, one committed
+    contribution).  A batch reads and rewrites the sales months it touches.  Totals are kept per stored market spelling, one committed
     version per batch id, and spellings are folded when read.
 
     Replays are safe: the totals version of a batch is written before the
@@ -108,21 +101,19 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
     spark = w.spark
     stream = stream if stream is not None else read_feed_stream(spark, w.root)
     customers, products = w.dim_customer, w.dim_product
-    curated = BatchPartitionedTable(spark, f"{out_dir}/curated", "fiscal_year")
+    curated = BatchPartitionedTable(spark, f"{out_dir}/curated", "date")
     totals_dir = f"{out_dir}/totals"
 
     def totals_before(batch_id: int) -> DataFrame | None:
-        done = [n for n in _committed_totals(spark, totals_dir) if n < batch_id]
-        if not done:
-            return None
-        return spark.read.schema(MARKET_TOTALS_SCHEMA).parquet(f"{totals_dir}/b={done[-1]:06d}")
+        done = {n: path for n, path in committed_runs(spark, totals_dir).items() if n < batch_id}
+        return spark.read.schema(MARKET_TOTALS_SCHEMA).parquet(done[max(done)]) if done else None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, quarantine = split_feed(batch, customers, products)
-        _quarantine(quarantine, out_dir, batch_id)
+        write_run(quarantine, f"{out_dir}/quarantine", batch_id)
         winners = curate(valid).checkpoint(eager=True)
-        touched = [r[0] for r in winners.select("fiscal_year").distinct().collect()]
-        if batch_id not in _committed_totals(spark, totals_dir):
+        touched = [r[0] for r in winners.select("date").distinct().collect()]
+        if batch_id not in committed_runs(spark, totals_dir):
             keys = winners.select(*SALES_KEY)
             old = curated.read(CURATED_SCHEMA, touched).join(keys, SALES_KEY, "left_semi") if touched else None
             new = winners if old is None else curate(old.select(*FEED_COLUMNS).unionByName(winners.select(*FEED_COLUMNS)))
@@ -134,26 +125,18 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
                 delta = delta.unionByName(prev)
             updated = delta.groupBy("market", "fiscal_year").agg(
                 F.sum("net_sales").cast("decimal(38,10)").alias("net_sales"))
-            updated.write.mode("errorifexists").parquet(f"{totals_dir}/b={batch_id:06d}")
+            write_run(updated, totals_dir, batch_id)
         merge_into(curated, winners, batch_id, touched)
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint", available_now)
-    last = _committed_totals(spark, totals_dir)
-    if not last:
+    done = committed_runs(spark, totals_dir)
+    if not done:
         return spark.createDataFrame([], "market string, fiscal_year int, net_sales decimal(38,2)")
-    current = spark.read.schema(MARKET_TOTALS_SCHEMA).parquet(f"{totals_dir}/b={last[-1]:06d}")
+    current = spark.read.schema(MARKET_TOTALS_SCHEMA).parquet(done[max(done)])
     folded = fold_groups(current, ["market"], ["fiscal_year"], {"net_sales": F.sum("net_sales")})
     return folded.select("market", "fiscal_year", round_2dp(F.col("net_sales")).alias("net_sales"))
 
 
-def _committed_totals(spark: SparkSession, totals_dir: str) -> list[int]:
-    out = []
-    for name in list_dirs(spark, totals_dir):
-        if name.startswith("b=") and name[2:].isdigit() and exists(spark, f"{totals_dir}/{name}/_SUCCESS"):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def lateness_metrics(feed: DataFrame) -> DataFrame:
     """Per sales month: rows, rows more than 30 days late, longest delay in whole days.
 

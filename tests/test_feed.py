@@ -1,9 +1,12 @@
 """Feed loading: one pass, monthly merge with resume, streaming with restart, refresh."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from salesmart.jobs import feed as feed_jobs
+from salesmart.jobs import sales
 from salesmart.plans import feed, refresh, revenue
 from salesmart.sources.schemas import SCHEMAS
 from salesmart.sources.tables import Warehouse
@@ -45,8 +48,51 @@ def test_upsert_equals_one_pass_and_resumes(spark, scratch):
     # Applying everything again changes nothing.
     assert rows(feed.upsert_feed(full, out)) == expected_curated()
     # Each invalid row is quarantined exactly once across the stop and resume.
-    quarantined = spark.read.option("basePath", f"{out}/quarantine").parquet(f"{out}/quarantine/b=*")
-    assert quarantined.count() == 4
+    assert feed.quarantined_rows(spark, out).count() == 4
+
+
+def test_a_month_may_arrive_in_two_parts(spark, scratch):
+    """Rows that join an already loaded month later are merged and refreshed too."""
+    full = Warehouse(spark, write_tables(spark, f"{scratch}/full"))
+    part = Warehouse(spark, write_tables(spark, f"{scratch}/part", [r for r in FEED if r[4] < datetime(2020, 11, 3)]))
+    feed.upsert_feed(part, f"{scratch}/out")
+    assert rows(feed.upsert_feed(full, f"{scratch}/out")) == expected_curated()
+    assert feed.quarantined_rows(spark, f"{scratch}/out").count() == 4
+    refresh.refresh_net_sales(part, f"{scratch}/net")
+    got = refresh.refresh_net_sales(full, f"{scratch}/net")
+    want = revenue.net_sales_lines(full).select(*refresh.REFRESH_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_leftovers_of_killed_writes_do_not_stop_a_restart(spark, scratch):
+    """Folders without a success mark are what a killed write leaves."""
+    w = Warehouse(spark, write_tables(spark, f"{scratch}/in"))
+    for out, folders in (("up", ["quarantine/b=000001", "pending/v=000001", "curated/b=202010000"]),
+                         ("load", ["quarantine/b=000000-dead", "curated/b=000000"]),
+                         ("market", ["quarantine/b=000000-dead", "totals/b=000000-dead", "curated/b=000000"])):
+        for folder in folders:
+            os.makedirs(f"{scratch}/{out}/{folder}")
+    assert rows(feed.upsert_feed(w, f"{scratch}/up")) == expected_curated()
+    assert rows(feed_stream.stream_load(w, f"{scratch}/load")) == expected_curated()
+    assert feed_stream.stream_market_net_sales(w, f"{scratch}/market").count() > 0
+
+
+def test_empty_feed_gives_empty_tables(spark, scratch):
+    root = write_tables(spark, f"{scratch}/in", [])
+    for job in (sales.net_sales, sales.gross_sales, sales.actual_vs_forecast_full, feed_jobs.sales_feed_load,
+                feed_jobs.sales_feed_upsert, feed_jobs.net_sales_incremental_refresh):
+        assert job(spark, root, out_dir=f"{scratch}/{job.__name__}").count() == 0, job.__name__
+
+
+def test_returns_and_corrections(spark, scratch):
+    root = write_tables(spark, f"{scratch}/in")
+    got = {(r.division, r.fiscal_year): (r.sold_quantity, r.returned_quantity, r.return_rate_pct)
+           for r in sales.return_rate_by_division(spark, root).collect()}
+    # Storage 2021 has one row of an unknown customer (4 units), one of a mid-month date (4) and a return of 2.
+    assert got == {("Peripherals", 2020): (6, 0, 0.0), ("Peripherals", 2021): (34, 0, 0.0), ("Storage", 2021): (8, 2, 25.0)}
+    by_month = {r.date.isoformat(): tuple(r)[1:] for r in sales.sales_correction_impact(spark, root).collect()}
+    assert by_month["2020-09-01"] == (2, 1, 15, 17, 2)  # 5 units corrected to 7
+    assert by_month["2021-01-01"] == (1, 1, 2, 8, 6)
 
 
 def test_stream_load_survives_restart(spark, scratch):

@@ -30,7 +30,8 @@ from salesmart.llm.textbatch import ASCII_SPACE, Texts, mix, shingles, sliced, s
 from salesmart.operators.graph import component_labels
 
 BANDS, ROWS = 40, 6  # a pair of similarity 0.8 misses every band once in 190,000 times
-SKETCH_WORDS = 16  # 1,024 bits
+SAMPLES = 960  # MinHash values in a sketch; the first 240 also form the bands
+SKETCH_WORDS = 32  # 2,048 bits
 _U = np.uint64
 
 
@@ -39,17 +40,19 @@ def _sketch_limit(percent: int) -> int:
 
     The samples of two sets of similarity J differ in 2k(1-J) values on
     average, which flip n/2 (1 - exp(-2d/n)) of n bits.  Four and a half
-    standard deviations of the samples are allowed for.
+    standard deviations are allowed for, of the samples and of the folding.
     """
-    k, n, j = BANDS * ROWS, 64 * SKETCH_WORDS, percent / 100
-    low = max(0.0, j - 4.5 * (j * (1 - j) / k) ** 0.5)
-    return int(n / 2 * (1 - np.exp(-4 * k * (1 - low) / n))) + 1
+    k, n, j = SAMPLES, 64 * SKETCH_WORDS, percent / 100
+    flipped = lambda low: n / 2 * (1 - np.exp(-4 * k * (1 - low) / n))
+    slope = 2 * k * np.exp(-4 * k * (1 - j) / n)  # bits for each unit of similarity
+    spread = (slope**2 * j * (1 - j) / k + n / 4 * (1 - np.exp(-8 * k * (1 - j) / n))) ** 0.5
+    return int(flipped(j) + 4.5 * spread) + 1
 
 
 def _signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Band keys and odd sketches of non-empty sets."""
     rng = np.random.default_rng(7)
-    factors = rng.integers(1, 2**63, BANDS * ROWS, dtype=np.uint64) * _U(2) + _U(1)
+    factors = rng.integers(1, 2**63, SAMPLES, dtype=np.uint64) * _U(2) + _U(1)
     values, starts = mix(values), offsets[:-1]
     bands = np.zeros((len(starts), BANDS), _U)
     sketch = np.zeros((len(starts), SKETCH_WORDS), _U)
@@ -57,7 +60,8 @@ def _signatures(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     for k, factor in enumerate(factors):
         least = mix(np.minimum.reduceat(values * factor, starts) + _U(k))
         band = k // ROWS
-        bands[:, band] = mix(bands[:, band] * _U(0xA24BAED4963EE407) + least)
+        if band < BANDS:
+            bands[:, band] = mix(bands[:, band] * _U(0xA24BAED4963EE407) + least)
         bit = least & _U(64 * SKETCH_WORDS - 1)
         sketch[rows, (bit >> _U(6)).astype(np.int64)] ^= _U(1) << (bit & _U(63))
     return bands, sketch
@@ -207,7 +211,7 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
         pairs = (spokes.withColumn("b", F.col("first.hub")).join(label.toDF("row", "group_a"), "row").join(label.toDF("b", "group_b"), "b")
                  .where("group_a != group_b").groupBy("row").agg(F.max("first").alias("first")))
         links = staged(links.unionByName(confirmed(likely(pairs.select(F.col("row").alias("a"), F.col("first.hub").alias("b"))))), "links")
-    outside = _likely_outside(shared.join(hubs.select("bucket", F.col("first.hub").alias("hub")), "bucket"), _labelled(nodes, links), sketches, limit, percent)
+    outside = _likely_outside(shared.join(hubs.select("bucket", F.col("first.hub").alias("hub")), "bucket"), _labelled(nodes, links), nodes, limit, percent)
     return links.unionByName(confirmed(outside))
 
 
@@ -224,24 +228,27 @@ def _alike(limit: int, percent: int) -> F.Column:
     return sizes & (differing <= limit)
 
 
-def _likely_outside(shared: DataFrame, label: DataFrame, sketches: DataFrame, limit: int, percent: int) -> DataFrame:
+def _likely_outside(shared: DataFrame, label: DataFrame, nodes: DataFrame, limit: int, percent: int) -> DataFrame:
     """Candidates that share a bucket but not a group, where hubs didn't decide it.
 
     Members of the hub's group are already joined; each other member is held
     against the whole bucket.  The sketches are compared inside the join, so
-    only likely pairs become rows.
+    only likely pairs become rows, each in the first bucket that it shares.
     """
     placed = shared.join(label, "row").join(label.toDF("hub", "hub_component"), "hub")
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
     open_members = staged(
-        placed.join(mixed.where("least != most AND n > 2").select("bucket"), "bucket").join(sketches, "row")
-        .select("bucket", "row", "component", "hub_component", "n_shingles", "sketch"), "open-buckets")
+        placed.join(mixed.where("least != most AND n > 2").select("bucket"), "bucket").join(nodes, "row")
+        .select("bucket", "row", "component", "hub_component", "n_shingles", "sketch",
+                F.slice("bands", F.lit(1), F.array_position("bands", F.col("bucket")).cast("int") - 1).alias("earlier")), "open-buckets")
     b = open_members.select("bucket", F.col("row").alias("b"), F.col("component").alias("group_b"), F.col("n_shingles").alias("n_b"),
-                            F.col("sketch").alias("sketch_b"), (F.col("component") == F.col("hub_component")).alias("joined_b"))
+                            F.col("sketch").alias("sketch_b"), F.col("earlier").alias("earlier_b"), (F.col("component") == F.col("hub_component")).alias("joined_b"))
     a = (open_members.where("component != hub_component")
-         .select("bucket", F.col("row").alias("a"), F.col("component").alias("group_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a")))
+         .select("bucket", F.col("row").alias("a"), F.col("component").alias("group_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"),
+                 F.col("earlier").alias("earlier_a")))
     pairs = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("group_a") != F.col("group_b"))
-                   & (F.col("joined_b") | (F.col("a") < F.col("b"))) & _alike(limit, percent))
+                   & (F.col("joined_b") | (F.col("a") < F.col("b"))) & _alike(limit, percent)
+                   & ~F.arrays_overlap("earlier_a", "earlier_b"))
     return pairs.select("a", "b").distinct()
 
 

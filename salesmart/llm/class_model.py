@@ -108,7 +108,8 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 8)
             at = np.arange(classes)
             cell = table[at, at]
             gain += f(cell + right[at] + left[at] + own) - f(cell + right[at]) - f(cell + left[at]) + f(cell)
-            out, into = table.sum(1)[:classes], table.sum(0)[:classes]
+            # totals of the classes, with the word's neighbours counted wherever it goes
+            out, into = (table.sum(1) + left)[:classes], (table.sum(0) + right)[:classes]
             gain -= f(out + right.sum() + own) - f(out) + f(into + left.sum() + own) - f(into)
             new = int(np.argmax(gain))
             if gain[new] <= gain[old] + 1e-9:

@@ -211,10 +211,22 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
         pairs = (spokes.withColumn("b", F.col("first.hub")).join(label.toDF("row", "group_a"), "row").join(label.toDF("b", "group_b"), "b")
                  .where("group_a != group_b").groupBy("row").agg(F.max("first").alias("first")))
         links = staged(links.unionByName(confirmed(likely(pairs.select(F.col("row").alias("a"), F.col("first.hub").alias("b"))))), "links")
-    outside = _likely_outside(shared.join(hubs.select("bucket", F.col("first.hub").alias("hub")), "bucket"), _labelled(nodes, links), nodes, limit, percent)
+    led = shared.join(hubs.select("bucket", F.col("first.hub").alias("hub")), "bucket")
+    # Each document still outside meets one member of the leading group in every bucket, another one each time.
+    placed = _placed(led, _labelled(nodes, links))
+    drawn = (placed.where("component = hub_component").groupBy("bucket")
+             .agg(F.min(F.col("row").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket")).alias("b")))
+    met = placed.where("component != hub_component").select("bucket", F.col("row").alias("a")).join(drawn, "bucket").select("a", "b").distinct()
+    links = staged(links.unionByName(confirmed(likely(met))), "links")
+    outside = _likely_outside(led, _labelled(nodes, links), nodes, limit, percent)
     return links.unionByName(confirmed(outside))
 
 
+def _placed(led: DataFrame, label: DataFrame) -> DataFrame:
+    """Members of buckets with their own group and that of the bucket's leader."""
+    return led.join(label, "row").join(label.toDF("hub", "hub_component"), "hub")
+
+
 def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Every node with its group under the links so far."""
     return nodes.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
@@ -228,14 +240,14 @@ def _alike(limit: int, percent: int) -> F.Column:
     return sizes & (differing <= limit)
 
 
-def _likely_outside(shared: DataFrame, label: DataFrame, nodes: DataFrame, limit: int, percent: int) -> DataFrame:
+def _likely_outside(led: DataFrame, label: DataFrame, nodes: DataFrame, limit: int, percent: int) -> DataFrame:
     """Candidates that share a bucket but not a group, where hubs didn't decide it.
 
     Members of the hub's group are already joined; each other member is held
     against the whole bucket.  The sketches are compared inside the join, so
     only likely pairs become rows, each in the first bucket that it shares.
     """
-    placed = shared.join(label, "row").join(label.toDF("hub", "hub_component"), "hub")
+    placed = _placed(led, label)
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
     open_members = staged(
         placed.join(mixed.where("least != most AND n > 2").select("bucket"), "bucket").join(nodes, "row")

@@ -52,9 +52,13 @@ def test_counts_equal_plain_ones_and_models_take_odd_texts(spark):
 def test_classes_predict_better_than_counts(spark):
     """Two kinds of words in turn: their order is learnt, unseen words and empty texts are scored."""
     turns = [" ".join(w.replace("w", "ab"[i % 2]) for i, w in enumerate(words(200, seed, 30))) for seed in range(40)]
-    model, counted = class_model.fit_class_model(documents(spark, turns), clustered=60, classes=4, frequent=20)
-    rows = {r.doc_id: r for r in class_model.score_texts(documents(spark, [turns[0], None, "never seen"]), model, counted).collect()}
+    model, counted = class_model.fit_class_model(documents(spark, turns), clustered=60, classes=4)
+    scored = documents(spark, [turns[0], None, "never seen"])
+    rows = {r.doc_id: r for r in class_model.score_texts(scored, model, counted).collect()}
     assert rows[0].score > rows[0].base_score + 40 and rows[0].n_known == 201
     assert (rows[1].n_tokens, rows[1].n_known) == (1, 1) and (rows[2].n_tokens, rows[2].n_known) == (3, 1)
+    small = class_model.fit_class_model(documents(spark, turns), clustered=10, classes=4, frequent=20)  # most counts are joined
+    assert {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in class_model.score_texts(scored, *small).collect()} == {
+        i: (r.n_known, round(r.base_score, 6)) for i, r in rows.items()}
     none = documents(spark, turns).limit(0)
     assert class_model.score_texts(none, *class_model.fit_class_model(none)).count() == 0

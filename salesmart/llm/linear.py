@@ -41,13 +41,13 @@ class Rows:
 
     def pack(self) -> list[bytes]:
         """A row's columns and values as bytes, to be gathered from the executors."""
-        both = np.stack([self.columns.astype("<f8"), self.values.astype("<f8")], 1)
+        both = np.stack([self.columns.astype("<f4"), self.values.astype("<f4")], 1)  # exact for columns below 2**24
         return [both[a:b].tobytes() for a, b in zip(self.offsets[:-1], self.offsets[1:])]
 
     @staticmethod
     def unpack(packed: list[bytes]) -> Rows:
-        both = np.frombuffer(b"".join(packed), "<f8").reshape(-1, 2)
-        return Rows(both[:, 0].astype(np.int64), both[:, 1].copy(), np.concatenate(([0], np.cumsum([len(x) // 16 for x in packed]))).astype(np.int64))
+        both = np.frombuffer(b"".join(packed), "<f4").reshape(-1, 2)
+        return Rows(both[:, 0].astype(np.int64), both[:, 1].astype(float), np.concatenate(([0], np.cumsum([len(x) // 8 for x in packed]))).astype(np.int64))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -8,9 +8,10 @@ false candidates are dropped without reading their sets.  The rest are
 confirmed on the full sets, and confirmed links are closed into groups.
 
 Large groups never become all their pairs.  Documents with equal sets count
-once.  Each document is first compared with the leading one of its buckets,
-that which shares most buckets with others; once most have joined one group,
-only members still outside it are compared with the rest of their buckets.
+once.  Each document is compared with the leading one of each of its buckets,
+the hub, which shares most buckets with others.  A document that isn't similar
+to the hub can only be similar to those that differ from the hub in the same
+shingles, so the rest of the bucket is searched by such shared differences.
 No candidate between different groups is left out.
 """
 
@@ -202,35 +203,60 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     candidates = sets_of(shared.select("row"))
     # Copies of one text are often closer to it than to each other.  It shares more buckets than they do, so it leads them.
     central = shared.groupBy("row").agg(F.sum("n").alias("weight"))
-    hubs = shared.join(central, "row").groupBy("bucket").agg(F.max(F.struct("weight", F.col("row").alias("hub"))).alias("first"))
-    spokes = staged(shared.select("bucket", "row").join(hubs, "bucket").where("row != first.hub").select("row", "first").distinct(), "hubs")
-
-    links = spokes.select(F.col("row").alias("a"), F.col("row").alias("b")).limit(0)
-    for _ in range(2):  # each document with the leading one of those outside its group
-        label = _labelled(nodes, links)
-        pairs = (spokes.withColumn("b", F.col("first.hub")).join(label.toDF("row", "group_a"), "row").join(label.toDF("b", "group_b"), "b")
-                 .where("group_a != group_b").groupBy("row").agg(F.max("first").alias("first")))
-        links = staged(links.unionByName(confirmed(likely(pairs.select(F.col("row").alias("a"), F.col("first.hub").alias("b"))))), "links")
-    led = shared.join(hubs.select("bucket", F.col("first.hub").alias("hub")), "bucket")
-    # Each document still outside meets one member of the leading group in every bucket, another one each time.
-    placed = _placed(led, _labelled(nodes, links))
-    drawn = (placed.where("component = hub_component").groupBy("bucket")
-             .agg(F.min(F.col("row").bitwiseXOR(F.col("bucket"))).bitwiseXOR(F.col("bucket")).alias("b")))
-    met = placed.where("component != hub_component").select("bucket", F.col("row").alias("a")).join(drawn, "bucket").select("a", "b").distinct()
-    links = staged(links.unionByName(confirmed(likely(met))), "links")
-    outside = _likely_outside(led, _labelled(nodes, links), nodes, limit, percent)
-    return links.unionByName(confirmed(outside))
-
-
-def _placed(led: DataFrame, label: DataFrame) -> DataFrame:
-    """Members of buckets with their own group and that of the bucket's leader."""
-    return led.join(label, "row").join(label.toDF("hub", "hub_component"), "hub")
-
-
-def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Every node with its group under the links so far."""
-    return nodes.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
+    hubs = shared.join(central, "row").groupBy("bucket").agg(F.max(F.struct("weight", "row"))["row"].alias("hub"))
+    spokes = staged(shared.select("bucket", "row").join(hubs, "bucket").where("row != hub").select("row", "hub").distinct(), "hubs")
+    links = staged(confirmed(likely(spokes.toDF("a", "b"))), "links")
+
+    label = nodes.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
         "row", F.coalesce("component", "row").alias("component"))
+    placed = (spokes.join(label, "row").join(label.toDF("hub", "hub_component"), "hub")
+              .select("hub", "row", "component", (F.col("component") != F.col("hub_component")).alias("outside")))
+    mixed = placed.groupBy("hub").agg(F.max("outside").alias("some"), F.count("*").alias("n")).where("some AND n > 1")
+    members = staged(placed.join(mixed.select("hub"), "hub"), "open-hubs")
+    marks = staged(members.join(candidates.toDF("row", "set"), "row").join(candidates.toDF("hub", "hub_set"), "hub")
+                   .select("hub", "row", "component", "outside", "set", "hub_set")
+                   .mapInArrow(_differences(percent), "hub long, row long, component long, size long, weight long, excess long, seeks array<long>, offers array<long>"), "differences")
+    left = F.col("size") - F.col("place")  # differences from this one on, which bound what two documents may share
+    seeks = marks.select("hub", "row", "component", "size", "excess", F.posexplode("seeks").alias("place", "mark")).select(
+        "hub", "mark", F.col("row").alias("a"), F.col("component").alias("group_a"), left.alias("left_a"), "excess")
+    offers = marks.select("hub", "row", "component", "size", "weight", F.posexplode("offers").alias("place", "mark")).select(
+        "hub", "mark", F.col("row").alias("b"), F.col("component").alias("group_b"), left.alias("left_b"), "weight")
+    met = (seeks.join(offers, ["hub", "mark"])
+           .where((F.col("group_a") != F.col("group_b")) & ((100 + percent) * F.least("left_a", "left_b") >= F.col("excess") + F.col("weight")))
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return links.unionByName(confirmed(likely(met)))
+
+
+def _differences(percent: int) -> Callable:
+    """What tells documents from their hub, as far as similar ones must share it.
+
+    Let a document lack r of the hub's h shingles and add a others, and weigh
+    100 r + percent a.  It is similar to the hub if that is at most
+    (100 - percent) h; what it weighs beyond is its excess.  Two documents are
+    similar if they share c of these differences and (100 + percent) c is at
+    least the excess of one plus the weight of the other.  So one that isn't
+    similar to the hub is similar only to those that share some differences
+    with it.  In a common order, added shingles first, two sets that share c
+    elements share one of the first size - c + 1 of each: those are looked for
+    (``seeks``, documents outside the hub's group) and found (``offers``, all).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, seeks, offers = [], [], []
+            for outside, own, hub in zip(batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
+                own, hub = np.frombuffer(own.as_buffer(), np.int64), np.frombuffer(hub.as_buffer(), np.int64)
+                added, lacking = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
+                both = np.concatenate((added, lacking))
+                weight = 100 * len(lacking) + percent * len(added)
+                excess = weight - (100 - percent) * len(hub)
+                sizes.append((len(both), weight, excess))
+                seeks.append(both[:len(both) - max(-(-excess // 100), 1) + 1] if outside else both[:0])
+                offers.append(both[:len(both) - weight // (100 + percent)])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], *(pa.array(c, pa.int64()) for c in np.array(sizes, np.int64).reshape(-1, 3).T), pa.array(seeks, pa.list_(pa.int64())), pa.array(offers, pa.list_(pa.int64()))],
+                names=["hub", "row", "component", "size", "weight", "excess", "seeks", "offers"])
+
+    return run
 
 
 def _alike(limit: int, percent: int) -> F.Column:
@@ -240,30 +266,6 @@ def _alike(limit: int, percent: int) -> F.Column:
     return sizes & (differing <= limit)
 
 
-def _likely_outside(led: DataFrame, label: DataFrame, nodes: DataFrame, limit: int, percent: int) -> DataFrame:
-    """Candidates that share a bucket but not a group, where hubs didn't decide it.
-
-    Members of the hub's group are already joined; each other member is held
-    against the whole bucket.  The sketches are compared inside the join, so
-    only likely pairs become rows, each in the first bucket that it shares.
-    """
-    placed = _placed(led, label)
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-    open_members = staged(
-        placed.join(mixed.where("least != most AND n > 2").select("bucket"), "bucket").join(nodes, "row")
-        .select("bucket", "row", "component", "hub_component", "n_shingles", "sketch",
-                F.slice("bands", F.lit(1), F.array_position("bands", F.col("bucket")).cast("int") - 1).alias("earlier")), "open-buckets")
-    b = open_members.select("bucket", F.col("row").alias("b"), F.col("component").alias("group_b"), F.col("n_shingles").alias("n_b"),
-                            F.col("sketch").alias("sketch_b"), F.col("earlier").alias("earlier_b"), (F.col("component") == F.col("hub_component")).alias("joined_b"))
-    a = (open_members.where("component != hub_component")
-         .select("bucket", F.col("row").alias("a"), F.col("component").alias("group_a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("sketch_a"),
-                 F.col("earlier").alias("earlier_a")))
-    pairs = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("group_a") != F.col("group_b"))
-                   & (F.col("joined_b") | (F.col("a") < F.col("b"))) & _alike(limit, percent)
-                   & ~F.arrays_overlap("earlier_a", "earlier_b"))
-    return pairs.select("a", "b").distinct()
-
-
 def document_groups(spark: SparkSession, root: str, shingle_words: int = 2) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table by word pairs, one row per document."""
     return near_duplicate_groups(spark.read.parquet(f"{root}/documents.parquet"), shingle_words).select(

@@ -42,3 +42,15 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 5]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_copies_too_far_from_their_source_find_each_other(spark):
+    """Many copies of one text, some linked only with a copy that shares their edits."""
+    base = words(150, 7)
+    texts = [" ".join(base)]
+    for i in range(12):
+        near, far = edited(base, 20, f"n{i}x"), edited(base, 12, f"f{i}x")
+        texts += [" ".join(near), " ".join(far), " ".join(edited(far, 30, f"g{i}x")), " ".join(base[:100 + 4 * i])]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(spark, texts), 2).collect()}
+    assert got == brute_force(texts, 2)
+    assert 1 < len({group for _, group in got.values()}) < len(texts)

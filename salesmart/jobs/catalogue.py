@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import changes, graph
+from salesmart.plans import affinity
 from salesmart.plans import catalogue as c
 from salesmart.session import new_output_dir
 from salesmart.sources.schemas import MOVIE_COLUMNS
@@ -242,6 +243,11 @@ def movie_update(spark: SparkSession, root: str, movie_id: int = 100143, industr
 
 
 # ---------------------------------------------------------------- co-star graph
+def similar_movies_by_cast(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """For each film, the n films whose casts overlap most with its own."""
+    return affinity.similar_movies_by_cast(_w(spark, root), n)
+
+
 def actor_costar_distance(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
     """Fewest co-star steps from ``start`` (default: the most credited actor, lowest id on ties)."""
     credits = _w(spark, root).movie_actor

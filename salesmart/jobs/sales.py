@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import forecast, reports, revenue
+from salesmart.plans import affinity, forecast, profitability, reports, revenue
 from salesmart.plans.feed import date_dimension as _date_dimension
 from salesmart.session import new_output_dir
 from salesmart.sources.store import SnapshotTable
@@ -221,6 +221,31 @@ def sales_correction_impact(spark: SparkSession, root: str) -> DataFrame:
     return reports.sales_correction_impact(Warehouse(spark, root))
 
 
+def gross_margin_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales, manufacturing cost and gross margin per product and fiscal year."""
+    return profitability.gross_margin_by_product(Warehouse(spark, root))
+
+
+def gross_sales_price_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Each division's yearly change in gross sales by price, volume, new and discontinued products."""
+    return profitability.gross_sales_price_volume(Warehouse(spark, root))
+
+
+def sales_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Which feed rows reach net sales and which are lost on the way, by reason and fiscal year."""
+    return profitability.sales_feed_reconciliation(Warehouse(spark, root))
+
+
+def revenue_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Expected gross and net invoice sales per market and month not yet sold."""
+    return profitability.revenue_outlook(Warehouse(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str, min_support: float = 0.002) -> DataFrame:
+    """Product pairs that customers buy in the same month, and how much more often than by chance."""
+    return affinity.products_bought_together(Warehouse(spark, root), min_support)
+
+
 def net_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Net sales per sales channel, platform and fiscal year."""
     return reports.net_sales_by_channel(Warehouse(spark, root))

@@ -20,7 +20,8 @@ _QTY_SPAN = 4294967296  # 2**32: room for every int quantity
 _QTY_OFFSET = 2147483648  # 2**31: makes negative quantities sort below positive
 
 
-def _recency(ts: str, qty: str) -> Column:
+def last_version(ts: str, qty: str) -> Column:
+    """Orders a key's versions up to the latest; at the same instant the largest quantity comes last."""
     micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
     shifted = F.col(qty).cast("decimal(38,0)") + F.lit(_QTY_OFFSET)
     return micros * F.lit(_QTY_SPAN) + shifted
@@ -44,7 +45,7 @@ def latest_per_key(
     columns are ``key`` + ``value`` + ``ts`` plus any other columns, which
     must be functionally dependent on the winning row (none in the feed).
     """
-    order = _recency(ts, value)
+    order = last_version(ts, value)
     return df.groupBy(*key).agg(
         F.max_by(F.col(value), order).alias(value),
         F.max(F.col(ts)).alias(ts),

@@ -34,6 +34,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "fact_gross_price": _schema(
         ("product_code", _S), ("fiscal_year", _I), ("gross_price", T.DecimalType(15, 4)),
     ),
+    "fact_manufacturing_cost": _schema(
+        ("product_code", _S), ("fiscal_year", _I), ("manufacturing_cost", T.DecimalType(15, 4)),
+    ),
     "fact_pre_invoice_deductions": _schema(
         ("customer_code", _L), ("fiscal_year", _I),
         ("pre_invoice_discount_pct", T.DecimalType(5, 4)),

@@ -49,6 +49,7 @@ FEED = [
 # Prices large enough that market and region totals reach whole millions.
 PRICES = [("P1", 2020, Decimal("100050.0050")), ("P1", 2021, Decimal("110000.0000")),
           ("P2", 2021, Decimal("201250.0000")), ("P3", 2021, Decimal("555000.0000"))]
+COSTS = [("P1", 2020, Decimal("60000.0050")), ("P1", 2021, Decimal("70000.0000")), ("P2", 2021, Decimal("201250.0000"))]
 PRE = [(1, 2021, Decimal("0.1000")), (2, 2021, Decimal("0.2000")), (3, 2021, Decimal("0.0500")),
        (4, 2021, Decimal("0.0000")), (3, 2020, Decimal("0.1000"))]
 POST = [
@@ -80,7 +81,7 @@ def write_tables(spark: SparkSession, root: str, feed_rows=None, extra: dict | N
     tables = {
         "dim_customer": CUSTOMERS, "dim_product": PRODUCTS,
         "fact_sales_monthly": FEED if feed_rows is None else feed_rows,
-        "fact_gross_price": PRICES, "fact_pre_invoice_deductions": PRE, "fact_post_invoice_deductions": POST,
+        "fact_gross_price": PRICES, "fact_manufacturing_cost": COSTS, "fact_pre_invoice_deductions": PRE, "fact_post_invoice_deductions": POST,
         "fact_forecast_monthly": [],
     }
     for name, more in (extra or {}).items():

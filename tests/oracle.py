@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "dim_customer", "dim_product", "fact_sales_monthly", "fact_gross_price", "fact_pre_invoice_deductions",
+    "dim_customer", "dim_product", "fact_sales_monthly", "fact_gross_price", "fact_manufacturing_cost", "fact_pre_invoice_deductions",
     "fact_post_invoice_deductions", "fact_forecast_monthly", "movies", "financials", "languages", "actors",
     "movie_actor",
 ]

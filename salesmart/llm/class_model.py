@@ -1,21 +1,23 @@
 """Language-model scores from a class-based bigram model (Brown clustering).
 
-The most frequent words are assigned to classes by exchange: each word moves
-to the class that makes the class sequence of the corpus most predictable,
-until no move helps.  All other words form a class of their own.  A text's
-probability is the product, over its words and its end, of the chance of the
-word's class after the class before it and the chance of the word in its
-class.
-
-Word counts cover the whole training corpus.  Scoring looks up frequent words
-in a table of bounded size that every task holds; the counts of all others
-are joined to the documents that use them.
+Every word of the training corpus is assigned to a class by exchange: words
+move to the class that makes the class sequence of the corpus most
+predictable.  The most frequent words are placed first, one at a time.  Then
+all words move in parallel, half of them in each sweep, by their counts of
+neighbouring classes and the counts of class pairs, until that gains next to
+nothing.  A text's probability is the product,
+over its words and its end, of the chance of the word's class after the class
+before it and the chance of the word in its class.
+
+Each task holds the classes of frequent words in a table of bounded size; the
+classes of all others are joined to where they are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,23 @@ from pyspark.sql import types as T
 from salesmart.llm.staging import staged
 from salesmart.llm.textbatch import ASCII_SPACE, Texts, per_document, sliced, span_hashes
 
-CLUSTERED = 1000  # words that are assigned to classes
-CLASSES = 32
-FREQUENT = 500_000  # words whose counts every task holds: 8 MB
+CLUSTERED = 1000  # words that are placed one at a time, before all words move in parallel
+CLASSES = 32  # 61 at most, so that a word's slots fit into SLOT_BITS
+FREQUENT = 500_000  # words whose counts and classes every task holds: 9 MB
 ADDED = 0.1  # to every count
+TURNS = 2  # words move in so many groups: if all moved at once, neighbours would chase each other
+LEAST_GAIN = 2e-3  # of the predictability, for which another sweep is made
+SLOT_BITS = 7  # the low bits of a word's hash, left free for what is counted of it
 _U = np.uint64
-_END = _U(1)  # stands for a text's end, which is also what precedes its first word
+_SLOTS = 1 << SLOT_BITS
+_END = _U(_SLOTS)  # stands for a text's end, which is also what precedes its first word
+_JOINED = 255  # stands for the class of a word that tasks don't hold
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashed lower-cased words, each text closed by its end."""
     starts, ends, ranges = texts.spans(~ASCII_SPACE)
-    words = span_hashes(texts.prefix(fold_case=True), starts, ends)
+    words = span_hashes(texts.prefix(fold_case=True), starts, ends) & ~_U(_SLOTS - 1)
     return np.insert(words, ranges[1:], _END), ranges + np.arange(len(ranges))
 
 
@@ -129,114 +136,278 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 8)
     return label
 
 
+def _rise(x: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """What x log x gains when x grows by n."""
+    return n * np.log(np.maximum(x + n, 1)) + x * np.log1p(n / np.maximum(x, 1))
+
+
+def better_classes(table: np.ndarray, right: np.ndarray, left: np.ndarray, own: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """The best class of each word while all others stay where they are.
+
+    ``table`` counts class pairs; its last two classes (words without a class,
+    and a text's end) take no words.  ``right`` and ``left`` count each word's
+    next and previous classes, ``own`` how often it follows itself.
+    """
+    classes, each = len(table) - 2, np.arange(len(label))
+    total = right.sum(1)
+    right, left = right.copy(), left.copy()
+    right[each, label] -= own
+    left[each, label] -= own
+    placed = np.flatnonzero(label < classes)  # these are taken out of their class first
+    gain = np.zeros((len(label), classes))
+    for pairs, there, back in ((table, right, left), (table.T, left, right)):
+        word, beside = np.nonzero(there)
+        n, old = there[word, beside], label[word]
+        cells = pairs[:classes, beside].T.copy()
+        inside = beside == old
+        cells[inside] -= back[word[inside], :classes]
+        mine = np.flatnonzero(old < classes)
+        cells[mine, old[mine]] -= n[mine] + np.where(inside, own[word], 0)[mine]
+        found, first = np.unique(word, return_index=True)
+        if len(found):
+            gain[found] += np.add.reduceat(_rise(cells, n[:, None]), first)
+    cell = np.tile(np.diag(table)[:classes], (len(label), 1))
+    cell[placed, label[placed]] -= (right + left)[placed, label[placed]] + own[placed]
+    gain += _rise(cell + right[:, :classes], left[:, :classes] + own[:, None]) - _rise(cell, left[:, :classes])
+    size = np.tile(table.sum(1)[:classes], (len(label), 1))
+    size[placed, label[placed]] -= total[placed]
+    gain -= 2 * _rise(size, total[:, None])
+    best = gain.argmax(1)
+    stays = placed[gain[placed, best[placed]] <= gain[placed, label[placed]] + 1e-9]
+    best[stays] = label[stays]
+    return best
+
+
 @dataclass
 class ClassModel:
     words: np.ndarray  # hashes of frequent words, ascending
     counts: np.ndarray
-    place: np.ndarray  # of each frequent word in ``label``
-    label: np.ndarray  # class of each clustered word, of all other words and of the end
-    transition: np.ndarray  # log10 chance of a class after a class
+    label: np.ndarray  # class of each frequent word
+    transition: np.ndarray  # log10 chance of a class after a class; the last two are words never seen, and the end
     emission: np.ndarray  # log10 of each class's smoothed total, negative
     total: int  # training tokens
     distinct: int  # different training tokens
 
 
-def _places(words: np.ndarray, place: np.ndarray, tokens: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's index in ``words`` (-1 if it isn't there) and its place."""
+def _found(words: np.ndarray, values: np.ndarray, tokens: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's index in ``words`` (-1 if it isn't there) and its value."""
     if not len(words):
         return np.full(len(tokens), -1), np.full(len(tokens), other)
     at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
     at = np.where(words[at] == tokens, at, -1)
-    return at, np.where(at >= 0, place[at], other)
+    return at, np.where(at >= 0, values[at], other)
+
+
+def _beside(words: np.ndarray, label: np.ndarray, kinds: int) -> Callable:
+    """Per word, slots for the classes of next and previous words, and for itself as the next word."""
+    def find(texts: Texts) -> np.ndarray:
+        tokens, _ = _tokens(texts)
+        _, now = _found(words, label, tokens, _JOINED)
+        before, last = np.append(_END, tokens[:-1]), np.append(kinds - 1, now[:-1])  # an end precedes every text
+        return np.concatenate([(before | now.astype(_U))[now != _JOINED], (tokens | (last + kinds).astype(_U))[last != _JOINED],
+                               tokens[before == tokens] | _U(2 * kinds)])
+
+    return find
+
+
+def _beside_joined(words: np.ndarray, kinds: int) -> Callable:
+    """The neighbours whose classes tasks don't hold, with the word and first slot that they count for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in sliced(batch, "text"):
+                tokens, _ = _tokens(texts)
+                at, _ = _found(words, words, tokens, 0)
+                before, now = np.append(_END, tokens[:-1]), at < 0
+                last = np.append(False, now[:-1])
+                keys = np.concatenate([before[now], tokens[last] | _U(kinds)])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.concatenate([tokens[now], before[last]]).view(np.int64))],
+                                                 names=["key", "word"])
+
+    return run
+
+
+def _contexts(batch: pa.RecordBatch, kinds: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Next and previous classes, own successions and class of the words in a batch, a few at a time."""
+    for start in range(0, len(batch), 2048):
+        part = batch.slice(start, 2048)
+        lists = part.column(part.schema.get_field_index("slots"))
+        packed = lists.flatten().to_numpy()
+        row = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
+        counted = np.bincount(row * _SLOTS + packed % _SLOTS, packed // _SLOTS, len(part) * _SLOTS).reshape(len(part), _SLOTS)
+        label = part.column(part.schema.get_field_index("label")).to_numpy().astype(np.int64)
+        yield part, counted[:, :kinds], counted[:, kinds:2 * kinds], counted[:, 2 * kinds], label
+
+
+def _class_pairs(kinds: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((kinds, kinds))
+        for batch in batches:
+            for _, right, _, _, label in _contexts(batch, kinds):
+                table += np.eye(kinds)[label].T @ right
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(kinds * kinds)), pa.array(table.ravel().astype(np.int64))], names=["pair", "n"])
+
+    return run
+
+
+def _moved(table: np.ndarray, turn: int) -> Callable:
+    """Move the words without a class and those whose turn it is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, right, left, own, label in _contexts(batch, len(table)):
+                word = part.column(part.schema.get_field_index("word")).to_numpy().view(_U) >> _U(SLOT_BITS)
+                free = (label == len(table) - 2) | (word % _U(TURNS) == _U(turn % TURNS)) & (label != len(table) - 1)
+                label[free] = better_classes(table, right[free], left[free], own[free], label[free])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(label.astype(np.int32))], names=["word", "c", "label"])
+
+    return run
+
+
+def _predictability(table: np.ndarray) -> float:
+    f = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+    return f(table) - f(table.sum(0)) - f(table.sum(1)) + f(table.sum())
 
 
 def fit_class_model(training: DataFrame, text: str = "text", clustered: int = CLUSTERED, classes: int = CLASSES,
                     frequent: int = FREQUENT) -> tuple[ClassModel, DataFrame]:
-    """Learn the model from all texts of ``training``; also returns all words' counts as (word, c)."""
+    """Learn the model from all texts of ``training``; also returns all words' counts and classes as (word, c, label)."""
     texts = training.select(F.col(text).alias("text"))
     counts = staged(texts.mapInArrow(_sums(["word"], 1_000_000, lambda t: _tokens(t)[0]), "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
     top = counts.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
     words, c = top["word"].to_numpy().astype(np.int64).view(_U), top["c"].to_numpy()
+    least, last = (int(c[-1]), int(words.view(np.int64)[-1])) if len(c) else (0, 0)
+    held = (F.col("c") > least) | (F.col("c") == least) & (F.col("word") <= last)  # the frequent words
     ranked = np.flatnonzero(words != _END)[:clustered]
-    n = len(ranked)
-    place = np.full(len(words), n)
-    place[ranked] = np.arange(n)
-    place[words == _END] = n + 1
-    order = np.argsort(words)
-    words, c, place = words[order], c[order], place[order]
-
-    chosen = place != n  # clustered words and the end
-    few, their_place = words[chosen], place[chosen]
+    few, n = np.append(words[ranked], _END), len(ranked)
+    by_hash = np.argsort(few)
+    few, place = few[by_hash], np.where(by_hash == n, n + 1, by_hash)
 
     def neighbours(t: Texts) -> np.ndarray:
-        tokens, ranges = _tokens(t)
-        _, now = _places(few, their_place, tokens, n)
-        last = np.append(n + 1, now[:-1])  # an end precedes every text
-        return (last * (n + 2) + now).astype(_U)
+        _, now = _found(few, place, _tokens(t)[0], n)
+        before = np.append(n + 1, now[:-1])  # an end precedes every text
+        return (before * (n + 2) + now).astype(_U)
 
     # at most (clustered + 2) squared counts, whatever the corpus
     found = (texts.mapInArrow(_sums(["pair"], 4_000_000, neighbours), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
     pairs = np.zeros((n + 2) ** 2, np.int64)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    pairs = pairs.reshape(n + 2, n + 2)
-    label = exchange_classes(pairs, classes)
-    kinds = int(label.max()) + 1
-    member = np.eye(kinds)[label]
-    table = member.T @ pairs @ member
+    first = exchange_classes(pairs.reshape(n + 2, n + 2), classes)
+    kinds = int(first.max()) + 1
+    order = np.argsort(words)
+    words, c = words[order], c[order]
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, at = _found(few, place, batch.column(0).to_numpy().view(_U), n)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first[at].astype(np.int32))], names=["word", "c", "label"])
+
+    labels = counts.mapInArrow(placed, "word long, c long, label int")
+    joined = staged(texts.mapInArrow(_beside_joined(words, kinds), "key long, word long"), "rare-neighbours") if size.distinct > len(words) else None
+    best = None
+    for turn in count():
+        labels = staged(labels, "word-classes")
+        now = labels.where(held).select("word", "label").toArrow()
+        label = now["label"].to_numpy()[np.argsort(now["word"].to_numpy().astype(np.int64).view(_U))]
+        beside = texts.mapInArrow(_sums(["key"], 1_000_000, _beside(words, label, kinds)), "key long, n long")
+        if joined is not None:
+            beside = beside.unionByName(joined.join(labels.where(~held), "word").groupBy((F.col("key") + F.col("label")).alias("key")).agg(F.count("*").alias("n")))
+        slots = (beside.groupBy("key").agg(F.sum("n").alias("n")).groupBy(F.col("key").bitwiseAND(-_SLOTS).alias("word"))
+                 .agg(F.collect_list(F.col("n") * _SLOTS + F.col("key").bitwiseAND(_SLOTS - 1)).alias("slots")))
+        contexts = staged(labels.join(slots, "word").select("word", "c", "label", "slots"), "word-contexts")
+        sums = contexts.mapInArrow(_class_pairs(kinds), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        table = np.zeros(kinds * kinds)
+        table[sums["pair"].to_numpy()] = sums["n"].to_numpy()
+        table = table.reshape(kinds, kinds)
+        reached = _predictability(table)
+        complete = best is not None and not best[1][kinds - 2].any()  # all words had classes before
+        if complete and reached <= best[0]:
+            break
+        enough = complete and reached - best[0] < LEAST_GAIN * reached
+        best = reached, table, label, labels
+        if enough:
+            break
+        labels = contexts.mapInArrow(_moved(table, turn), "word long, c long, label int")
+    _, table, label, labels = best
     transition = np.log10((table + ADDED) / (table.sum(1, keepdims=True) + ADDED * kinds))
-    held = member.T @ pairs.sum(0)
-    different = np.bincount(label, minlength=kinds).astype(float)
-    different[label[n]] = max(size.distinct - n - 1, 0) + 1  # all other words, and one for words never seen
-    emission = -np.log10(held + ADDED * different)
-    return ClassModel(words, c, place, label, transition, emission, int(size.total), int(size.distinct)), counts
+    different = np.zeros(kinds)
+    for r in labels.groupBy("label").count().collect():
+        different[r.label] = r["count"]
+    different[kinds - 2] += 1  # words never seen
+    emission = -np.log10(table.sum(0) + ADDED * np.maximum(different, 1))
+    return ClassModel(words, c, label, transition, emission, int(size.total), int(size.distinct)), labels
 
 
-def _score(model: ClassModel) -> Callable:
-    other = len(model.label) - 2
+def _held_classes(model: ClassModel) -> Callable:
+    """Counts and classes of the words that tasks hold, and the other words in order."""
     log_counts = np.log10(model.counts + ADDED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in sliced(batch, "text"):
                 tokens, ranges = _tokens(texts)
-                at, place = _places(model.words, model.place, tokens, other)
-                now = model.label[place]
-                classes = model.transition[np.append(model.label[-1], now[:-1]), now] + model.emission[now]
+                at, now = _found(model.words, model.label, tokens, _JOINED)
                 known = at >= 0
                 counted = np.where(known, log_counts[at] if len(log_counts) else 0.0, 0.0)
                 rare = np.flatnonzero(~known)
+                classes = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ranges.astype(np.int32)), pa.py_buffer(now.astype(np.uint8))])
                 yield pa.RecordBatch.from_arrays(
                     [*(rows.column(i) for i, c in enumerate(rows.schema.names) if c != "text"), pa.array(np.diff(ranges), pa.int64()),
-                     pa.array(per_document(known, ranges), pa.int64()), pa.array(per_document(counted, ranges)), pa.array(per_document(classes, ranges)),
+                     pa.array(per_document(known, ranges), pa.int64()), pa.array(per_document(counted, ranges)), classes,
                      pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ranges), pa.int32()), pa.array(tokens[rare].view(np.int64)))],
-                    names=[*(c for c in rows.schema.names if c != "text"), "n_tokens", "n_frequent", "log_counts", "log_classes", "rare"])
+                    names=[*(c for c in rows.schema.names if c != "text"), "n_tokens", "n_frequent", "log_counts", "classes", "rare"])
+
+    return run
+
+
+def _class_scores(model: ClassModel) -> Callable:
+    """Replace ``classes`` and the joined classes in ``more`` by the classes' part of the score."""
+    end = len(model.transition) - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes, more = (batch.column(batch.schema.get_field_index(c)) for c in ("classes", "more"))
+            sizes = np.array([len(x.as_buffer()) for x in classes], np.int64)
+            ranges = np.concatenate(([0], np.cumsum(sizes)))
+            now = np.frombuffer(b"".join(x.as_buffer() for x in classes), np.uint8).astype(np.int64)
+            rare = np.flatnonzero(now == _JOINED)
+            now[rare] = end - 1
+            packed = more.flatten().to_numpy()
+            first = np.repeat(np.searchsorted(rare, ranges[:-1]), np.diff(more.offsets.to_numpy()))
+            now[rare[first + packed // _SLOTS]] = packed % _SLOTS
+            scores = model.transition[np.append(end, now[:-1]), now] + model.emission[now]
+            kept = [c for c in batch.schema.names if c not in ("classes", "more")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), pa.array(per_document(scores, ranges))],
+                                             names=[*kept, "log_classes"])
 
     return run
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probability of each text, one row per input row.
 
-    Columns: ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those
-    in the training corpus), ``base_score`` (by word counts alone), ``score``
-    (by classes) and ``perplexity`` (of a token, by classes).  Null and empty
-    texts consist of their end.
+    ``words`` are all words' counts and classes, as `fit_class_model` returns
+    them.  Columns: ``doc_id``, ``n_tokens`` (words and the end), ``n_known``
+    (those in the training corpus), ``base_score`` (by word counts alone),
+    ``score`` (by classes) and ``perplexity`` (of a token, by classes).  Null
+    and empty texts consist of their end.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
-                           T.StructField("log_counts", T.DoubleType()), T.StructField("log_classes", T.DoubleType()),
-                           T.StructField("rare", T.ArrayType(T.LongType()))])
-    scored = staged(rows.mapInArrow(_score(model), schema), "text-scores")
-    found = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
-             .groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("c") + ADDED) - float(np.log10(ADDED))).alias("more")))
-    unit = float(np.log10(model.total + ADDED * (model.distinct + 1)))
+    sums = [T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()), T.StructField("log_counts", T.DoubleType())]
+    schema = T.StructType([*rows.schema.fields[:-1], *sums, T.StructField("classes", T.BinaryType()), T.StructField("rare", T.ArrayType(T.LongType()))])
+    scored = staged(rows.mapInArrow(_held_classes(model), schema), "text-scores")
+    found = (scored.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
+             .groupBy("row").agg(F.sum(F.log10(F.col("c") + ADDED) - float(np.log10(ADDED))).alias("log_more"),
+                                 F.collect_list(F.col("at").cast("long") * _SLOTS + F.col("label")).alias("more")))
     # a word that the corpus lacks counts as 0
-    logs = F.col("log_counts") + (F.col("n_tokens") - F.col("n_frequent")) * float(np.log10(ADDED)) + F.coalesce("more", F.lit(0.0))
-    return (scored.drop("rare").join(found, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n", F.lit(0))).alias("n_known"),
-                    (logs - F.col("n_tokens") * unit).alias("base_score"), (logs + F.col("log_classes")).alias("score"))
+    logs = F.col("log_counts") + (F.col("n_tokens") - F.col("n_frequent")) * float(np.log10(ADDED)) + F.coalesce("log_more", F.lit(0.0))
+    whole = (scored.join(found, "row", "left").withColumn("more", F.coalesce("more", F.array().cast("array<long>")))
+             .select("doc_id", "n_tokens", (F.col("n_frequent") + F.size("more")).alias("n_known"), logs.alias("logs"), "classes", "more"))
+    schema = T.StructType([*whole.schema.fields[:-2], T.StructField("log_classes", T.DoubleType())])
+    unit = float(np.log10(model.total + ADDED * (model.distinct + 1)))
+    return (whole.mapInArrow(_class_scores(model), schema)
+            .select("doc_id", "n_tokens", "n_known", (F.col("logs") - F.col("n_tokens") * unit).alias("base_score"),
+                    (F.col("logs") + F.col("log_classes")).alias("score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
 
 
@@ -248,6 +419,6 @@ def _held_out() -> Column:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score the ``documents`` table by a model of nine tenths of it, one row per document."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    model, counts = fit_class_model(docs.where(~_held_out()))
-    return score_texts(docs, model, counts).select(
+    model, words = fit_class_model(docs.where(~_held_out()))
+    return score_texts(docs, model, words).select(
         "doc_id", _held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

@@ -7,6 +7,7 @@ import pytest
 
 from salesmart.llm import class_model, quality_rules, ranking, toxicity
 from salesmart.llm.quality_rules import COUNTS, apply_quality_rules
+from salesmart.llm.textbatch import word_hash
 from tests.conftest import data_root
 from tests.llm.corpus import documents, words
 
@@ -60,5 +61,20 @@ def test_classes_predict_better_than_counts(spark):
     small = class_model.fit_class_model(documents(spark, turns), clustered=10, classes=4, frequent=20)  # most counts are joined
     assert {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in class_model.score_texts(scored, *small).collect()} == {
         i: (r.n_known, round(r.base_score, 6)) for i, r in rows.items()}
+    assert {r.doc_id: round(r.score, 6) for r in class_model.score_texts(scored, *class_model.fit_class_model(
+        documents(spark, turns), clustered=10, classes=4)).collect()} == {r.doc_id: round(r.score, 6) for r in class_model.score_texts(scored, *small).collect()}
     none = documents(spark, turns).limit(0)
     assert class_model.score_texts(none, *class_model.fit_class_model(none)).count() == 0
+
+
+def test_infrequent_words_are_classed_by_their_neighbours(spark):
+    """Rare words of two kinds take turns; only frequent ones are placed one at a time."""
+    common, rare = words(400, 1, 8), words(400, 2, 150)
+    turns = [" ".join((common if (i + k) % 5 else rare)[(i * 7 + k * 31) % 400].replace("w", "ab"[i % 2]) for i in range(200)) for k in range(30)]
+    fitted = class_model.fit_class_model(documents(spark, turns), clustered=8, classes=4, frequent=20)
+    kinds = {}
+    for r in fitted[1].collect():
+        kinds[r.word] = r.label
+    hashes = {w: word_hash(w) // 128 * 128 for t in turns for w in t.split()}
+    found = {k: {kinds[(h + 2**63) % 2**64 - 2**63] for w, h in hashes.items() if w[0] == k} for k in "ab"}
+    assert len(hashes) > 200 and not found["a"] & found["b"]

@@ -41,9 +41,9 @@ def mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Store the documents as token ids; returns each one's place in the token stream."""
+    """Store the documents as token ids in the mixture's order; returns each one's place in the token stream."""
     path = new_output_dir(spark, "tokens")
-    write_tokens(docs, path, tokenizer_path())
+    write_tokens(docs, path, tokenizer_path(), sort=False)
     return token_index(spark, path)
 
 

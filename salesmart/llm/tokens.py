@@ -1,6 +1,7 @@
 """Token ids as Parquet list columns that can be read selectively.
 
-Documents are tokenized in parallel and stored in id order: one row per
+Documents are tokenized in parallel and stored in id order, or in the order
+that they come in: one row per
 document with its token ids, its length and its other columns.  Token ids are
 dictionary-encoded, ids and positions delta-encoded; row groups are small and
 pages carry an index, so a reader fetches only the columns, row groups and
@@ -209,19 +210,24 @@ def _tokenize(text: str, tokenizer_file: str, end_id: int) -> Callable:
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0,
-                 doc_id: str = "doc_id", text: str = "text") -> None:
+                 doc_id: str = "doc_id", text: str = "text", sort: bool = True) -> None:
     """Tokenize ``docs`` and store them under ``path`` in ascending id order.
 
-    Written columns: the input's other columns, ``shard`` (number of the range
-    of ids), ``shard_start`` (ids of all rows before it in its shard),
+    Without ``sort``, each partition's rows keep their order, so a shuffled
+    input stays shuffled.
+
+    Written columns: the input's other columns, ``shard`` (number of the
+    partition, by default a range of ids), ``shard_start`` (ids of all rows before it in its shard),
     ``n_tokens`` (with the end id) and ``tokens``.  A null or empty text is
-    the end id alone; rows with equal ids are all stored, next to each other;
-    null ids come first.  Input columns with the names of written ones are
+    the end id alone; rows with equal ids are all stored, when sorted next
+    to each other; null ids then come first.  Input columns with the names of written ones are
     left out.
     """
     own = {"shard", "shard_start", "n_tokens", "tokens"}
     rest = [c for c in docs.columns if c not in own | {text}]
-    rows = docs.select(*rest, text).repartitionByRange(F.col(doc_id)).sortWithinPartitions(doc_id)
+    rows = docs.select(*rest, text)
+    if sort:
+        rows = rows.repartitionByRange(F.col(doc_id)).sortWithinPartitions(doc_id)
     schema = T.StructType([*(f for f in docs.schema if f.name in rest), T.StructField("shard_start", T.LongType()),
                            T.StructField("n_tokens", T.LongType()), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
     (rows.mapInArrow(_tokenize(text, tokenizer_file, end_id), schema)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from salesmart.llm.textbatch import sliced
 from salesmart.llm.tokens import PieceEncoder, token_index, tokenizer_path, write_tokens
 from tests.llm.corpus import documents, words
@@ -34,3 +35,10 @@ def test_files_hold_the_token_stream_in_id_order(spark, scratch):
         start += len(ids)
     write_tokens(docs.limit(0), f"{scratch}/none", tokenizer_path())
     assert spark.read.parquet(f"{scratch}/t").select("tokens", "row", "component").count() == len(texts)
+
+
+def test_a_shuffled_mixture_stays_shuffled(spark, scratch):
+    docs = documents(spark, ["one", "two", "three"])
+    order = [2, 0, 1, 0, 2, 1, 0]
+    mixed = spark.createDataFrame([docs.collect()[i] for i in order], docs.schema).coalesce(1)
+    assert [r.doc_id for r in corpus_pipeline.tokens(spark, mixed, scratch).orderBy("start").collect()] == order

@@ -10,6 +10,7 @@ in the second pass they take the label of the nearest decided block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -59,7 +60,8 @@ FEW_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.3
 @dataclass
 class Block:
     outside: bool  # within a page part that isn't text
-    article: bool  # within the page's marked article
+    article: int  # number of the marked article around it, from 1; 0 outside of any
+    names: tuple[int, ...]  # elements around it that are named like page parts that aren't text
     heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -69,8 +71,9 @@ class Block:
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order."""
-    found, stack = [], []  # stack: (tag, outside, article)
-    current, links, at = Block(False, False, False), 0, 0
+    found, stack = [], []  # stack: (tag, outside, article, names)
+    around: dict[int, tuple[int, ...]] = {}  # names around each article
+    current, links, at, n_named = Block(False, 0, (), False), 0, 0, 0
 
     def text(raw: str) -> None:
         if raw:
@@ -100,16 +103,43 @@ def blocks(html: str) -> list[Block]:
             if stack and stack[-1][0] in CLOSED_BY_NEXT and (tag == stack[-1][0] or stack[-1][0] == "p"):
                 stack.pop()
             if tag not in CLOSED_BY_NEXT or named:
-                outside, article = stack[-1][1:] if stack else (False, False)
-                article = article or tag in ("article", "main")
-                outside = outside or tag in OUTSIDE or tag == "header" and not article or named and tag not in ("html", "body", "article", "main")
-                stack.append((tag, outside, article))
-        current = Block(*(stack[-1][1:] if stack else (False, False)), heading=not token[2] and re.fullmatch("h[1-6]", tag) is not None)
+                outside, article, names = stack[-1][1:] if stack else (False, 0, ())
+                if not article and tag in ("article", "main"):
+                    article = len(around) + 1
+                    around[article] = names
+                outside = outside or tag in OUTSIDE or tag == "header" and not article
+                if named and tag not in ("html", "body", "article", "main"):
+                    n_named += 1
+                    names = (*names, n_named)
+                stack.append((tag, outside, article, names))
+        current = Block(*(stack[-1][1:] if stack else (False, 0, ())), heading=not token[2] and re.fullmatch("h[1-6]", tag) is not None)
     text(html[at:])
     found.append(current)
     for block in found:
         block.text = " ".join(unescape("".join(block.parts)).split())
-    return [b for b in found if b.text]
+    found = [b for b in found if b.text]
+    wrappers = _wrappers(found, around)
+    for block in found:
+        block.outside = block.outside or not wrappers.issuperset(block.names)
+    return found
+
+
+def _wrappers(found: list[Block], around: dict[int, tuple[int, ...]]) -> set[int]:
+    """Named elements that hold the main text, whatever their names say.
+
+    These are the elements around the article with the most running text, and
+    those with more than half of that article's running text, or of the
+    page's if it marks no article.
+    """
+    running = [(b, len(b.text)) for b in found if not b.outside and len(b.text) >= SHORT and b.linked <= MAX_LINKED * len(b.text)]
+    sizes, held = Counter(), Counter()
+    for block, size in running:
+        sizes[block.article] += size
+    article = max(around, key=lambda a: sizes[a], default=0)
+    for block, size in running:
+        if block.article == article:
+            held.update(dict.fromkeys(block.names, size))
+    return {*around.get(article, ()), *(n for n, size in held.items() if 2 * size > sizes[article])}
 
 
 def _named_outside(attributes: str) -> bool:

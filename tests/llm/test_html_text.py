@@ -20,3 +20,10 @@ def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "only text", "x"), (5, "<!-- open", "x")], "page_id int, html string, text string")
     assert {r.page_id: r.text for r in extract_text(pages).collect()} == {1: "", 2: "", 3: "<p", 4: "only text", 5: ""}
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_names_do_not_exclude_what_holds_the_main_text():
+    comments = f"<ol class=comments><li><article>{TEXT}</article></ol>"
+    for wrapper in ("content has-sidebar", "ad-free"):
+        assert main_text(f"<div class='{wrapper}'><article><p>{TEXT}</p><p>{TEXT}</p><p class=ad>Buy</p></article></div>{comments}") == f"{TEXT}\n{TEXT}"
+        assert main_text(f"<div class='{wrapper}'><p>{TEXT}</p><p>{TEXT}</p><div class=ad>{TEXT}</div></div>") == f"{TEXT}\n{TEXT}"

@@ -78,3 +78,9 @@ def test_infrequent_words_are_classed_by_their_neighbours(spark):
     hashes = {w: word_hash(w) // 128 * 128 for t in turns for w in t.split()}
     found = {k: {kinds[(h + 2**63) % 2**64 - 2**63] for w, h in hashes.items() if w[0] == k} for k in "ab"}
     assert len(hashes) > 200 and not found["a"] & found["b"]
+
+
+def test_kept_documents_have_all_their_columns(spark):
+    docs = documents(spark, ["some text", None]).withColumnRenamed("row", "score")
+    kept = ranking.keep_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    assert kept.columns == docs.columns and [r.score for r in kept.collect()] == [1, 1]

@@ -67,7 +67,7 @@ def test_a_month_may_arrive_in_two_parts(spark, scratch):
 def test_leftovers_of_killed_writes_do_not_stop_a_restart(spark, scratch):
     """Folders without a success mark are what a killed write leaves."""
     w = Warehouse(spark, write_tables(spark, f"{scratch}/in"))
-    for out, folders in (("up", ["quarantine/b=000001", "pending/v=000001", "curated/b=202010000"]),
+    for out, folders in (("up", ["quarantine/b=000001", "pending/v=000001", "curated/b=202010000000000"]),
                          ("load", ["quarantine/b=000000-dead", "curated/b=000000"]),
                          ("market", ["quarantine/b=000000-dead", "totals/b=000000-dead", "curated/b=000000"])):
         for folder in folders:
@@ -174,3 +174,12 @@ def test_stream_totals_ignore_stale_versions_arriving_later(spark, scratch):
         k = (r.market.upper(), r.fiscal_year)
         want[k] = want.get(k, 0) + r.net_sales
     assert got == {k: round(v, 2) for k, v in want.items()}
+
+
+def test_a_month_may_be_loaded_thousands_of_times(spark, scratch):
+    w = Warehouse(spark, write_tables(spark, f"{scratch}/in"))
+    last = 0
+    for _ in range(3000):
+        last = feed.next_batch(202012, last)
+    months = {r.batch for r in feed.since_last_batch(w.fact_sales_monthly, last).select("batch").collect()}
+    assert min(months) == 202012

@@ -4,7 +4,9 @@ A page is cut into blocks at its block-level tags.  The first pass decides
 each block by itself: link density, length and the density of stop words tell
 running text from menus and notices, and named page parts (navigation,
 adverts, comments, forms and so on) are never text.  Short blocks stay open;
-in the second pass they take the label of the nearest decided block.
+in the second pass they take the label of the nearest decided block.  So do
+code and table cells with few stop words.  On pages in languages whose stop
+words aren't known, length and link density decide alone.
 """
 
 from __future__ import annotations
@@ -49,12 +51,13 @@ OUTSIDE_NAMES = frozenset("""ad ads advert advertisement advertising adverts ale
 consent contentinfo cookie cookies disclaimer disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
 notification pager pagination popup privacy promo promotion related replies reply search share sharing sidebar signup skip social sponsor
 sponsored subscribe subscription tags toolbar widget widgets""".split())
+DATA = frozenset("pre td th".split())  # may be text without stop words
 CLOSED_BY_NEXT = frozenset("p li td th tr dt dd".split())  # whose end tag may be missing
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 SHORT, LONG = 70, 200  # characters
 MAX_LINKED = 0.33  # share of a block's characters in links
-FEW_STOP_WORDS, MANY_STOP_WORDS = 0.15, 0.3
+HARDLY_ANY_STOP_WORDS, FEW_STOP_WORDS, MANY_STOP_WORDS = 0.05, 0.15, 0.3
 
 
 @dataclass
@@ -63,6 +66,7 @@ class Block:
     article: int  # number of the marked article around it, from 1; 0 outside of any
     names: tuple[int, ...]  # elements around it that are named like page parts that aren't text
     heading: bool
+    data: bool = False  # code or a table cell
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
@@ -112,7 +116,8 @@ def blocks(html: str) -> list[Block]:
                     n_named += 1
                     names = (*names, n_named)
                 stack.append((tag, outside, article, names))
-        current = Block(*(stack[-1][1:] if stack else (False, 0, ())), heading=not token[2] and re.fullmatch("h[1-6]", tag) is not None)
+        current = Block(*(stack[-1][1:] if stack else (False, 0, ())), heading=not token[2] and re.fullmatch("h[1-6]", tag) is not None,
+                        data=not token[2] and tag in DATA)
     text(html[at:])
     found.append(current)
     for block in found:
@@ -146,8 +151,24 @@ def _named_outside(attributes: str) -> bool:
     return any(not OUTSIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", n.lower())) for n in NAMES.findall(attributes)) if "=" in attributes else False
 
 
-def decide(block: Block) -> bool | None:
-    """Whether a block is text; None if it is too short to tell."""
+def _stop_words(text: str) -> tuple[int, int]:
+    """Numbers of stop words and of all words."""
+    words = [w.strip(".,;:!?\"'()#*$%&").lower() for w in text.split()]
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def knows_language(found: list[Block]) -> bool:
+    """Whether the page's long blocks of prose have more than hardly any known stop words."""
+    counts = [_stop_words(b.text) for b in found
+              if not (b.outside or b.data or b.heading) and len(b.text) >= SHORT and b.linked <= MAX_LINKED * len(b.text)]
+    return sum(n for n, _ in counts) >= HARDLY_ANY_STOP_WORDS * sum(n for _, n in counts)
+
+
+def decide(block: Block, known: bool = True) -> bool | None:
+    """Whether a block is text; None if that can't be told from the block itself.
+
+    ``known`` tells whether the page is in a language whose stop words are known.
+    """
     if block.outside:
         return False
     size = len(block.text)
@@ -157,11 +178,13 @@ def decide(block: Block) -> bool | None:
         return True
     if size < SHORT or block.heading:
         return None
-    words = [w.strip(".,;:!?\"'()#*$%&").lower() for w in block.text.split()]
-    density = sum(w in STOP_WORDS for w in words) / len(words)
+    if not known:
+        return None if block.data else True
+    stop_words, words = _stop_words(block.text)
+    density = stop_words / words
     if density >= MANY_STOP_WORDS or size >= LONG and density >= FEW_STOP_WORDS:
         return True
-    return None if density >= FEW_STOP_WORDS else False
+    return None if density >= FEW_STOP_WORDS or block.data else False
 
 
 def main_text(html: str | None) -> str:
@@ -174,7 +197,9 @@ def main_text(html: str | None) -> str:
     decided text keeps its open blocks.  Null and empty pages give "".
     """
     found = blocks(html or "")
-    labels = [decide(b) for b in found]
+    # in a marked article no stop words are needed
+    known = all(b.article or b.outside for b in found) or knows_language(found)
+    labels = [decide(b, known) for b in found]
     if True not in labels:
         return "\n".join(b.text for b, label in zip(found, labels) if label is None)
     ahead, following = [], None

@@ -27,3 +27,15 @@ def test_names_do_not_exclude_what_holds_the_main_text():
     for wrapper in ("content has-sidebar", "ad-free"):
         assert main_text(f"<div class='{wrapper}'><article><p>{TEXT}</p><p>{TEXT}</p><p class=ad>Buy</p></article></div>{comments}") == f"{TEXT}\n{TEXT}"
         assert main_text(f"<div class='{wrapper}'><p>{TEXT}</p><p>{TEXT}</p><div class=ad>{TEXT}</div></div>") == f"{TEXT}\n{TEXT}"
+
+
+def test_long_blocks_without_known_stop_words():
+    polish = "Wczoraj wieczorem mieszkańcy miasteczka spotkali się przed ratuszem, żeby wspólnie obejrzeć pokaz sztucznych ogni."
+    chinese = "昨天晚上，镇上的居民聚集在市政厅前，一起观看烟花表演。" * 4
+    menu = "<div>" + "<a href=1>Strona główna serwisu</a> " * 5 + "</div>"
+    for text in (polish, chinese):
+        assert main_text(f"{menu}<p>{text}</p><p>{text}</p>{menu}") == f"{text}\n{text}"
+    code = "total = sum(price[i] * amount[i] for i in range(n)); print(total, mean, variance, median)"
+    assert main_text(f"{menu}<p>{TEXT}</p><pre>{code}</pre><p>{TEXT}</p><table><tr><td>{code}</table><p>{TEXT}</p>{menu}") == "\n".join(
+        [TEXT, code, TEXT, code, TEXT])
+    assert main_text(f"<p>{TEXT}</p><p>{TEXT}</p><p>{polish}</p>") == f"{TEXT}\n{TEXT}"

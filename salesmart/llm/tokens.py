@@ -10,6 +10,7 @@ pages that it needs.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.textbatch import Texts, sliced, span_hashes
+from salesmart.llm.textbatch import Texts, per_document, sliced, span_hashes
 from salesmart.session import new_output_dir
 
 WRITER = {
@@ -89,17 +90,29 @@ class PieceEncoder:
 
     Memory is bounded: the table of known pieces has a fixed number of slots,
     a newer piece replacing an older one, and the ids start afresh when they
-    reach ``most`` pieces.
+    reach ``most`` pieces or 16 times as many ids.  Pieces are only cut for byte-level
+    tokenizers that take texts as they are; with any other file, a text is one piece.
+
+    Each text is closed by ``end_id`` unless that is None.  Special tokens
+    spelled out in a text are recognised, or taken as plain text if ``plain``.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, slots: int = 1 << 21, most: int = 2_000_000):
+    def __init__(self, tokenizer_file: str, end_id: int | None, plain: bool = False, slots: int = 1 << 21, most: int = 2_000_000):
+        self.end_id, self.slots, self.most = end_id, slots, most
+        self._load(tokenizer_file, plain)
+        self._clear()
+
+    def _load(self, tokenizer_file: str, plain: bool) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.end_id, self.slots, self.most = end_id, slots, most
-        self._clear()
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = [t.content.encode() for t in added if not (plain and t.special)]
+        self.bytewise = _cuts_bytewise(tokenizer_file)
 
     def _clear(self) -> None:
         self.known = np.zeros(self.slots, np.uint64)
@@ -108,7 +121,7 @@ class PieceEncoder:
         self.length = np.zeros(1 << 16, np.int64)
         self.ids = np.zeros(1 << 20, np.int32)
         self.entries = self.used = 0
-        self._add([[self.end_id]])
+        self._add([[] if self.end_id is None else [self.end_id]])
 
     def _add(self, encoded: list[list[int]]) -> np.ndarray:
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -128,8 +141,17 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _cut(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the texts' pieces, and per document the range of its pieces."""
+        if self.bytewise:
+            return pieces(texts)
+        filled = np.diff(texts.offsets) > 0
+        return texts.offsets[:-1][filled], np.concatenate(([0], np.cumsum(filled)))
+
     def _encode_pieces(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
         """Pieces that are one word, with or without a space before it, go straight to the vocabulary's merges."""
+        if not self.bytewise:
+            return self._encode([texts.text(s, e) for s, e in zip(starts, ends)])
         data = texts.data
         other = np.concatenate(([0], np.cumsum(~(_LETTER[data] | (data == 0xC3) | _latin(data)))))
         word = (other[ends] - other[starts] == (data[starts] == 0x20)) & (ends - starts > (data[starts] == 0x20))
@@ -143,10 +165,10 @@ class PieceEncoder:
         return out
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """All documents' ids, each closed by the end id, and n + 1 offsets."""
-        if self.entries > self.most:
+        """All documents' ids, each closed by the end id if there is one, and n + 1 offsets."""
+        if self.entries > self.most or self.used > 16 * self.most:
             self._clear()
-        starts, ranges = pieces(texts)
+        starts, ranges = self._cut(texts)
         ends = np.append(starts[1:], len(texts.data))
         keys = span_hashes(texts.prefix(), starts, ends)
         slot = (keys % np.uint64(self.slots)).astype(np.int64)
@@ -161,40 +183,123 @@ class PieceEncoder:
             self.known[into] = new
             held = self.known[into] == new  # several may have met in one slot: the last one has it
             self.entry[into[held]] = added[held]
+        again = self._uncertain(texts, found, ranges)
         found = np.insert(found, ranges[1:], 0)  # entry 0 is the end id
         bounds = ranges + np.arange(len(ranges))
         lengths = self.length[found]
         upto = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.repeat(self.first[found] - upto[:-1], lengths) + np.arange(upto[-1])]
         offsets = upto[bounds]
+        return self._encode_whole(texts, again, ids, offsets) if len(again) else (ids, offsets)
+
+    def _uncertain(self, texts: Texts, found: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        """Documents that can't be encoded in pieces: special tokens spelled out in a text are cut out first."""
         raw = texts.data.tobytes()
-        if any(s in raw for s in self.special):
-            return self._with_special(texts, ids, offsets)
-        return ids, offsets
-
-    def _with_special(self, texts: Texts, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Special tokens spelled out in a text are cut out first, so such texts are encoded whole."""
-        out = []
-        for k in range(len(texts)):
-            raw = texts.data[texts.offsets[k]:texts.offsets[k + 1]].tobytes()
-            out.append(np.array([*self._encode([raw.decode()])[0], self.end_id], np.int32)
-                       if any(s in raw for s in self.special) else ids[offsets[k]:offsets[k + 1]])
+        if not self.bytewise or not any(s in raw for s in self.special):
+            return np.zeros(0, np.int64)
+        each = (raw[a:b] for a, b in zip(texts.offsets[:-1], texts.offsets[1:]))
+        return np.flatnonzero([any(s in text for s in self.special) for text in each])
+
+    def _encode_whole(self, texts: Texts, which: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Replace the ids of some documents by those of their whole texts."""
+        out = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
+        end = [] if self.end_id is None else [self.end_id]
+        for k, found in zip(which, self._encode([texts.text(texts.offsets[k], texts.offsets[k + 1]) for k in which])):
+            out[k] = np.array([*found, *end], np.int32)
         return np.concatenate(out), np.concatenate(([0], np.cumsum([len(x) for x in out])))
 
 
-_encoders: dict[tuple[str, int], PieceEncoder] = {}
+class SentencePieceEncoder(PieceEncoder):
+    """The same for sentencepiece models, which write a space before each text themselves.
+
+    Where no entry of the vocabulary goes on after a word's end, texts can be
+    cut before each space that follows something else.  A document with a
+    piece that the model's own clean-up changes is encoded whole.
+    """
+
+    def _load(self, tokenizer_file: str, plain: bool) -> None:
+        from sentencepiece import SentencePieceProcessor
+
+        self.tokenizer = SentencePieceProcessor(model_file=tokenizer_file)
+        self.spelled = spelled_entries(tokenizer_file)
+        names = map(self.tokenizer.id_to_piece, range(self.tokenizer.get_piece_size()))
+        self.bytewise = not any("\u2581" in name.lstrip("\u2581") for name in names)
+        self.changed: set[int] = set()
+
+    def _clear(self) -> None:
+        self.changed = set()
+        super()._clear()
+
+    def _cut(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        if not self.bytewise:
+            return super()._cut(texts)
+        space = texts.data == 0x20
+        cut = np.zeros(len(texts.data) + 1, bool)
+        cut[1:-1] = space[1:] & ~space[:-1]
+        cut[texts.offsets] = True
+        starts = np.flatnonzero(cut[:-1])
+        return starts, np.searchsorted(starts, texts.offsets)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return self.tokenizer.encode(texts, num_threads=1)
+
+    def _encode_pieces(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
+        within = ~np.isin(starts, texts.offsets)  # these begin with the space that the model adds to a text
+        found = self._encode([texts.text(s, e) for s, e in zip(starts + within, ends)])
+        if self.bytewise:
+            raw, lead = texts.data.tobytes(), within.tolist()
+            for k, (ids, s, e) in enumerate(zip(found, starts.tolist(), ends.tolist())):
+                if b"".join([self.spelled[i] for i in ids]) != (raw[s:e] if lead[k] else b" " + raw[s:e]):
+                    self.changed.add(self.entries + k)
+        return found
+
+    def _uncertain(self, texts: Texts, found: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+        if not self.changed:
+            return np.zeros(0, np.int64)
+        return np.flatnonzero(per_document(np.isin(found, list(self.changed)), ranges))
+
+
+def _cuts_bytewise(tokenizer_file: str) -> bool:
+    """Whether a file's tokenizer splits texts as `pieces` expects and changes nothing before."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        form = json.load(f)
+    split, model = form.get("pre_tokenizer") or {}, form["model"]
+    return (not form.get("normalizer") and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+            and model.get("type") == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+
+
+def spelled_entries(tokenizer_file: str) -> list[bytes]:
+    """The bytes that each entry of a byte-level or sentencepiece vocabulary stands for."""
+    if tokenizer_file.endswith(".model"):
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=tokenizer_file)
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        return [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("\u2581", " ").encode() for i, n in enumerate(names)]
+    from tokenizers import Tokenizer
+
+    byte = {chr(c): b for b, c in enumerate(_SPELLED.tolist())}
+    vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab()
+    out = [b""] * (max(vocabulary.values()) + 1)
+    for name, i in vocabulary.items():
+        out[i] = bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode()
+    return out
+
+
+_encoders: dict[tuple, PieceEncoder] = {}
 
 
-def _encoder(tokenizer_file: str, end_id: int) -> PieceEncoder:
-    """One encoder per Python worker, kept from task to task."""
-    if (tokenizer_file, end_id) not in _encoders:
-        _encoders[tokenizer_file, end_id] = PieceEncoder(tokenizer_file, end_id)
-    return _encoders[tokenizer_file, end_id]
+def text_encoder(tokenizer_file: str, end_id: int | None = None, plain: bool = False, **memory: int) -> PieceEncoder:
+    """One encoder per Python worker, kept from task to task; files named ``.model`` are sentencepiece's."""
+    key = tokenizer_file, end_id, plain
+    if key not in _encoders:
+        _encoders[key] = (SentencePieceEncoder if tokenizer_file.endswith(".model") else PieceEncoder)(*key, **memory)
+    return _encoders[key]
 
 
 def _tokenize(text: str, tokenizer_file: str, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = _encoder(tokenizer_file, end_id), 0
+        encoder, before = text_encoder(tokenizer_file, end_id), 0
         for batch in batches:
             for rows, texts in sliced(batch, text):
                 ids, offsets = encoder.encode(texts)

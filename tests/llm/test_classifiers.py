@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.llm import class_model, quality_rules, ranking, toxicity
 from salesmart.llm.quality_rules import COUNTS, apply_quality_rules
@@ -24,10 +25,18 @@ def test_ranking_tells_held_out_quality(spark, labels):
     assert sum(r.predicted == labels[r.doc_id].quality for r in rows) >= 0.95 * len(rows)
 
 
-def test_toxic_words_are_graded(spark, labels):
-    rows = [r for r in toxicity.toxic_documents(spark, data_root("sf0.01")).collect() if r.doc_id in labels]
-    assert sum(r.toxic == (labels[r.doc_id].toxic == 1) for r in rows) >= 0.97 * len(rows)
-    assert all(0 <= r.expected_severity <= 3 for r in rows)
+def test_toxicity_is_told_on_rows_kept_out_of_the_fit(spark):
+    """Recall and false alarms on a quarter of the labels, and on harmless texts with one insult added for the test."""
+    root = data_root("sf0.1")
+    docs, marks = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
+    out = F.xxhash64("doc_id") % 4 == 0
+    model = toxicity.toxicity_model(docs, marks.where(~out))
+    held = docs.join(marks.where(out), "doc_id").cache()
+    found = [(r.toxic, r.expected) for r in toxicity.grade_toxicity(held, model).join(held.select("doc_id", F.col("toxic").alias("expected")), "doc_id").select("toxic", "expected").collect()]
+    assert sum(t for t, e in found if e) >= 0.8 * sum(e for _, e in found)
+    assert sum(t for t, e in found if not e) <= 0.01 * len(found)
+    insulted = held.where("toxic = 0 AND lang = 'en'").withColumn("text", F.concat("text", F.lit(" You idiot.")))
+    assert toxicity.grade_toxicity(insulted, model).agg(F.avg(F.col("toxic").cast("int"))).first()[0] >= 0.95
 
 
 def counts(text):

@@ -261,3 +261,8 @@ def actor_costar_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of actors connected through shared films, labelled by their smallest actor id."""
     w = _w(spark, root)
     return graph.connected_components(w.actors, w.movie_actor).select("actor_id", "group_id")
+
+
+def actor_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Every actor's influence: high for those who share many films with influential actors."""
+    return graph.influence(_w(spark, root).movie_actor)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import affinity, forecast, profitability, reports, revenue
+from salesmart.plans import affinity, forecast, lifecycles, planning, profitability, reports, revenue
 from salesmart.plans.feed import date_dimension as _date_dimension
 from salesmart.session import new_output_dir
 from salesmart.sources.store import SnapshotTable
@@ -249,3 +249,29 @@ def products_bought_together(spark: SparkSession, root: str, min_support: float
 def net_sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Net sales per sales channel, platform and fiscal year."""
     return reports.net_sales_by_channel(Warehouse(spark, root))
+
+
+# ---------------------------------------------------------------- planning
+def consistent_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast of months not yet sold, corrected so that its past bias vanishes for every customer and product."""
+    return planning.consistent_forecast(Warehouse(spark, root))
+
+
+def stock_plan(spark: SparkSession, root: str, z: float = 1.65) -> DataFrame:
+    """Forecast demand per product and month not yet sold, with a safety stock sized by past forecast errors."""
+    return planning.stock_plan(Warehouse(spark, root), z)
+
+
+def customer_product_retention(spark: SparkSession, root: str, quiet_months: int = 12) -> DataFrame:
+    """How long customers keep buying a product, as a survival curve per product division."""
+    return lifecycles.customer_product_retention(Warehouse(spark, root), quiet_months)
+
+
+def product_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The runs of months over which each product's share of all units sold kept its level."""
+    return lifecycles.product_level_shifts(Warehouse(spark, root))
+
+
+def product_offers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The n products to offer each customer next, best first."""
+    return affinity.product_offers(Warehouse(spark, root), n)

@@ -96,3 +96,35 @@ def connected_components(nodes: DataFrame, credits: DataFrame, node: str = "acto
     every = nodes.select(node).unionByName(known.select(node)).distinct()
     return every.join(labels.withColumnRenamed("node", node), node, "left").select(
         node, F.coalesce("component", node).alias("group_id"))
+
+
+def influence(credits: DataFrame, node: str = "actor_id", via: str = "movie_id", damping: float = 0.85, error: float = 1e-5) -> DataFrame:
+    """PageRank over nodes that share films, each link weighted by the number of films shared.
+
+    A score passes from a node to its films and on to their other nodes, so
+    pairs are never formed.  Scores are kept per link (score / links), on which
+    the walk is symmetric; that allows Chebyshev steps, which need a third of
+    the rounds of plain power iteration.  Stops when the remaining difference
+    proves every score right to a relative ``error``.  Nodes without a partner
+    have no score.
+    """
+    edges = credits.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
+    shared = edges.groupBy(via).agg((F.count("*") - 1).alias("others")).where("others > 0")
+    edges = _checkpoint(edges.join(shared, via))
+    state = _checkpoint(edges.groupBy(node).agg(F.sum("others").alias("links"), F.count("*").alias("films")))
+    found = state.agg(F.count("*").alias("nodes"), F.sum("links").alias("links")).first()
+    if not found.nodes:
+        return state.select(node, F.lit(0.0).alias("score"))
+    state = state.withColumns({"now": F.lit(1 / found.links), "before": F.lit(0.0)})
+    weight = 1.0
+    while True:
+        films = edges.join(state.select(node, "now"), node).groupBy(via).agg(F.sum("now").alias("passed"))
+        reached = edges.select(node, via).join(films, via).groupBy(node).agg(F.sum("passed").alias("passed"))
+        moved = ((1 - damping) / found.nodes + damping * (F.col("passed") - F.col("films") * F.col("now"))) / F.col("links")
+        state = _checkpoint(state.join(reached, node).select(node, "links", "films", "now", "before", moved.alias("step")))
+        left = state.agg(F.max(F.abs(F.col("step") - F.col("now"))).alias("most"), F.min("step").alias("least")).first()
+        if left.most <= error * (1 - damping) * left.least:
+            return state.select(node, (F.col("step") * F.col("links")).alias("score"))
+        state = state.select(node, "links", "films", (weight * (F.col("step") - F.col("before")) + F.col("before")).alias("next"), "now")
+        state = state.withColumnsRenamed({"now": "before"}).withColumnsRenamed({"next": "now"})
+        weight = 2 / (2 - damping ** 2) if weight == 1 else 1 / (1 - damping ** 2 * weight / 4)

@@ -12,6 +12,7 @@ from decimal import ROUND_CEILING, Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.relational import position_in_order
 from salesmart.plans.revenue import sales_lines
 from salesmart.sources.tables import Warehouse
 
@@ -59,6 +60,32 @@ def products_bought_together(w: Warehouse, min_support: float = 0.002) -> DataFr
                     (both / F.col("n_b")).alias("confidence_b_a"), (both / F.col("n_a") / (F.col("n_b") / total)).alias("lift")))
 
 
+def product_offers(w: Warehouse, n: int = 5, older: float = 0.3) -> DataFrame:
+    """The ``n`` products to offer each customer next, learnt from all fiscal years before the latest.
+
+    Offers are what most other customers took up and still buy, less what the
+    customer had already.  A buyer counts in full if it bought the product in
+    the last year learnt from, and as ``older`` if only before.
+
+    All products are ranked once.  A customer with k purchases finds its
+    offers among the first k + n ranks, so what is looked up grows with the
+    purchases, not with customers times products.
+    """
+    bought = (sales_lines(w).where("sold_quantity > 0").join(w.dim_customer.select("customer_code"), "customer_code", "left_semi")
+              .join(w.dim_product.select("product_code"), "product_code", "left_semi")
+              .groupBy("customer_code", "product_code", "fiscal_year").agg(F.count("*").alias("sales")).checkpoint())
+    year = bought.agg(F.max("fiscal_year")).scalar()
+    had = bought.where(F.col("fiscal_year") < year).groupBy("customer_code", "product_code").agg(F.max("fiscal_year").alias("latest")).checkpoint()
+    buyers = had.groupBy("product_code").agg(F.sum(F.when(F.col("latest") == year - 1, 1.0).otherwise(older)).alias("buyers"))
+    ranked = position_in_order(buyers, [F.desc("buyers"), F.asc("product_code")], "rank").select("product_code", "rank").checkpoint()
+    reach = had.groupBy("customer_code").agg((F.count("*") + n).alias("reach"))
+    near = reach.select("customer_code", F.explode(F.sequence(F.lit(1).cast("long"), "reach")).alias("rank")).join(ranked, "rank")
+    new = near.join(had, ["customer_code", "product_code"], "left_anti")
+    best_first = Window.partitionBy("customer_code").orderBy("rank")
+    return (new.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= n)
+            .select("customer_code", "position", "product_code"))
+
+
 def similar_movies_by_cast(w: Warehouse, n: int = 5, star_films: int = 200) -> DataFrame:
     """For each film, the ``n`` films whose casts overlap most with its own (shared actors over all actors).
 

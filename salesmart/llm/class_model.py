@@ -1,11 +1,11 @@
 """Language-model scores from a class-based bigram model (Brown clustering).
 
-Every word of the training corpus is assigned to a class by exchange: words
-move to the class that makes the class sequence of the corpus most
-predictable.  The most frequent words are placed first, one at a time.  Then
-all words move in parallel, half of them in each sweep, by their counts of
-neighbouring classes and the counts of class pairs, until that gains next to
-nothing.  A text's probability is the product,
+Every word of the training corpus is assigned to a class.  The most frequent
+words are clustered by exchange: they move, one at a time, to the class that
+makes the class sequence of the corpus most predictable.  All others are then
+placed by the same gain, from their counts of neighbouring classes: frequent
+ones beside clustered words, then the next ones beside those, and rare words
+last.  So each word's neighbours are counted about once, not in every sweep.  A text's probability is the product,
 over its words and its end, of the chance of the word's class after the class
 before it and the chance of the word in its class.
 
@@ -16,8 +16,7 @@ classes of all others are joined to where they are used.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import count
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,11 @@ from pyspark.sql import types as T
 from salesmart.llm.staging import staged
 from salesmart.llm.textbatch import ASCII_SPACE, Texts, per_document, sliced, span_hashes
 
-CLUSTERED = 1000  # words that are placed one at a time, before all words move in parallel
+CLUSTERED = 1000  # words that are clustered by exchange
+WIDER = 8  # each of two steps places the words up to so many times the rank reached, the last step all others
 CLASSES = 32  # 61 at most, so that a word's slots fit into SLOT_BITS
 FREQUENT = 500_000  # words whose counts and classes every task holds: 9 MB
 ADDED = 0.1  # to every count
-TURNS = 2  # words move in so many groups: if all moved at once, neighbours would chase each other
-LEAST_GAIN = 2e-3  # of the predictability, for which another sweep is made
 SLOT_BITS = 7  # the low bits of a word's hash, left free for what is counted of it
 _U = np.uint64
 _SLOTS = 1 << SLOT_BITS
@@ -141,41 +139,22 @@ def _rise(x: np.ndarray, n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(x + n, 1)) + x * np.log1p(n / np.maximum(x, 1))
 
 
-def better_classes(table: np.ndarray, right: np.ndarray, left: np.ndarray, own: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """The best class of each word while all others stay where they are.
+def best_classes(table: np.ndarray, right: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """The best class of each word that has none yet.
 
-    ``table`` counts class pairs; its last two classes (words without a class,
-    and a text's end) take no words.  ``right`` and ``left`` count each word's
-    next and previous classes, ``own`` how often it follows itself.
+    ``table`` counts class pairs; its last two classes (words never seen, and
+    a text's end) take no words.  ``right`` and ``left`` count each word's next
+    and previous classes.
     """
-    classes, each = len(table) - 2, np.arange(len(label))
-    total = right.sum(1)
-    right, left = right.copy(), left.copy()
-    right[each, label] -= own
-    left[each, label] -= own
-    placed = np.flatnonzero(label < classes)  # these are taken out of their class first
-    gain = np.zeros((len(label), classes))
-    for pairs, there, back in ((table, right, left), (table.T, left, right)):
+    classes = len(table) - 2
+    gain = np.zeros((len(right), classes))
+    for pairs, there in ((table, right), (table.T, left)):
         word, beside = np.nonzero(there)
-        n, old = there[word, beside], label[word]
-        cells = pairs[:classes, beside].T.copy()
-        inside = beside == old
-        cells[inside] -= back[word[inside], :classes]
-        mine = np.flatnonzero(old < classes)
-        cells[mine, old[mine]] -= n[mine] + np.where(inside, own[word], 0)[mine]
         found, first = np.unique(word, return_index=True)
         if len(found):
-            gain[found] += np.add.reduceat(_rise(cells, n[:, None]), first)
-    cell = np.tile(np.diag(table)[:classes], (len(label), 1))
-    cell[placed, label[placed]] -= (right + left)[placed, label[placed]] + own[placed]
-    gain += _rise(cell + right[:, :classes], left[:, :classes] + own[:, None]) - _rise(cell, left[:, :classes])
-    size = np.tile(table.sum(1)[:classes], (len(label), 1))
-    size[placed, label[placed]] -= total[placed]
-    gain -= 2 * _rise(size, total[:, None])
-    best = gain.argmax(1)
-    stays = placed[gain[placed, best[placed]] <= gain[placed, label[placed]] + 1e-9]
-    best[stays] = label[stays]
-    return best
+            gain[found] += np.add.reduceat(_rise(pairs[:classes, beside].T, there[word, beside][:, None]), first)
+    gain -= _rise(table.sum(1)[:classes], right.sum(1)[:, None]) + _rise(table.sum(0)[:classes], left.sum(1)[:, None])
+    return gain.argmax(1)
 
 
 @dataclass
@@ -183,10 +162,11 @@ class ClassModel:
     words: np.ndarray  # hashes of frequent words, ascending
     counts: np.ndarray
     label: np.ndarray  # class of each frequent word
-    transition: np.ndarray  # log10 chance of a class after a class; the last two are words never seen, and the end
-    emission: np.ndarray  # log10 of each class's smoothed total, negative
+    kinds: int  # classes, with those of words never seen and of a text's end
     total: int  # training tokens
     distinct: int  # different training tokens
+    transition: np.ndarray | None = None  # log10 chance of a class after a class; the last two are words never seen, and the end
+    emission: np.ndarray | None = None  # log10 of each class's smoothed total, negative
 
 
 def _found(words: np.ndarray, values: np.ndarray, tokens: np.ndarray, other: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,88 +178,63 @@ def _found(words: np.ndarray, values: np.ndarray, tokens: np.ndarray, other: int
     return at, np.where(at >= 0, values[at], other)
 
 
-def _beside(words: np.ndarray, label: np.ndarray, kinds: int) -> Callable:
-    """Per word, slots for the classes of next and previous words, and for itself as the next word."""
+def _beside(words: np.ndarray, label: np.ndarray, kinds: int, among: np.ndarray | None) -> Callable:
+    """Slots for the known classes beside each word that isn't in ``words``, only for those in ``among`` if given."""
     def find(texts: Texts) -> np.ndarray:
         tokens, _ = _tokens(texts)
-        _, now = _found(words, label, tokens, _JOINED)
-        before, last = np.append(_END, tokens[:-1]), np.append(kinds - 1, now[:-1])  # an end precedes every text
-        return np.concatenate([(before | now.astype(_U))[now != _JOINED], (tokens | (last + kinds).astype(_U))[last != _JOINED],
-                               tokens[before == tokens] | _U(2 * kinds)])
+        at, now = _found(words, label, tokens, _JOINED)
+        wanted = (at < 0) & (tokens != _END)
+        if among is not None:
+            wanted &= _found(among, among, tokens, 0)[0] >= 0
+        last, following = np.append(kinds - 1, now[:-1]), np.append(now[1:], _JOINED)  # an end precedes every text, and closes it
+        after, before = wanted & (following != _JOINED), wanted & (last != _JOINED)
+        return np.concatenate([tokens[after] | following[after].astype(_U), tokens[before] | (last[before] + kinds).astype(_U)])
 
     return find
 
 
-def _beside_joined(words: np.ndarray, kinds: int) -> Callable:
-    """The neighbours whose classes tasks don't hold, with the word and first slot that they count for."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in sliced(batch, "text"):
-                tokens, _ = _tokens(texts)
-                at, _ = _found(words, words, tokens, 0)
-                before, now = np.append(_END, tokens[:-1]), at < 0
-                last = np.append(False, now[:-1])
-                keys = np.concatenate([before[now], tokens[last] | _U(kinds)])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.concatenate([tokens[now], before[last]]).view(np.int64))],
-                                                 names=["key", "word"])
-
-    return run
+def _placing(table: np.ndarray) -> Callable:
+    kinds = len(table)
 
-
-def _contexts(batch: pa.RecordBatch, kinds: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Next and previous classes, own successions and class of the words in a batch, a few at a time."""
-    for start in range(0, len(batch), 2048):
-        part = batch.slice(start, 2048)
-        lists = part.column(part.schema.get_field_index("slots"))
-        packed = lists.flatten().to_numpy()
-        row = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-        counted = np.bincount(row * _SLOTS + packed % _SLOTS, packed // _SLOTS, len(part) * _SLOTS).reshape(len(part), _SLOTS)
-        label = part.column(part.schema.get_field_index("label")).to_numpy().astype(np.int64)
-        yield part, counted[:, :kinds], counted[:, kinds:2 * kinds], counted[:, 2 * kinds], label
-
-
-def _class_pairs(kinds: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((kinds, kinds))
         for batch in batches:
-            for _, right, _, _, label in _contexts(batch, kinds):
-                table += np.eye(kinds)[label].T @ right
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(kinds * kinds)), pa.array(table.ravel().astype(np.int64))], names=["pair", "n"])
+            for start in range(0, len(batch), 2048):
+                part = batch.slice(start, 2048)
+                lists = part.column(1)
+                packed = lists.flatten().to_numpy()
+                row = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
+                counted = np.bincount(row * _SLOTS + packed % _SLOTS, packed // _SLOTS, len(part) * _SLOTS).reshape(len(part), _SLOTS)
+                label = best_classes(table, counted[:, :kinds], counted[:, kinds:2 * kinds])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(label.astype(np.int32))], names=["word", "label"])
 
     return run
 
 
-def _moved(table: np.ndarray, turn: int) -> Callable:
-    """Move the words without a class and those whose turn it is."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, right, left, own, label in _contexts(batch, len(table)):
-                word = part.column(part.schema.get_field_index("word")).to_numpy().view(_U) >> _U(SLOT_BITS)
-                free = (label == len(table) - 2) | (word % _U(TURNS) == _U(turn % TURNS)) & (label != len(table) - 1)
-                label[free] = better_classes(table, right[free], left[free], own[free], label[free])
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(label.astype(np.int32))], names=["word", "c", "label"])
-
-    return run
-
+def _placed(texts: DataFrame, table: np.ndarray, find: Callable) -> DataFrame:
+    """Classes of the words whose neighbours ``find`` counts, as (word, label)."""
+    counts = texts.mapInArrow(_sums(["key"], 1_000_000, find), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    slots = (counts.groupBy(F.col("key").bitwiseAND(-_SLOTS).alias("word"))
+             .agg(F.collect_list(F.col("n") * _SLOTS + F.col("key").bitwiseAND(_SLOTS - 1)).alias("slots")))
+    return staged(slots.mapInArrow(_placing(table), "word long, label int"), "word-classes")
 
-def _predictability(table: np.ndarray) -> float:
-    f = lambda x: (x * np.log(np.maximum(x, 1))).sum()
-    return f(table) - f(table.sum(0)) - f(table.sum(1)) + f(table.sum())
 
+def learn_classes(training: DataFrame, text: str = "text", clustered: int = CLUSTERED, classes: int = CLASSES,
+                  frequent: int = FREQUENT) -> tuple[ClassModel, DataFrame]:
+    """Assign all words of ``training`` to classes.
 
-def fit_class_model(training: DataFrame, text: str = "text", clustered: int = CLUSTERED, classes: int = CLASSES,
-                    frequent: int = FREQUENT) -> tuple[ClassModel, DataFrame]:
-    """Learn the model from all texts of ``training``; also returns all words' counts and classes as (word, c, label)."""
+    Returns a model without transitions yet, and all words' counts and classes as (word, c, label).
+    """
     texts = training.select(F.col(text).alias("text"))
     counts = staged(texts.mapInArrow(_sums(["word"], 1_000_000, lambda t: _tokens(t)[0]), "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("c")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(frequent).toArrow()
-    words, c = top["word"].to_numpy().astype(np.int64).view(_U), top["c"].to_numpy()
+    top = counts.orderBy(F.desc("c"), "word").limit(max(frequent, WIDER ** 2 * clustered)).toArrow()
+    by_rank, c = top["word"].to_numpy().astype(np.int64).view(_U), top["c"].to_numpy()[:frequent]
+    words, by_rank = by_rank[:frequent], by_rank[by_rank != _END]
     least, last = (int(c[-1]), int(words.view(np.int64)[-1])) if len(c) else (0, 0)
     held = (F.col("c") > least) | (F.col("c") == least) & (F.col("word") <= last)  # the frequent words
-    ranked = np.flatnonzero(words != _END)[:clustered]
-    few, n = np.append(words[ranked], _END), len(ranked)
+    n = min(clustered, len(by_rank))
+    few = np.append(by_rank[:n], _END)
     by_hash = np.argsort(few)
     few, place = few[by_hash], np.where(by_hash == n, n + 1, by_hash)
 
@@ -294,48 +249,65 @@ def fit_class_model(training: DataFrame, text: str = "text", clustered: int = CL
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     first = exchange_classes(pairs.reshape(n + 2, n + 2), classes)
     kinds = int(first.max()) + 1
+    member = np.eye(kinds)[first]
+    table = member.T @ pairs.reshape(n + 2, n + 2) @ member
+    known, label, rest = few, first[place], []
+    for step in (WIDER, WIDER ** 2, None):
+        if len(known) >= size.distinct:
+            break
+        among = None if step is None else np.sort(by_rank[:step * clustered])
+        placed = _placed(texts, table, _beside(known, label, kinds, among))
+        if step is None:
+            rest = [placed]
+        else:
+            found = placed.toArrow()
+            known = np.append(known, found["word"].to_numpy().astype(np.int64).view(_U))
+            order = np.argsort(known)
+            known, label = known[order], np.append(label, found["label"].to_numpy())[order]
+    assigned = training.sparkSession.createDataFrame(pa.table({"word": known.view(np.int64), "label": label.astype(np.int32)}))
+    for placed in rest:
+        assigned = assigned.unionByName(placed)
+    # words that stand beside no placed one go to the first class
+    labels = staged(counts.join(assigned, "word", "left").select("word", "c", F.coalesce("label", F.lit(0)).alias("label")), "class-counts")
+    model = labels.where(held).toArrow()
+    words = model["word"].to_numpy().astype(np.int64).view(_U)
     order = np.argsort(words)
-    words, c = words[order], c[order]
+    return ClassModel(words[order], model["c"].to_numpy()[order], model["label"].to_numpy()[order].astype(np.int64), kinds,
+                      int(size.total), int(size.distinct)), labels
+
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pairs(kinds: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(kinds * kinds, np.int64)
         for batch in batches:
-            _, at = _found(few, place, batch.column(0).to_numpy().view(_U), n)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first[at].astype(np.int32))], names=["word", "c", "label"])
-
-    labels = counts.mapInArrow(placed, "word long, c long, label int")
-    joined = staged(texts.mapInArrow(_beside_joined(words, kinds), "key long, word long"), "rare-neighbours") if size.distinct > len(words) else None
-    best = None
-    for turn in count():
-        labels = staged(labels, "word-classes")
-        now = labels.where(held).select("word", "label").toArrow()
-        label = now["label"].to_numpy()[np.argsort(now["word"].to_numpy().astype(np.int64).view(_U))]
-        beside = texts.mapInArrow(_sums(["key"], 1_000_000, _beside(words, label, kinds)), "key long, n long")
-        if joined is not None:
-            beside = beside.unionByName(joined.join(labels.where(~held), "word").groupBy((F.col("key") + F.col("label")).alias("key")).agg(F.count("*").alias("n")))
-        slots = (beside.groupBy("key").agg(F.sum("n").alias("n")).groupBy(F.col("key").bitwiseAND(-_SLOTS).alias("word"))
-                 .agg(F.collect_list(F.col("n") * _SLOTS + F.col("key").bitwiseAND(_SLOTS - 1)).alias("slots")))
-        contexts = staged(labels.join(slots, "word").select("word", "c", "label", "slots"), "word-contexts")
-        sums = contexts.mapInArrow(_class_pairs(kinds), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-        table = np.zeros(kinds * kinds)
-        table[sums["pair"].to_numpy()] = sums["n"].to_numpy()
-        table = table.reshape(kinds, kinds)
-        reached = _predictability(table)
-        complete = best is not None and not best[1][kinds - 2].any()  # all words had classes before
-        if complete and reached <= best[0]:
-            break
-        enough = complete and reached - best[0] < LEAST_GAIN * reached
-        best = reached, table, label, labels
-        if enough:
-            break
-        labels = contexts.mapInArrow(_moved(table, turn), "word long, c long, label int")
-    _, table, label, labels = best
-    transition = np.log10((table + ADDED) / (table.sum(1, keepdims=True) + ADDED * kinds))
+            now = np.frombuffer(b"".join(x.as_buffer() for x in batch.column(0)), np.uint8).astype(np.int64)
+            table += np.bincount(np.append(kinds - 1, now[:-1])[:len(now)] * kinds + now, minlength=kinds * kinds)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(kinds * kinds)), pa.array(table)], names=["pair", "n"])
+
+    return run
+
+
+def with_transitions(model: ClassModel, labels: DataFrame, sequences: DataFrame) -> ClassModel:
+    """Complete a model by the class pairs of its training texts, as `class_sequences` gives them."""
+    kinds = model.kinds
+    sums = sequences.select("classes").mapInArrow(_pairs(kinds), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(kinds * kinds)
+    table[sums["pair"].to_numpy()] = sums["n"].to_numpy()
+    table = table.reshape(kinds, kinds)
     different = np.zeros(kinds)
     for r in labels.groupBy("label").count().collect():
         different[r.label] = r["count"]
     different[kinds - 2] += 1  # words never seen
-    emission = -np.log10(table.sum(0) + ADDED * np.maximum(different, 1))
-    return ClassModel(words, c, label, transition, emission, int(size.total), int(size.distinct)), labels
+    return replace(model, transition=np.log10((table + ADDED) / (table.sum(1, keepdims=True) + ADDED * kinds)),
+                   emission=-np.log10(table.sum(0) + ADDED * np.maximum(different, 1)))
+
+
+def fit_class_model(training: DataFrame, text: str = "text", clustered: int = CLUSTERED, classes: int = CLASSES,
+                    frequent: int = FREQUENT) -> tuple[ClassModel, DataFrame]:
+    """Learn the model from all texts of ``training``; also returns all words' counts and classes as (word, c, label)."""
+    model, labels = learn_classes(training, text, clustered, classes, frequent)
+    texts = training.select(F.lit(0).alias("doc_id"), F.col(text).alias("text"))
+    return with_transitions(model, labels, class_sequences(texts, model, labels)), labels
 
 
 def _held_classes(model: ClassModel) -> Callable:
@@ -360,57 +332,82 @@ def _held_classes(model: ClassModel) -> Callable:
     return run
 
 
-def _class_scores(model: ClassModel) -> Callable:
-    """Replace ``classes`` and the joined classes in ``more`` by the classes' part of the score."""
-    end = len(model.transition) - 1
-
+def _complete(end: int) -> Callable:
+    """Put the joined classes in ``more`` into ``classes``; words that the corpus lacks have the class before the end's."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             classes, more = (batch.column(batch.schema.get_field_index(c)) for c in ("classes", "more"))
-            sizes = np.array([len(x.as_buffer()) for x in classes], np.int64)
-            ranges = np.concatenate(([0], np.cumsum(sizes)))
-            now = np.frombuffer(b"".join(x.as_buffer() for x in classes), np.uint8).astype(np.int64)
+            ranges = np.concatenate(([0], np.cumsum([len(x.as_buffer()) for x in classes]))).astype(np.int64)
+            now = np.frombuffer(b"".join(x.as_buffer() for x in classes), np.uint8).copy()
             rare = np.flatnonzero(now == _JOINED)
             now[rare] = end - 1
             packed = more.flatten().to_numpy()
             first = np.repeat(np.searchsorted(rare, ranges[:-1]), np.diff(more.offsets.to_numpy()))
             now[rare[first + packed // _SLOTS]] = packed % _SLOTS
-            scores = model.transition[np.append(end, now[:-1]), now] + model.emission[now]
             kept = [c for c in batch.schema.names if c not in ("classes", "more")]
-            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), pa.array(per_document(scores, ranges))],
-                                             names=[*kept, "log_classes"])
+            whole = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ranges.astype(np.int32)), pa.py_buffer(now)])
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), whole], names=[*kept, "classes"])
 
     return run
 
 
-def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log10 probability of each text, one row per input row.
+def class_sequences(docs: DataFrame, model: ClassModel, words: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each text as the classes of its words and its end, a byte each.
 
-    ``words`` are all words' counts and classes, as `fit_class_model` returns
-    them.  Columns: ``doc_id``, ``n_tokens`` (words and the end), ``n_known``
-    (those in the training corpus), ``base_score`` (by word counts alone),
-    ``score`` (by classes) and ``perplexity`` (of a token, by classes).  Null
-    and empty texts consist of their end.
+    Columns: ``doc_id``, ``n_tokens``, ``n_known``, ``logs`` (the sum of the
+    tokens' log10 counts in the training corpus, smoothed) and ``classes``.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sums = [T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()), T.StructField("log_counts", T.DoubleType())]
     schema = T.StructType([*rows.schema.fields[:-1], *sums, T.StructField("classes", T.BinaryType()), T.StructField("rare", T.ArrayType(T.LongType()))])
-    scored = staged(rows.mapInArrow(_held_classes(model), schema), "text-scores")
-    found = (scored.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
+    held = staged(rows.mapInArrow(_held_classes(model), schema), "held-classes")
+    found = (held.select("row", F.posexplode("rare").alias("at", "word")).join(words, "word")
              .groupBy("row").agg(F.sum(F.log10(F.col("c") + ADDED) - float(np.log10(ADDED))).alias("log_more"),
                                  F.collect_list(F.col("at").cast("long") * _SLOTS + F.col("label")).alias("more")))
     # a word that the corpus lacks counts as 0
     logs = F.col("log_counts") + (F.col("n_tokens") - F.col("n_frequent")) * float(np.log10(ADDED)) + F.coalesce("log_more", F.lit(0.0))
-    whole = (scored.join(found, "row", "left").withColumn("more", F.coalesce("more", F.array().cast("array<long>")))
+    whole = (held.join(found, "row", "left").withColumn("more", F.coalesce("more", F.array().cast("array<long>")))
              .select("doc_id", "n_tokens", (F.col("n_frequent") + F.size("more")).alias("n_known"), logs.alias("logs"), "classes", "more"))
-    schema = T.StructType([*whole.schema.fields[:-2], T.StructField("log_classes", T.DoubleType())])
+    return staged(whole.mapInArrow(_complete(model.kinds - 1), T.StructType(whole.schema.fields[:-1])), "class-sequences")
+
+
+def _class_scores(model: ClassModel) -> Callable:
+    """Replace ``classes`` by their part of the score."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            classes = batch.column(batch.schema.get_field_index("classes"))
+            ranges = np.concatenate(([0], np.cumsum([len(x.as_buffer()) for x in classes]))).astype(np.int64)
+            now = np.frombuffer(b"".join(x.as_buffer() for x in classes), np.uint8).astype(np.int64)
+            scores = model.transition[np.append(model.kinds - 1, now[:-1])[:len(now)], now] + model.emission[now]
+            kept = [c for c in batch.schema.names if c != "classes"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), pa.array(per_document(scores, ranges))],
+                                             names=[*kept, "log_classes"])
+
+    return run
+
+
+def score_sequences(sequences: DataFrame, model: ClassModel) -> DataFrame:
+    """Scores of texts that `class_sequences` gives; see `score_texts`."""
+    schema = T.StructType([*sequences.schema.fields[:-1], T.StructField("log_classes", T.DoubleType())])
     unit = float(np.log10(model.total + ADDED * (model.distinct + 1)))
-    return (whole.mapInArrow(_class_scores(model), schema)
+    return (sequences.mapInArrow(_class_scores(model), schema)
             .select("doc_id", "n_tokens", "n_known", (F.col("logs") - F.col("n_tokens") * unit).alias("base_score"),
                     (F.col("logs") + F.col("log_classes")).alias("score"))
             .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
 
 
+def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Log10 probability of each text, one row per input row.
+
+    ``words`` are all words' counts and classes, as `fit_class_model` returns
+    them.  Columns: ``doc_id``, ``n_tokens`` (words and the end), ``n_known``
+    (those in the training corpus), ``base_score`` (by word counts alone),
+    ``score`` (by classes) and ``perplexity`` (of a token, by classes).  Null
+    and empty texts consist of their end.
+    """
+    return score_sequences(class_sequences(docs, model, words, doc_id, text), model)
+
+
 def _held_out() -> Column:
     """A tenth of the ids, never learnt from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
@@ -419,6 +416,8 @@ def _held_out() -> Column:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score the ``documents`` table by a model of nine tenths of it, one row per document."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    model, words = fit_class_model(docs.where(~_held_out()))
-    return score_texts(docs, model, words).select(
+    model, words = learn_classes(docs.where(~_held_out()))
+    sequences = class_sequences(docs, model, words)
+    model = with_transitions(model, words, sequences.where(~_held_out()))
+    return score_sequences(sequences, model).select(
         "doc_id", _held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

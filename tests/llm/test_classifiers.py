@@ -1,6 +1,8 @@
 """Held-out accuracy of the learnt operators, and brute-force counts."""
 
+import math
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -93,3 +95,21 @@ def test_kept_documents_have_all_their_columns(spark):
     docs = documents(spark, ["some text", None]).withColumnRenamed("row", "score")
     kept = ranking.keep_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert kept.columns == docs.columns and [r.score for r in kept.collect()] == [1, 1]
+
+
+def test_base_scores_equal_plain_ones(spark):
+    """Word counts of the documents learnt from, taken one by one."""
+    rows = {r.doc_id: r for r in spark.read.parquet(f"{data_root('sf0.001')}/documents.parquet").collect()}
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    tokens = {i: [*re.findall(WORD, (r.text or "").translate(fold)), None] for i, r in rows.items()}
+    held = {i for i in rows if zlib.crc32(str(i).encode()) % 10 == 0}
+    known = Counter(t for i, words in tokens.items() if i not in held for t in words)
+    total = sum(known.values())
+    found = class_model.language_scores(spark, data_root("sf0.001")).collect()
+    assert len(found) == len(rows) and {r.doc_id for r in found if r.held_out} == held
+    for r in found:
+        want = sum(math.log10((known[t] + 0.1) / (total + 0.1 * (len(known) + 1))) for t in tokens[r.doc_id])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens[r.doc_id]), sum(t in known for t in tokens[r.doc_id]), total)
+        assert r.base_score == pytest.approx(want, rel=1e-9)
+    unseen = [r for r in found if r.held_out]
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)  # classes help with texts not learnt from

@@ -23,6 +23,7 @@ FORMS = [
     ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 ]
 WINDOW = 20
+FIRST, PACKED, LONGS = ord("+"), 12, 7  # where the characters' counts stand: twelve to a long, five bits each, from + to z
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 # Character classes in order, each with the entropy in bits from which a window looks random (at most log2(20) = 4.3).
 CLASSES = [
@@ -36,8 +37,10 @@ ALLOWED = [
     r"^[0-9+/_=-]+$",  # numbers, dates and rules
     r"(?i)example|placeholder|changeme|x{6,}",  # placeholders
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
-    r"(?i)^/?([a-z]+[0-9]{0,4}[/_=-]+)+[a-z]*[0-9]{0,4}$",  # paths and slugs
 ]
+# Paths and slugs: words joined by signs, each with up to four digits after it; also numbers at the end.
+PATH_HAS = [r"(?i)^/?[a-z]", r"[A-Za-z0-9][/_=-]"]
+PATH_LACKS = r"(?i)\+|[0-9][a-z]|[0-9]{5}|[/_=-][0-9]{1,4}[/_=-]"
 
 
 SPAN = "struct<start:int,rank:int,stop:int,kind:string,value:string>"
@@ -68,24 +71,31 @@ def _random_looking(value: Column) -> Column:
     """Whether a window of the string reaches its class's entropy threshold.
 
     With n copies of each character in a window of w, the entropy is
-    log2(w) - sum(n log2 n) / w.  The sum is kept from step to step: a
-    character of which the window already holds n copies adds
-    (n + 1) log2(n + 1) - n log2 n, and takes as much away when it leaves.
+    log2(w) - sum(n log2 n) / w.  Both the sum and the characters' counts are
+    kept from step to step: a character that enters beside n copies adds
+    (n + 1) log2(n + 1) - n log2 n, and one that leaves takes as much away.
     """
     gains = F.array(*(F.lit((n + 1) * math.log2(n + 1) - (n * math.log2(n) if n else 0.0)) for n in range(WINDOW)))
 
-    def gain(among: Column, character: Column) -> Column:
-        return F.get(gains, F.length(among) - F.length(F.replace(among, character, F.lit(""))))
-
-    def step(acc: Column, i: Column) -> Column:
-        # the characters that both the window before and the window now hold
-        among = F.substring(value, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
-        leaves = F.when(i > WINDOW, gain(among, F.substring(value, i - WINDOW, F.lit(1)))).otherwise(0.0)
-        total = acc["total"] - leaves + gain(among, F.substring(value, i, F.lit(1)))
-        return F.struct(total.alias("total"), F.when(i >= WINDOW, F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"))
-
-    entropy = F.aggregate(F.sequence(F.lit(1), F.length(value)), F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least")), step,
-                          lambda acc: math.log2(WINDOW) - acc["least"] / WINDOW)
+    def change(code: Column, sign: int, whole: Column | bool) -> Column:
+        return F.struct((code / PACKED).cast("int").alias("at"), F.get(F.array(*(F.lit(1 << 5 * k) for k in range(PACKED))), code % PACKED).cast("long").alias("unit"),
+                        F.lit(sign).alias("sign"), F.lit(whole).alias("whole") if isinstance(whole, bool) else whole.alias("whole"))
+
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - FIRST)
+    enters = F.transform(codes, lambda c, i: change(c, 1, i >= WINDOW - 1))
+    leaves = F.concat(F.array_repeat(F.lit(None), WINDOW), F.transform(codes, lambda c: change(c, -1, False)))
+    # before a character enters a full window, the first one leaves it
+    steps = F.filter(F.flatten(F.transform(F.arrays_zip(leaves.alias("out"), enters.alias("into")), lambda x: F.array(x["out"], x["into"]))), lambda x: x.isNotNull())
+
+    def step(acc: Column, x: Column) -> Column:
+        copies = F.call_function("div", F.get(acc["counts"], x["at"]), x["unit"]) % 32
+        beside = (copies - F.when(x["sign"] < 0, 1).otherwise(0)).cast("int")
+        total = acc["total"] + x["sign"] * F.get(gains, beside)
+        counts = F.transform(acc["counts"], lambda n, k: F.when(k == x["at"], n + x["sign"] * x["unit"]).otherwise(n))
+        return F.struct(counts.alias("counts"), total.alias("total"), F.when(x["whole"], F.least(acc["least"], total)).otherwise(acc["least"]).alias("least"))
+
+    start = F.struct(F.array_repeat(F.lit(0).cast("long"), LONGS).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
+    entropy = F.aggregate(steps, start, step, lambda acc: math.log2(WINDOW) - acc["least"] / WINDOW)
     threshold = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         threshold = F.when(value.rlike(pattern), bits).otherwise(threshold)
@@ -93,7 +103,8 @@ def _random_looking(value: Column) -> Column:
 
 
 def _allowed(value: Column) -> Column:
-    return reduce(lambda a, b: a | b, (value.rlike(p) for p in ALLOWED))
+    path = reduce(lambda a, b: a & b, (value.rlike(p) for p in PATH_HAS)) & ~value.rlike(PATH_LACKS)
+    return reduce(lambda a, b: a | b, (value.rlike(p) for p in ALLOWED)) | path
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

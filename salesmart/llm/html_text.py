@@ -39,9 +39,11 @@ ao à da das do dos e em foi mais na nas no nos não os ou pela pelo são um uma
 """.split())
 
 RAW = "script|style|noscript|template|textarea|select|svg|math|iframe|object|canvas|title"
-TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|$)|<({RAW})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|$)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S | re.I)
+# A quotation mark only opens a value right after an equals sign; elsewhere it is part of a name or value.
+ATTRIBUTES = r"""(?>[^>=]|=\s*+(?>"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+|))*+"""
+# A tag that nothing closes runs to the page's end, so no character is looked at again.
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<({RAW})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"""
+                   rf"""|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(>|\Z)|<[!?/][^>]*+(>|\Z)""", re.S | re.I)
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 OUTSIDE = frozenset("nav footer aside form menu dialog fieldset button label input".split())  # page parts that aren't text
@@ -57,6 +59,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 
 SHORT, LONG = 70, 200  # characters
 MAX_LINKED = 0.33  # share of a block's characters in links
+ALL_LINKED = 0.9  # within a marked article, only blocks that are hardly more than links are menus
 HARDLY_ANY_STOP_WORDS, FEW_STOP_WORDS, MANY_STOP_WORDS = 0.05, 0.15, 0.3
 
 
@@ -86,6 +89,8 @@ def blocks(html: str) -> list[Block]:
                 current.linked += len(raw.strip())
 
     for token in TOKEN.finditer(html):
+        if token[5] == "" or token[6] == "":  # never closed: this and what follows is text
+            break
         text(html[at:token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
@@ -172,10 +177,10 @@ def decide(block: Block, known: bool = True) -> bool | None:
     if block.outside:
         return False
     size = len(block.text)
+    if block.article:
+        return block.heading or block.linked < ALL_LINKED * size
     if block.linked > MAX_LINKED * size:
         return False
-    if block.article:
-        return True
     if size < SHORT or block.heading:
         return None
     if not known:

@@ -39,3 +39,20 @@ def test_long_blocks_without_known_stop_words():
     assert main_text(f"{menu}<p>{TEXT}</p><pre>{code}</pre><p>{TEXT}</p><table><tr><td>{code}</table><p>{TEXT}</p>{menu}") == "\n".join(
         [TEXT, code, TEXT, code, TEXT])
     assert main_text(f"<p>{TEXT}</p><p>{TEXT}</p><p>{polish}</p>") == f"{TEXT}\n{TEXT}"
+
+
+def test_quotation_marks_are_read_as_browsers_do():
+    for tag in ('<p class="a"">', "<p title=it's>", "<p title='a > b' x>", '<p data-x=a="b>', "<p =>", '<p a = "x>y">'):
+        assert main_text(f"<article>{tag}{TEXT}</p><p>{TEXT}</p></article>") == f"{TEXT}\n{TEXT}", tag
+
+
+def test_linked_paragraphs_of_an_article_stay():
+    linked = f"See <a href=1>{TEXT}</a> and the notes to it."
+    page = f"<article><h1><a href=0>Title</a></h1><p>{TEXT}</p><p>{linked}</p><ul><li><a href=2>Next</a></ul></article>"
+    assert main_text(page) == f"Title\n{TEXT}\nSee {TEXT} and the notes to it."
+
+
+def test_a_megabyte_without_closed_tags():
+    """Read in one pass; reading each tag to the end would take hours."""
+    for broken in ("<a ", "<! ", "<a b='", "<script ", "</ "):
+        main_text(f"<p>{TEXT}</p>" + broken * (1_000_000 // len(broken)))

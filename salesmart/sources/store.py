@@ -122,12 +122,17 @@ class SnapshotTable:
 
 
 class BatchPartitionedTable:
-    """A table partitioned by one column whose batches rewrite touched partitions."""
+    """A table partitioned by one column whose batches rewrite touched partitions.
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str):
+    Its folders may lie within those of a coarser column that follows from it,
+    such as months within fiscal years; batches still rewrite the finer ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, within: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.col = partition_col
+        self.within = within
         self._sources: dict[str, str] | None = None
         self._done: list[int] | None = None
 
@@ -155,6 +160,8 @@ class BatchPartitionedTable:
         for part in list_dirs(self.spark, bpath):
             if part.startswith(f"{self.col}="):
                 sources[part.split("=", 1)[1]] = f"{bpath}/{part}"
+            elif self.within and part.startswith(f"{self.within}="):
+                self._add_partitions(sources, f"{bpath}/{part}")
 
     def committed_batches(self) -> list[int]:
         if self._done is None:
@@ -181,7 +188,7 @@ class BatchPartitionedTable:
             attempt += 1
             target = f"{self.path}/retry{attempt}/b={batch:06d}"
         # each partition's rows come together first, or every task would write a file for every partition
-        df.hint("rebalance", self.col).write.mode("errorifexists").partitionBy(self.col).parquet(target)
+        df.hint("rebalance", self.col).write.mode("errorifexists").partitionBy(*filter(None, [self.within, self.col])).parquet(target)
         self._add_partitions(self._sources, target)
         self._done = sorted(self._done + [batch])
 
@@ -201,6 +208,8 @@ class BatchPartitionedTable:
             return self.spark.createDataFrame([], schema)
         data_schema = T.StructType([f for f in schema.fields if f.name != self.col])
         raw = self.spark.read.schema(data_schema).parquet(*paths)
-        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{self.col}=([^/]+)/", 1)
-        out = raw.withColumn(self.col, value.cast(schema[self.col].dataType))
+        value = {c: F.regexp_extract(F.col("_metadata.file_path"), f"/{c}=([^/]+)/", 1) for c in (self.col, self.within) if c}
+        out = raw.withColumn(self.col, value[self.col].cast(schema[self.col].dataType))
+        if self.within:  # batches written without the coarser folders hold its column themselves
+            out = out.withColumn(self.within, F.coalesce(value[self.within].try_cast(schema[self.within].dataType), self.within))
         return out.select(*[f.name for f in schema.fields])

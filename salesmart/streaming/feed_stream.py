@@ -53,11 +53,11 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
 
 def stream_load(w: Warehouse, out_dir: str, stream: DataFrame | None = None,
                 available_now: bool = True) -> DataFrame:
-    """Stream the feed into the curated table (partitioned by sales month); returns the table."""
+    """Stream the feed into the curated table, partitioned by fiscal year and, within it, sales month; returns the table."""
     spark = w.spark
     stream = stream if stream is not None else read_feed_stream(spark, w.root)
     customers, products = w.dim_customer, w.dim_product
-    table = BatchPartitionedTable(spark, f"{out_dir}/curated", "date")
+    table = BatchPartitionedTable(spark, f"{out_dir}/curated", "date", within="fiscal_year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, quarantine = split_feed(batch, customers, products)

@@ -119,6 +119,11 @@ def test_stream_load_survives_restart(spark, scratch):
     add(2)
     final = run()
     assert rows(final) == expected_curated()
+    months = {os.path.relpath(d, f"{scratch}/out/curated") for d, _, files in os.walk(f"{scratch}/out/curated") if any(f.startswith("part-") for f in files)}
+    assert {m.split("/")[-2:][0] for m in months} == {"fiscal_year=2020", "fiscal_year=2021"}
+    # the last batch brings rows of three months and rewrites no other
+    last = max(m.split("/")[0] for m in months)
+    assert {m.split("/")[-1] for m in months if m.startswith(last)} == {f"date={r[0]}" for r in chunks[2]}
 
 
 def test_stream_market_totals_follow_corrections(spark, scratch):

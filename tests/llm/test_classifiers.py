@@ -113,3 +113,21 @@ def test_base_scores_equal_plain_ones(spark):
         assert r.base_score == pytest.approx(want, rel=1e-9)
     unseen = [r for r in found if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)  # classes help with texts not learnt from
+
+
+def test_quality_classifier_on_rows_kept_out_of_the_fit(spark):
+    """Accuracy on a quarter of the labels, and whether its probabilities match how often it is right.
+
+    Without the counting rules it misses about a quarter of the bad texts, mostly repetitive ones; that must not get worse.
+    """
+    root = data_root("sf0.1")
+    docs, marks = spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/labels.parquet")
+    out = F.xxhash64("doc_id") % 4 == 0
+    model = quality_rules.fit_classifier(*quality_rules.labelled_features(docs, marks.where(~out), "quality", quality_rules.features, limit=2000))
+    held = docs.join(marks.where(out), "doc_id")
+    judged = apply_quality_rules(held, model).join(marks, "doc_id").select("p_good", "quality").collect()
+    by_label = {k: [r.p_good for r in judged if r.quality == k] for k in (0, 1)}
+    right = {k: sum((p >= 0.5) == k for p in found) for k, found in by_label.items()}
+    assert sum(right.values()) >= 0.94 * len(judged)  # calling every text good would reach about 0.85
+    assert right[1] >= 0.98 * len(by_label[1]) and right[0] >= 0.65 * len(by_label[0])
+    assert abs(sum(r.p_good for r in judged) - len(by_label[1])) <= 0.05 * len(judged)

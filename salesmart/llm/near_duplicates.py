@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.llm.hotkeys import hot_keys, join_split
 from salesmart.llm.keyfilter import key_bitmap, may_hold
 from salesmart.llm.staging import staged
 from salesmart.llm.textbatch import ASCII_SPACE, Texts, mix, shingles, sliced, span_hashes
@@ -187,15 +188,15 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     limit = _sketch_limit(percent)
     sketches = nodes.select("row", "n_shingles", "sketch")
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        """Drop pairs that sizes or sketches rule out."""
+    def likely(pairs: DataFrame, hot: DataFrame) -> DataFrame:
+        """Drop pairs that sizes or sketches rule out; ``hot`` names documents that stand second in many pairs."""
         a = sketches.toDF("a", "n_a", "sketch_a")
         b = sketches.toDF("b", "n_b", "sketch_b")
-        return pairs.join(a, "a").join(b, "b").where(_alike(limit, percent)).select("a", "b")
+        return join_split(pairs.join(a, "a"), b, "b", hot, "a").where(_alike(limit, percent)).select("a", "b")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, hot: DataFrame) -> DataFrame:
         pairs = staged(pairs, "likely-pairs")  # its true size lets Spark choose how to join
-        return (pairs.join(candidates.toDF("a", "set_a"), "a").join(candidates.toDF("b", "set_b"), "b")
+        return (join_split(pairs.join(candidates.toDF("a", "set_a"), "a"), candidates.toDF("b", "set_b"), "b", hot, "a")
                 .select("a", "b", "set_a", "set_b").mapInArrow(_similar(percent), "a long, b long"))
 
     members = nodes.select("row", F.explode("bands").alias("bucket"))
@@ -205,15 +206,16 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     central = shared.groupBy("row").agg(F.sum("n").alias("weight"))
     hubs = shared.join(central, "row").groupBy("bucket").agg(F.max(F.struct("weight", "row"))["row"].alias("hub"))
     spokes = staged(shared.select("bucket", "row").join(hubs, "bucket").where("row != hub").select("row", "hub").distinct(), "hubs")
-    links = staged(confirmed(likely(spokes.toDF("a", "b"))), "links")
+    hot = staged(hot_keys(spokes, "hub"), "large-hubs")  # a hub may lead a large share of all documents
+    links = staged(confirmed(likely(spokes.toDF("a", "b"), hot.withColumnRenamed("hub", "b")), hot.withColumnRenamed("hub", "b")), "links")
 
     label = nodes.select("row").join(component_labels(links), F.col("row") == F.col("node"), "left").select(
         "row", F.coalesce("component", "row").alias("component"))
-    placed = (spokes.join(label, "row").join(label.toDF("hub", "hub_component"), "hub")
+    placed = (join_split(spokes.join(label, "row"), label.toDF("hub", "hub_component"), "hub", hot, "row")
               .select("hub", "row", "component", (F.col("component") != F.col("hub_component")).alias("outside")))
     mixed = placed.groupBy("hub").agg(F.max("outside").alias("some"), F.count("*").alias("n")).where("some AND n > 1")
-    members = staged(placed.join(mixed.select("hub"), "hub"), "open-hubs")
-    marks = staged(members.join(candidates.toDF("row", "set"), "row").join(candidates.toDF("hub", "hub_set"), "hub")
+    members = staged(join_split(placed, mixed.select("hub"), "hub", hot, "row"), "open-hubs")
+    marks = staged(join_split(members.join(candidates.toDF("row", "set"), "row"), candidates.toDF("hub", "hub_set"), "hub", hot, "row")
                    .select("hub", "row", "component", "outside", "set", "hub_set")
                    .mapInArrow(_differences(percent), "hub long, row long, component long, size long, weight long, excess long, seeks array<long>, offers array<long>"), "differences")
     left = F.col("size") - F.col("place")  # differences from this one on, which bound what two documents may share
@@ -221,10 +223,11 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
         "hub", "mark", F.col("row").alias("a"), F.col("component").alias("group_a"), left.alias("left_a"), "excess")
     offers = marks.select("hub", "row", "component", "size", "weight", F.posexplode("offers").alias("place", "mark")).select(
         "hub", "mark", F.col("row").alias("b"), F.col("component").alias("group_b"), left.alias("left_b"), "weight")
-    met = (seeks.join(offers, ["hub", "mark"])
+    met = staged(seeks.join(offers, ["hub", "mark"])
            .where((F.col("group_a") != F.col("group_b")) & ((100 + percent) * F.least("left_a", "left_b") >= F.col("excess") + F.col("weight")))
-           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    return links.unionByName(confirmed(likely(met)))
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "met")
+    often = staged(hot_keys(met, "b"), "often-met")
+    return links.unionByName(confirmed(likely(met, often), often))
 
 
 def _differences(percent: int) -> Callable:

@@ -174,7 +174,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     grouped = staged(found.select("row", "doc_id", "text_hash", "n_shingles").join(groups, "row", "left")
                      .withColumn("component", F.coalesce("component", "row")), "near-duplicates")
     first = grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
-    return grouped.join(first, "component").select(
+    large = staged(hot_keys(grouped, "component"), "large-groups")
+    return join_split(grouped, first, "component", large, "row").select(
         "doc_id", "text_hash", "n_shingles", F.col("first.doc_id").alias("component_id"),
         (F.col("row") == F.col("first.row")).alias("kept"))
 
@@ -217,7 +218,8 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     members = staged(join_split(placed, mixed.select("hub"), "hub", hot, "row"), "open-hubs")
     marks = staged(join_split(members.join(candidates.toDF("row", "set"), "row"), candidates.toDF("hub", "hub_set"), "hub", hot, "row")
                    .select("hub", "row", "component", "outside", "set", "hub_set")
-                   .mapInArrow(_differences(percent), "hub long, row long, component long, size long, weight long, excess long, seeks array<long>, offers array<long>"), "differences")
+                   .mapInArrow(_differences(percent), "hub long, row long, component long, size long, weight long, excess long, n_seeks int, n_offers int, marks array<long>"), "differences")
+    marks = staged(_rare_first(marks, hot), "ordered-differences")
     left = F.col("size") - F.col("place")  # differences from this one on, which bound what two documents may share
     seeks = marks.select("hub", "row", "component", "size", "excess", F.posexplode("seeks").alias("place", "mark")).select(
         "hub", "mark", F.col("row").alias("a"), F.col("component").alias("group_a"), left.alias("left_a"), "excess")
@@ -230,6 +232,23 @@ def _similar_sets(nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame], p
     return links.unionByName(confirmed(likely(met, often), often))
 
 
+def _rare_first(marks: DataFrame, hot: DataFrame) -> DataFrame:
+    """Move the differences that many of a hub's documents share to the end, and cut ``seeks`` and ``offers`` off the front.
+
+    Common ones are held by ten documents and one in fifty at least, so a
+    hub's list of them is at most fifty times as long as its documents' average.
+    """
+    sizes = marks.groupBy("hub").agg(F.count("*").alias("members"))
+    common = (marks.select("hub", F.explode("marks").alias("mark")).groupBy("hub", "mark").agg(F.count("*").alias("n")).where("n >= 10")
+              .join(sizes, "hub").where("n * 50 >= members")
+              .groupBy("hub").agg(F.sort_array(F.collect_list(F.struct("n", "mark")))["mark"].alias("common")))
+    lists = sizes.join(common, "hub", "left").select("hub", F.coalesce("common", F.array().cast("array<long>")).alias("common"))
+    order = F.concat(F.array_except("marks", "common"), F.array_intersect("common", "marks"))
+    return join_split(marks, lists, "hub", hot, "row").withColumn("marks", order).select(
+        "hub", "row", "component", "size", "weight", "excess",
+        F.slice("marks", 1, F.col("n_seeks")).alias("seeks"), F.slice("marks", 1, F.col("n_offers")).alias("offers"))
+
+
 def _differences(percent: int) -> Callable:
     """What tells documents from their hub, as far as similar ones must share it.
 
@@ -239,25 +258,27 @@ def _differences(percent: int) -> Callable:
     similar if they share c of these differences and (100 + percent) c is at
     least the excess of one plus the weight of the other.  So one that isn't
     similar to the hub is similar only to those that share some differences
-    with it.  In a common order, added shingles first, two sets that share c
-    elements share one of the first size - c + 1 of each: those are looked for
-    (``seeks``, documents outside the hub's group) and found (``offers``, all).
+    with it.  In an order that all follow, two sets that share c elements
+    share one of the first size - c + 1 of each: so many are looked for
+    (``n_seeks``, documents outside the hub's group) and found (``n_offers``,
+    all).  Here added shingles come first.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, seeks, offers = [], [], []
+            sizes, marks = [], []
             for outside, own, hub in zip(batch.column(3).to_pylist(), batch.column(4), batch.column(5)):
                 own, hub = np.frombuffer(own.as_buffer(), np.int64), np.frombuffer(hub.as_buffer(), np.int64)
                 added, lacking = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
                 both = np.concatenate((added, lacking))
                 weight = 100 * len(lacking) + percent * len(added)
                 excess = weight - (100 - percent) * len(hub)
-                sizes.append((len(both), weight, excess))
-                seeks.append(both[:len(both) - max(-(-excess // 100), 1) + 1] if outside else both[:0])
-                offers.append(both[:len(both) - weight // (100 + percent)])
+                seeks = max(len(both) - max(-(-excess // 100), 1) + 1, 0) if outside else 0
+                sizes.append((len(both), weight, excess, seeks, len(both) - weight // (100 + percent)))
+                marks.append(both)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], *(pa.array(c, pa.int64()) for c in np.array(sizes, np.int64).reshape(-1, 3).T), pa.array(seeks, pa.list_(pa.int64())), pa.array(offers, pa.list_(pa.int64()))],
-                names=["hub", "row", "component", "size", "weight", "excess", "seeks", "offers"])
+                [*batch.columns[:3], *(pa.array(c, t) for c, t in zip(np.array(sizes, np.int64).reshape(-1, 5).T, [pa.int64()] * 3 + [pa.int32()] * 2)),
+                 pa.array(marks, pa.list_(pa.int64()))],
+                names=["hub", "row", "component", "size", "weight", "excess", "n_seeks", "n_offers", "marks"])
 
     return run
 

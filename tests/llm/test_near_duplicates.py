@@ -54,3 +54,16 @@ def test_copies_too_far_from_their_source_find_each_other(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(spark, texts), 2).collect()}
     assert got == brute_force(texts, 2)
     assert 1 < len({group for _, group in got.values()}) < len(texts)
+
+
+def test_documents_that_all_differ_from_their_hub_in_the_same_place(spark):
+    """Differences that most copies share tell little and are searched last, which must not lose a link."""
+    base = words(150, 11)
+    texts = [" ".join(base)]
+    for i in range(30):
+        passage = words(8, 900 + i // 10)  # shared by ten copies each
+        texts.append(" ".join(edited(base[:60] + passage + base[60:], 11 + i % 9, f"c{i}x")))
+        texts.append(" ".join(edited(base[20:] + passage, 14 + i % 5, f"d{i // 2}x")))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(documents(spark, texts), 2).collect()}
+    assert got == brute_force(texts, 2)
+    assert 1 < len({group for _, group in got.values()}) < len(texts)

@@ -303,8 +303,7 @@ def market_active_customers_approx(w: Warehouse, lg_config_k: int = 14) -> DataF
     customers is ever materialised.  lg_config_k=14 gives about 0.8% relative
     standard error.
     """
-    buyers = sales_lines(w).select("customer_code", "fiscal_year").distinct()
-    s = buyers.join(w.dim_customer.select("customer_code", "market"), "customer_code", "inner")
+    s = sales_lines(w).select("customer_code", "fiscal_year").join(w.dim_customer.select("customer_code", "market"), "customer_code", "inner")
     by_spelling = s.groupBy("market", "fiscal_year").agg(
         F.hll_sketch_agg("customer_code", lg_config_k).alias("sketch")
     )

@@ -11,6 +11,7 @@ from salesmart.plans import feed, refresh, revenue
 from salesmart.sources.schemas import SCHEMAS
 from salesmart.sources.tables import Warehouse
 from salesmart.streaming import feed_stream
+from tests.conftest import data_root
 from tests.feedfixture import FEED, expected_curated, write_tables
 
 
@@ -188,3 +189,13 @@ def test_a_month_may_be_loaded_thousands_of_times(spark, scratch):
         last = feed.next_batch(202012, last)
     months = {r.batch for r in feed.since_last_batch(w.fact_sales_monthly, last).select("batch").collect()}
     assert min(months) == 202012
+
+
+def test_refresh_reads_only_the_touched_years(spark, scratch):
+    w = Warehouse(spark, data_root("sf0.001"))
+    stored = refresh.feed_by_year(w, f"{scratch}/feed", [2019, 2020, 2021])
+    part = refresh.arrived(stored, [2020], 202112)
+    want = w.fact_sales_monthly.where("date >= '2019-09-01' AND date < '2020-09-01' AND loaded_at < timestamp'2022-01-01 00:00:00Z'")
+    assert part.count() == want.count() > 0 and not part.exceptAll(want).count()
+    filters = part._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "fiscal_year" in filters and "2020" in filters

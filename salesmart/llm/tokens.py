@@ -148,6 +148,10 @@ class PieceEncoder:
         filled = np.diff(texts.offsets) > 0
         return texts.offsets[:-1][filled], np.concatenate(([0], np.cumsum(filled)))
 
+    def _keys(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A number for each piece; those with equal numbers have the same ids."""
+        return span_hashes(texts.prefix(), starts, ends)
+
     def _encode_pieces(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> list[list[int]]:
         """Pieces that are one word, with or without a space before it, go straight to the vocabulary's merges."""
         if not self.bytewise:
@@ -170,7 +174,7 @@ class PieceEncoder:
             self._clear()
         starts, ranges = self._cut(texts)
         ends = np.append(starts[1:], len(texts.data))
-        keys = span_hashes(texts.prefix(), starts, ends)
+        keys = self._keys(texts, starts, ends)
         slot = (keys % np.uint64(self.slots)).astype(np.int64)
         found = self.entry[slot]
         missing = np.flatnonzero(self.known[slot] != keys)
@@ -240,6 +244,10 @@ class SentencePieceEncoder(PieceEncoder):
         starts = np.flatnonzero(cut[:-1])
         return starts, np.searchsorted(starts, texts.offsets)
 
+    def _keys(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A text's first piece gets one more space, so its ids differ from those of the same piece further on."""
+        return super()._keys(texts, starts, ends) ^ np.isin(starts, texts.offsets).astype(np.uint64)
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return self.tokenizer.encode(texts, num_threads=1)
 

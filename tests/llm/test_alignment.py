@@ -2,11 +2,13 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from salesmart.llm.alignment import align_tokenizers, group_ends
-from salesmart.llm.tokens import spelled_entries, tokenizer_path
+from salesmart.llm.textbatch import Texts
+from salesmart.llm.tokens import SentencePieceEncoder, spelled_entries, tokenizer_path
 from tests.llm.corpus import documents, words
 
 FILES = tokenizer_path(), tokenizer_path("piece_bpe_32k.model")
@@ -64,6 +66,16 @@ def test_alignment_equals_a_plain_one(spark):
         assert {r[0]: tuple(r)[1:] for r in align_tokenizers(docs, *FILES, held=held).collect()} == want
 
 
+def test_a_leading_space_does_not_change_later_texts():
+    """The same word after a space, at the start of one text and within another, in either order."""
+    texts = [" zebra", "a zebra", "a quagga", " quagga", "  \u00ad x", "x  \u00ad"]
+    model = SentencePieceProcessor(model_file=FILES[1])
+    encoder = SentencePieceEncoder(FILES[1], None)
+    for text in texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert encoder.encode(Texts(data, np.array([0, len(data)])))[0].tolist() == model.encode(text)
+
+
 def test_odd_tables(spark):
     assert align_tokenizers(documents(spark, TEXTS).limit(0), *FILES).count() == 0
     nulls = documents(spark, TEXTS).selectExpr("CAST(NULL AS LONG) AS doc_id", "text", "row AS pairs")

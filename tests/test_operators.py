@@ -70,6 +70,13 @@ def test_text_equals_ignores_case_and_accents_not_spaces(spark):
     assert [r.c for r in df.where(text_equals("c", "electra")).collect()] == ["Électra", "ELECTRA"]
 
 
+def test_latest_per_key_holds_no_table_of_keys(spark):
+    """Every key of a large file split would stand in a hash table; a sort can spill and takes a fraction of that."""
+    df = spark.range(100).selectExpr("id AS k", "timestamp'2021-01-01' AS ts", "1 AS q")
+    plan = latest_per_key(df, ["k"], "ts", "q")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and plan.count("Exchange") == 1
+
+
 def test_latest_per_key(spark):
     t = dt.datetime(2021, 1, 1)
     df = spark.createDataFrame(

@@ -2,7 +2,7 @@
 
 Both forms rest on one full outer join of the cleaned sales with the
 forecast on (date, customer_code, product_code).  The cleaned sales come out
-of a hash aggregate on exactly that key, so only the forecast side is
+partitioned by exactly that key, so only the forecast side is
 shuffled for the join.
 """
 

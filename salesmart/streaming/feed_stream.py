@@ -115,7 +115,7 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
         touched = [r[0] for r in winners.select("date").distinct().collect()]
         if batch_id not in committed_runs(spark, totals_dir):
             keys = winners.select(*SALES_KEY)
-            old = curated.read(CURATED_SCHEMA, touched).join(keys, SALES_KEY, "left_semi") if touched else None
+            old = curated.read(CURATED_SCHEMA, touched).join(keys, SALES_KEY, "left_semi") if curated.holds(touched) else None
             new = winners if old is None else curate(old.select(*FEED_COLUMNS).unionByName(winners.select(*FEED_COLUMNS)))
             delta = _net_by_market(w, new, 1)
             if old is not None:

@@ -9,6 +9,7 @@ from salesmart.jobs import feed as feed_jobs
 from salesmart.jobs import sales
 from salesmart.plans import feed, refresh, revenue
 from salesmart.sources.schemas import SCHEMAS
+from salesmart.sources.store import BatchPartitionedTable
 from salesmart.sources.tables import Warehouse
 from salesmart.streaming import feed_stream
 from tests.conftest import data_root
@@ -199,3 +200,25 @@ def test_refresh_reads_only_the_touched_years(spark, scratch):
     assert part.count() == want.count() > 0 and not part.exceptAll(want).count()
     filters = part._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     assert "fiscal_year" in filters and "2020" in filters
+
+
+def test_refresh_knows_what_stood_after_each_month(spark, scratch):
+    """Every month's lines come from the rows that had arrived by then, without a shuffle for each month."""
+    w = Warehouse(spark, write_tables(spark, f"{scratch}/in"))
+    lines = refresh.standing_lines(w, w.fact_sales_monthly).checkpoint()
+    for month, end in ((202010, datetime(2020, 11, 1)), (202011, datetime(2020, 12, 1)), (202012, datetime(2021, 1, 1)), (202102, datetime(2021, 3, 1))):
+        part = Warehouse(spark, write_tables(spark, f"{scratch}/{month}", [r for r in FEED if r[4] < end]))
+        want = revenue.net_sales_lines(part).select(*refresh.REFRESH_COLUMNS)
+        got = refresh.net_sales_for_years(lines, [2020, 2021], month)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_rows_of_a_month_are_stored_as_they_are(spark, scratch, monkeypatch):
+    """With nothing stored there is nothing to merge, so the batch isn't shuffled by key again."""
+    w = Warehouse(spark, write_tables(spark, f"{scratch}/in"))
+    good = feed.curate(feed.split_feed(w.fact_sales_monthly, w.dim_customer, w.dim_product)[0]).checkpoint()
+    table = BatchPartitionedTable(spark, f"{scratch}/out", "date")
+    monkeypatch.setattr(feed, "curate", None)
+    feed.merge_into(table, good, 1, [r[0] for r in good.select("date").distinct().collect()])
+    assert rows(table.read(feed.CURATED_SCHEMA)) == expected_curated()

@@ -41,7 +41,9 @@ def test_fiscal_year_filter_pushed_to_scan(spark, root):
 def test_dedup_is_a_hash_aggregate(spark, root):
     p = plan(sales.pre_invoice_sales(spark, root))
     assert "SortAggregate" not in p
-    assert "partial_max_by(sold_quantity" in p
+    # a hash table of all keys before the shuffle takes too much memory, so versions are sorted after it
+    assert "max_by(sold_quantity" not in p
+    assert "row_number() windowspecdefinition(date" in p
 
 
 def test_rank_window_is_pre_limited(spark, root):

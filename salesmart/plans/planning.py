@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.graph import component_labels
+from salesmart.operators.graph import connected_components
 from salesmart.plans.revenue import sales_lines
 from salesmart.sources.schemas import SALES_KEY
 from salesmart.sources.tables import Warehouse
 
+PARTS = 32  # lists that the cells of one row or column are dealt to, so that none grows too long
+
 
 def _last_date(w: Warehouse) -> Column:
     return w.fact_sales_monthly.agg(F.max("date")).scalar()
@@ -25,13 +27,22 @@ def balanced_factors(cells: DataFrame, row: str, column: str, tolerance: float =
     right in turn, each turn one join and one aggregate, until no row is off
     by more than ``tolerance`` of its total.  The targets themselves have such
     sums, so it always converges.
+
+    The cells are stored twice, as lists per row and as lists per column, so
+    that a turn shuffles and sorts lists instead of single cells.
     """
+    def lists(key: str, others: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(others), F.lit(PARTS)).alias("part")
+        return cells.groupBy(key, part).agg(F.collect_list(F.struct(others, "value")).alias("cells")).drop("part").checkpoint()
+
+    by = {row: lists(row, column), column: lists(column, row)}
     totals = {k: cells.groupBy(k).agg(F.sum("target").cast("double").alias("total")).checkpoint() for k in (row, column)}
     columns = totals[column].select(column, F.lit(1.0).alias("column_factor"))
     before = totals[row].select(row, F.lit(0.0).alias("before"))
 
     def turn(own: str, other: DataFrame, key: str, known: str, name: str) -> DataFrame:
-        sums = cells.join(other, key).groupBy(own).agg(F.sum(F.col("value") * F.col(known)).alias("reached"))
+        scaled = by[key].join(other, key).select(known, F.inline("cells"))
+        sums = scaled.groupBy(own).agg(F.sum(F.col("value") * F.col(known)).alias("reached"))
         return totals[own].join(sums, own).select(own, (F.col("total") / F.col("reached")).alias(name))
 
     while True:
@@ -56,15 +67,14 @@ def consistent_forecast(w: Warehouse) -> DataFrame:
     cells = past.groupBy("customer_code", "product_code").agg(
         F.sum("forecast_quantity").alias("value"), F.sum("sold_quantity").alias("target")).checkpoint()
     customers, products = balanced_factors(cells, "customer_code", "product_code")
-    node = {k: F.concat(F.lit(k[0]), F.col(k).cast("string")) for k in ("customer_code", "product_code")}
-    groups = component_labels(cells.select(node["customer_code"].alias("a"), node["product_code"].alias("b")))
-
-    def linked(factors: DataFrame, key: str, group: str) -> DataFrame:
-        return factors.join(groups.withColumnRenamed("component", group), node[key] == F.col("node")).drop("node")
+    # products link customers; a product belongs to the group of any customer it has
+    groups = connected_components(customers, cells, "customer_code", "product_code").checkpoint()
+    customers = customers.join(groups.withColumnRenamed("group_id", "customer_group"), "customer_code")
+    buyers = cells.groupBy("product_code").agg(F.min("customer_code").alias("customer_code"))
+    products = products.join(buyers.join(groups, "customer_code").select("product_code", F.col("group_id").alias("product_group")), "product_code")
 
     outlook = w.fact_forecast_monthly.where(F.col("date") > _last_date(w)).select(*SALES_KEY, "forecast_quantity")
-    both = (outlook.join(linked(customers, "customer_code", "customer_group"), "customer_code", "left")
-            .join(linked(products, "product_code", "product_group"), "product_code", "left"))
+    both = outlook.join(customers, "customer_code", "left").join(products, "product_code", "left")
     corrected = F.when(F.col("customer_group") == F.col("product_group"), F.col("forecast_quantity") * F.col("row_factor") * F.col("column_factor"))
     return both.select("date", "customer_code", "product_code", "forecast_quantity", corrected.alias("corrected_quantity"))
 

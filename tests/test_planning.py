@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from salesmart.jobs import catalogue, sales
+from salesmart.operators import graph
 from salesmart.operators.graph import influence
 from salesmart.plans.lifecycles import level_runs, product_level_shifts
 from salesmart.plans.planning import balanced_factors, consistent_forecast, stock_plan
@@ -62,6 +63,16 @@ def test_only_linked_customers_and_products_are_corrected(small):
     assert all(v == pytest.approx(two[k], rel=1e-6) for k, v in one.items() if v)  # doubled forecasts change nothing
 
 
+def test_groups_are_searched_among_customers_only(spark, monkeypatch):
+    """Products link customers, so the search takes a few links per customer and not one for every product bought."""
+    searched = []
+    search = graph.component_labels
+    monkeypatch.setattr(graph, "component_labels", lambda edges: searched.append(edges.distinct().count()) or search(edges))
+    w = Warehouse(spark, data_root("sf0.01"))
+    consistent_forecast(w)
+    assert len(searched) == 1 and searched[0] < 10 * w.fact_sales_monthly.select("customer_code").distinct().count()
+
+
 def test_months_without_sales_count_as_errors(small):
     plan = {r.product_code: r for r in stock_plan(small("s", 1), z=2).collect()}
     errors = [5 + m - 4 for m in range(1, 5)] + [-4]

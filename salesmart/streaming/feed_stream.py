@@ -3,8 +3,8 @@
 The feed is read with ``readStream`` and a declared schema.  Each micro-batch
 is validated against the dimension tables (static lookups), invalid rows go
 to a quarantine with their reasons, and valid rows are merged into the
-curated table by key with ``foreachBatch``.  The merge writes only the
-partitions a micro-batch touches and is keyed by the batch id, so a batch
+curated table by key with ``foreachBatch``.  The merge writes only into
+the partitions a micro-batch touches and is keyed by the batch id, so a batch
 replayed after a failure is skipped, and the stream's checkpoint makes a
 stopped query resume exactly where it left off.  Nothing is dropped for
 arriving late: there is no watermark on the merge, the latest ``loaded_at``
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.plans.feed import CURATED_COLUMNS, CURATED_SCHEMA, FEED_COLUMNS, curate, merge_into, split_feed
+from salesmart.plans.feed import CURATED_COLUMNS, CURATED_SCHEMA, FEED_COLUMNS, curate, curated_table, merge_into, split_feed
 from salesmart.plans.revenue import attach, with_measures
 from salesmart.sources.schemas import SALES_KEY, SCHEMAS
-from salesmart.sources.store import BatchPartitionedTable, SnapshotTable, committed_runs, is_dir, write_run
+from salesmart.sources.store import SnapshotTable, committed_runs, is_dir, write_run
 from salesmart.sources.tables import Warehouse, table_path
 
 DAY_MICROS = 86_400_000_000
@@ -57,7 +57,7 @@ def stream_load(w: Warehouse, out_dir: str, stream: DataFrame | None = None,
     spark = w.spark
     stream = stream if stream is not None else read_feed_stream(spark, w.root)
     customers, products = w.dim_customer, w.dim_product
-    table = BatchPartitionedTable(spark, f"{out_dir}/curated", "date", within="fiscal_year")
+    table = curated_table(spark, f"{out_dir}/curated", within="fiscal_year")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         valid, quarantine = split_feed(batch, customers, products)
@@ -88,7 +88,7 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
     Each micro-batch changes the totals by a delta: for every key the batch
     carries, the net sales of the key's new winning row minus those of the
     row it replaces (a correction therefore replaces the earlier row's
-    contribution).  A batch reads and rewrites the sales months it touches.  Totals are kept per stored market spelling, one committed
+    contribution).  A batch reads the sales months it touches.  Totals are kept per stored market spelling, one committed
     version per batch id, and spellings are folded when read.
 
     Replays are safe: the totals version of a batch is written before the
@@ -101,7 +101,7 @@ def stream_market_net_sales(w: Warehouse, out_dir: str, stream: DataFrame | None
     spark = w.spark
     stream = stream if stream is not None else read_feed_stream(spark, w.root)
     customers, products = w.dim_customer, w.dim_product
-    curated = BatchPartitionedTable(spark, f"{out_dir}/curated", "date")
+    curated = curated_table(spark, f"{out_dir}/curated")
     totals_dir = f"{out_dir}/totals"
 
     def totals_before(batch_id: int) -> DataFrame | None:

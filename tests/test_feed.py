@@ -222,3 +222,19 @@ def test_first_rows_of_a_month_are_stored_as_they_are(spark, scratch, monkeypatc
     monkeypatch.setattr(feed, "curate", None)
     feed.merge_into(table, good, 1, [r[0] for r in good.select("date").distinct().collect()])
     assert rows(table.read(feed.CURATED_SCHEMA)) == expected_curated()
+
+
+def test_corrections_do_not_rewrite_their_month(spark, scratch):
+    """A correction is stored alone; once a month's corrections outgrow it, the month is rewritten."""
+    def sales(quantity, day, n):
+        return spark.createDataFrame([(datetime(2020, 10, 1).date(), f"P{i}", i, quantity + i, datetime(2020, 11, day), 2021) for i in range(n)], feed.CURATED_SCHEMA)
+
+    table, month = feed.curated_table(spark, f"{scratch}/out"), [datetime(2020, 10, 1).date()]
+    stored = []
+    for batch, (quantity, n) in enumerate([(0, 3000), (5000, 1), (6000, 2900), (7000, 2900), (8000, 2)], 1):
+        feed.merge_into(table, sales(quantity, batch, n), batch, month)
+        stored.append(spark.read.parquet(f"{scratch}/out/b={batch:06d}").count())
+    assert stored == [3000, 1, 2900, 3000, 2]
+    for again in (table, feed.curated_table(spark, f"{scratch}/out")):
+        want = [8000 + i if i < 2 else 7000 + i if i < 2900 else i for i in range(3000)]
+        assert [r.sold_quantity for r in again.read(feed.CURATED_SCHEMA).orderBy("customer_code").collect()] == want

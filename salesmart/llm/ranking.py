@@ -5,6 +5,9 @@ that it holds is the logistic function of the difference of their scores, and
 scores are linear in the documents' features, so the model is fitted by
 logistic loss on feature differences.  The documents' scores are then placed
 around a quantile of the training scores, which becomes 0.5.
+
+All labelled documents take part.  They are dealt to groups of about GROUP,
+each group is fitted on all of its pairs, and the groups' weights are averaged.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.linear import SAMPLE, Rows, labelled_features, minimise, ngrams, sigmoid
+from salesmart.llm.linear import Rows, minimise, ngrams, sigmoid
 from salesmart.llm.textbatch import Texts, sliced
 from salesmart.llm.textstats import shape, text_counts
 
-BITS, CHARACTERS, PAIRS = 14, 3, 20_000
+BITS, CHARACTERS = 14, 3
+WIDTH = (1 << BITS) + 64  # weights: n-grams and measures of form
+GROUP = 2000  # labelled documents that are compared with each other, on average
 
 
 def features(texts: Texts) -> Rows:
@@ -47,42 +52,47 @@ class Ranking:
     middle: float = 0.0
     spread: float = 1.0
 
-    def score(self, rows: Rows) -> np.ndarray:
-        return sigmoid((rows.dot(self.weights) - self.middle) / self.spread)
+    def margin(self, rows: Rows) -> np.ndarray:
+        return (rows.dot(self.weights) - self.middle) / self.spread
 
+    def score(self, rows: Rows) -> np.ndarray:
+        return sigmoid(self.margin(rows))
 
-def fit_ranking(rows: Rows, labels: np.ndarray, pairs: int = PAIRS, seed: int = 1) -> Ranking:
-    """Fit on pairs of a better and a worse row, ``pairs`` of them drawn at random.
 
-    The threshold is the quantile of the training scores that leaves as many
-    rows below it as were labelled worse.  Without both labels nothing can be
-    compared, and every score is 0.5.
-    """
-    size = int(rows.columns.max(initial=0)) + 1
-    size = max(size, (1 << BITS) + 64)
+def fit_ranking(rows: Rows, labels: np.ndarray) -> np.ndarray | None:
+    """Weights fitted on every pair of a better and a worse row; None if there is no pair."""
     good, bad = np.flatnonzero(labels > 0), np.flatnonzero(labels <= 0)
     if not len(good) or not len(bad):
-        return Ranking(np.zeros(size))
-    rng = np.random.default_rng(seed)
-    better, worse = rng.choice(good, pairs), rng.choice(bad, pairs)
+        return None
+    pairs = len(good) * len(bad)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         scores = rows.dot(weights)
-        margin = scores[better] - scores[worse]
-        wrong = sigmoid(-margin) / pairs
-        slope = np.bincount(worse, wrong, len(rows)) - np.bincount(better, wrong, len(rows))
-        return np.logaddexp(0, -margin).mean() + 5e-4 * weights @ weights, rows.back(slope, size) + 1e-3 * weights
+        odds = np.exp(np.clip(scores[bad][:, None] - scores[good], -500, 500))
+        wrong = odds / (1 + odds)
+        slope = np.zeros(len(rows))
+        slope[good], slope[bad] = -wrong.sum(0) / pairs, wrong.sum(1) / pairs
+        return np.log1p(odds).sum() / pairs + 5e-4 * weights @ weights, rows.back(slope, WIDTH) + 1e-3 * weights
 
-    weights = minimise(objective, np.zeros(size))
-    scores = rows.dot(weights)
-    return Ranking(weights, float(np.quantile(scores, len(bad) / len(labels))), float(scores.std()) / 4 or 1.0)
+    return minimise(objective, np.zeros(WIDTH))
 
 
-def _scores(model: Ranking, column: str) -> Callable:
+def _fit_group(group: pa.Table) -> pa.Table:
+    """Weights of one group of labelled texts, or no row if its labels are all the same."""
+    packed, labels = [], []
+    for batch in group.sort_by("doc_id").to_batches():
+        for rows, texts in sliced(batch, "text"):
+            packed += features(texts).pack()
+            labels += rows.column("label").to_pylist()
+    weights = fit_ranking(Rows.unpack(packed), np.array(labels))
+    return pa.table({"weights": pa.array([] if weights is None else [weights.tolist()], pa.list_(pa.float64()))})
+
+
+def _scores(model: Ranking, column: str, kind: str = "score") -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in sliced(batch, "text"):
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.score(features(texts)))], names=[*rows.schema.names, column])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(getattr(model, kind)(features(texts)))], names=[*rows.schema.names, column])
 
     return run
 
@@ -101,9 +111,31 @@ def _remainder(doc_id: str, by: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % by
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> Ranking:
-    """A ranking learnt from ``labels.quality``, without the third of ids kept for testing."""
-    return fit_ranking(*labelled_features(docs, labels, "quality", features, _remainder("doc_id", 3) != 1, limit))
+def quality_model(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """A ranking learnt from all of ``labels.quality``, without the third of ids kept for testing.
+
+    Rows with a null id, label or text are passed over; of labels that repeat
+    an id, the smallest counts.  The threshold is the quantile of the training
+    scores that leaves as many documents below it as were labelled worse.
+    Without both labels nothing can be compared, and every score is 0.5.
+    """
+    known = (labels.where(F.col("quality").isNotNull() & (_remainder("doc_id", 3) != 1))
+             .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")))
+    groups = -(-known.count() // GROUP) or 1
+    training = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(known, "doc_id")
+    fitted = (training.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("group")
+              .applyInArrow(_fit_group, "weights array<double>"))
+    means = fitted.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.avg("weight").alias("weight")).collect()
+    weights = np.zeros(WIDTH)
+    if not means:
+        return Ranking(weights)
+    weights[[r["at"] for r in means]] = [r.weight for r in means]
+    scores = training.select("label", "text").mapInArrow(_scores(Ranking(weights), "score", "margin"), "label double, text string, score double")
+    scores = scores.select("label", "score").checkpoint()
+    found = scores.agg(F.count("*").alias("n"), F.count_if(F.col("label") <= 0).alias("worse"), F.stddev_pop("score").alias("spread")).first()
+    # between the last document below the threshold and the first one above it
+    around = scores.agg(F.percentile_approx("score", [found.worse / found.n, min((found.worse + 1) / found.n, 1.0)], 1_000_000)).first()[0]
+    return Ranking(weights, sum(around) / 2, found.spread / 4 or 1.0)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

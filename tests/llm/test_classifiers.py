@@ -27,6 +27,19 @@ def test_ranking_tells_held_out_quality(spark, labels):
     assert sum(r.predicted == labels[r.doc_id].quality for r in rows) >= 0.95 * len(rows)
 
 
+def test_ranking_learns_from_every_label(spark, monkeypatch):
+    """Documents are dealt to several groups; a word that only two documents of the last ids have still counts."""
+    monkeypatch.setattr(ranking, "GROUP", 1500)
+    texts = [" ".join(words(30, i)) + (" spam" if i % 4 == 0 else " fine") for i in range(6000)] + ["zyzzyva " * 30] * 12
+    docs = documents(spark, texts)
+    marks = spark.createDataFrame([(i, int(i % 4 != 0 and i < 6000)) for i in range(len(texts))], "doc_id long, quality int")
+    model = ranking.quality_model(docs, marks)
+    rows = ranking.score_quality(docs, model).select("doc_id", "score").collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 4 != 0 and r.doc_id < 6000) for r in rows) >= 0.99 * len(rows)
+    without = ranking.quality_model(docs, marks.where("doc_id < 6000"))
+    assert abs(model.weights - without.weights).max() > 1e-3
+
+
 def test_toxicity_is_told_on_rows_kept_out_of_the_fit(spark):
     """Recall and false alarms on a quarter of the labels, and on harmless texts with one insult added for the test."""
     root = data_root("sf0.1")

@@ -8,6 +8,7 @@ around a quantile of the training scores, which becomes 0.5.
 
 All labelled documents take part.  They are dealt to groups of about GROUP,
 each group is fitted on all of its pairs, and the groups' weights are averaged.
+Only labelled texts are shuffled, once, to their groups.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.llm.keyfilter import key_bitmap, may_hold
 from salesmart.llm.linear import Rows, minimise, ngrams, sigmoid
+from salesmart.llm.staging import staged
 from salesmart.llm.textbatch import Texts, sliced
 from salesmart.llm.textstats import shape, text_counts
 
@@ -88,11 +91,11 @@ def _fit_group(group: pa.Table) -> pa.Table:
     return pa.table({"weights": pa.array([] if weights is None else [weights.tolist()], pa.list_(pa.float64()))})
 
 
-def _scores(model: Ranking, column: str, kind: str = "score") -> Callable:
+def _scores(model: Ranking, column: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in sliced(batch, "text"):
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(getattr(model, kind)(features(texts)))], names=[*rows.schema.names, column])
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(model.score(features(texts)))], names=[*rows.schema.names, column])
 
     return run
 
@@ -111,6 +114,37 @@ def _remainder(doc_id: str, by: int) -> F.Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % by
 
 
+def _likely_labelled(bits: np.ndarray) -> Callable:
+    """Ids and texts of rows whose key a bitmap may hold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bits, batch.column(2).to_numpy()))).select(["doc_id", "text"])
+
+    return run
+
+
+def _likely_margins(bits: np.ndarray, model: Ranking) -> Callable:
+    """Ids and margins of the same rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _likely_labelled(bits)(batches):
+            for rows, texts in sliced(batch, "text"):
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(model.margin(features(texts)))], names=["doc_id", "score"])
+
+    return run
+
+
+def labelled_groups(texts: DataFrame, known: DataFrame, groups: int) -> DataFrame:
+    """Inner join of (doc_id, text) with (doc_id, label), dealt to ``groups`` by a hash of the id.
+
+    Texts and labels go to their group in one shuffle and meet there, so that
+    the texts need no second one to be grouped.
+    """
+    both = texts.withColumn("label", F.lit(None).cast("double")).unionByName(known.withColumn("text", F.lit(None).cast("string")))
+    return (both.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).repartition("group")
+            .withColumn("label", F.max("label").over(Window.partitionBy("group", "doc_id")))
+            .where("text IS NOT NULL AND label IS NOT NULL"))
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> Ranking:
     """A ranking learnt from all of ``labels.quality``, without the third of ids kept for testing.
 
@@ -119,19 +153,22 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> Ranking:
     scores that leaves as many documents below it as were labelled worse.
     Without both labels nothing can be compared, and every score is 0.5.
     """
-    known = (labels.where(F.col("quality").isNotNull() & (_remainder("doc_id", 3) != 1))
-             .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")))
+    known = staged(labels.where(F.col("quality").isNotNull() & (_remainder("doc_id", 3) != 1))
+                   .groupBy("doc_id").agg(F.min("quality").cast("double").alias("label")), "quality-labels")
     groups = -(-known.count() // GROUP) or 1
-    training = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(known, "doc_id")
-    fitted = (training.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups))).groupBy("group")
-              .applyInArrow(_fit_group, "weights array<double>"))
+    key = F.xxhash64(F.col("doc_id").cast("string")).alias("key")
+    bits = key_bitmap(known.select(key), "key")
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", key)
+    doc_id = texts.schema["doc_id"]
+    training = labelled_groups(texts.mapInArrow(_likely_labelled(bits), T.StructType([doc_id, texts.schema["text"]])), known, groups)
+    fitted = training.groupBy("group").applyInArrow(_fit_group, "weights array<double>")
     means = fitted.select(F.posexplode("weights").alias("at", "weight")).groupBy("at").agg(F.avg("weight").alias("weight")).collect()
     weights = np.zeros(WIDTH)
     if not means:
         return Ranking(weights)
     weights[[r["at"] for r in means]] = [r.weight for r in means]
-    scores = training.select("label", "text").mapInArrow(_scores(Ranking(weights), "score", "margin"), "label double, text string, score double")
-    scores = scores.select("label", "score").checkpoint()
+    scores = texts.mapInArrow(_likely_margins(bits, Ranking(weights)), T.StructType([doc_id, T.StructField("score", T.DoubleType())]))
+    scores = scores.join(known, "doc_id").select("label", "score").checkpoint()
     found = scores.agg(F.count("*").alias("n"), F.count_if(F.col("label") <= 0).alias("worse"), F.stddev_pop("score").alias("spread")).first()
     # between the last document below the threshold and the first one above it
     around = scores.agg(F.percentile_approx("score", [found.worse / found.n, min((found.worse + 1) / found.n, 1.0)], 1_000_000)).first()[0]

@@ -40,6 +40,26 @@ def test_ranking_learns_from_every_label(spark, monkeypatch):
     assert abs(model.weights - without.weights).max() > 1e-3
 
 
+def test_labelled_texts_are_shuffled_once(spark):
+    """They meet their labels and their group in one exchange, however large both tables are; rows come out as from a join."""
+    texts = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (4, None), (5, "e")], "doc_id long, text string")
+    known = spark.createDataFrame([(1, 0.0), (2, 1.0), (3, 1.0), (4, 1.0)], "doc_id long, label double")
+    grouped = ranking.labelled_groups(texts, known, 3)
+    assert sorted((r.doc_id, r.text, r.label) for r in grouped.collect()) == [(1, "a", 0.0), (1, "b", 0.0), (2, "c", 1.0)]
+    fitted = grouped.groupBy("group").applyInArrow(lambda group: group.select(["text"]), "text string")
+    assert fitted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_unlabelled_texts_stay_where_they_are(spark, monkeypatch):
+    """Texts that reach the fit are those with a label that may be learnt from."""
+    met = []
+    join = ranking.labelled_groups
+    monkeypatch.setattr(ranking, "labelled_groups", lambda texts, *rest: met.extend(r.doc_id for r in texts.collect()) or join(texts, *rest))
+    marks = spark.createDataFrame([(i, i % 2) for i in range(0, 300, 10)], "doc_id long, quality int")
+    ranking.quality_model(documents(spark, [" ".join(words(20, i)) for i in range(300)]), marks)
+    assert sorted(met) == [i for i in range(0, 300, 10) if zlib.crc32(str(i).encode()) % 3 != 1]
+
+
 def test_toxicity_is_told_on_rows_kept_out_of_the_fit(spark):
     """Recall and false alarms on a quarter of the labels, and on harmless texts with one insult added for the test."""
     root = data_root("sf0.1")
